@@ -121,8 +121,15 @@ fact_products AS (
 
 
 def with_warehouse(select_sql: str) -> str:
-    """Prefix a query over the silver/gold names with the warehouse CTEs."""
-    return f"WITH {WAREHOUSE_CTES}\n{select_sql}"
+    """Prefix a query over the silver/gold names with the warehouse CTEs.
+
+    A query that starts with its own ``WITH`` or ``, name AS`` list has its
+    common table expressions appended to the warehouse ones.
+    """
+    body = select_sql.lstrip()
+    if body[:5].upper() == "WITH ":
+        body = ", " + body[5:]
+    return f"WITH {WAREHOUSE_CTES}\n{body}"
 
 
 SILVER_CRM_CUSTOMERS_SQL = with_warehouse("SELECT * FROM silver_customers")
