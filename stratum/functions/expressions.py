@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact decimal type used for ratios: 38 digits, of which Spark keeps at least
-# 16 after the point when dividing two such values.
-_RATIO_DECIMAL = "decimal(38,10)"
+# Operands of a ratio are read as decimals with six places and scaled to
+# integers by one million before the integral division.
+_RATIO_DECIMAL = "decimal(38,6)"
+_UNIT = 10 ** 6
 
 
 def _col(c) -> Column:
@@ -28,17 +29,21 @@ def round_half_up(c, digits: int) -> Column:
 
 
 def ratio(numerator, denominator, digits: int, factor: int = 1) -> Column:
-    """``factor * numerator / denominator`` computed exactly, rounded half up.
+    """``factor * numerator / denominator`` rounded half away from zero, as a double.
 
-    The division is done in decimal arithmetic so the rounding is decided on the
-    exact quotient, not on a binary floating-point approximation.  The result
+    The rounding is decided on the exact quotient: both operands are scaled to
+    integers (millionths) and the rounded quotient is one integral division,
+    ``(2|a| * 10^digits * factor + |b|) div (2|b|)``.  Decimal division would
+    first cut the quotient to a few places and could round twice.  The result
     is NULL when the denominator is NULL or zero.
     """
-    num = _col(numerator).cast(_RATIO_DECIMAL)
-    if factor != 1:
-        num = num * F.lit(factor).cast("decimal(10,0)")
-    quotient = F.try_divide(num, _col(denominator).cast(_RATIO_DECIMAL))
-    return F.round(quotient, digits).cast("double")
+    a = (_col(numerator).cast(_RATIO_DECIMAL) * F.lit(_UNIT)).cast("decimal(38,0)")
+    b = (_col(denominator).cast(_RATIO_DECIMAL) * F.lit(_UNIT)).cast("decimal(38,0)")
+    scale = 10 ** digits
+    top = F.abs(a) * F.lit(2 * scale * factor) + F.abs(b)
+    rounded = F.call_function("div", top, F.abs(b) * F.lit(2))
+    signed = F.when((a < 0) != (b < 0), -rounded).otherwise(rounded)
+    return F.when(b != 0, signed / F.lit(scale)).cast("double")
 
 
 def age_years(start, end) -> Column:

@@ -19,7 +19,7 @@ lt AS (
 ),
 trend AS (
   SELECT a.lead_year, a.lead_month, a.leads,
-         round(100.0 * (a.leads - p.leads) / p.leads, 2) AS growth_pct
+         round((100.0 * (a.leads - p.leads) / p.leads) * (1 + 1e-12), 2) AS growth_pct
   FROM lt a LEFT JOIN lt p
     ON p.lead_year * 12 + p.lead_month = a.lead_year * 12 + a.lead_month - 1
 )
@@ -68,7 +68,7 @@ WITH targets(sales_person, target) AS (VALUES
 s AS (SELECT sp_assigned, sum(sales_amt) AS sales FROM won_deals GROUP BY 1)
 SELECT t.sales_person, CAST(t.target AS DECIMAL(10,2)) AS target,
        CAST(coalesce(s.sales, 0) AS DECIMAL(20,2)) AS sales,
-       round(100.0 * coalesce(s.sales, 0) / t.target, 2) AS pct_attained
+       round((100.0 * coalesce(s.sales, 0) / t.target) * (1 + 1e-12), 2) AS pct_attained
 FROM targets t LEFT JOIN s ON s.sp_assigned = t.sales_person
 """
 

@@ -29,7 +29,7 @@ WITH m AS (
          CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS sales
   FROM fact_products WHERE order_date IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2)
 SELECT a.category, a.sales_month, a.sales,
-       round(CAST(sum(b.sales) AS DOUBLE) / count(b.sales), 2) AS rolling_avg_3m
+       round((CAST(sum(b.sales) AS DOUBLE) / count(b.sales)) * (1 + 1e-12), 2) AS rolling_avg_3m
 FROM m a JOIN m b ON a.category = b.category
   AND b.sales_month BETWEEN a.sales_month - INTERVAL 2 MONTH AND a.sales_month
 GROUP BY a.category, a.sales_month, a.sales
@@ -72,12 +72,12 @@ WITH c AS (
   FROM dim_products p LEFT JOIN fact_sales f ON f.product_key = p.product_key
   WHERE p.category IS NOT NULL GROUP BY p.category)
 SELECT category, sales, CAST(sum(sales) OVER () AS BIGINT) AS overall_sales,
-       round(100.0 * sales / nullif(sum(sales) OVER (), 0), 1) AS pct_of_overall
+       round((100.0 * sales / nullif(sum(sales) OVER (), 0)) * (1 + 1e-12), 1) AS pct_of_overall
 FROM c
 """)
 
 LINE_AVERAGE_PRICE_SQL = with_warehouse("""
-SELECT product_line, round(CAST(sum(price) AS DOUBLE) / count(price), 2) AS avg_price
+SELECT product_line, round((CAST(sum(price) AS DOUBLE) / count(price)) * (1 + 1e-12), 2) AS avg_price
 FROM fact_products WHERE year(order_date) = 2023 GROUP BY product_line
 """)
 
@@ -103,7 +103,7 @@ WITH a AS (
   FROM fact_products WHERE order_date IS NOT NULL AND subcategory IS NOT NULL GROUP BY 1, 2)
 SELECT a.subcategory, a.order_year, a.sales_annual, p.sales_annual AS sales_prev_year,
        a.sales_annual - p.sales_annual AS sales_diff,
-       round(CAST(a.sales_annual - p.sales_annual AS DOUBLE) / nullif(p.sales_annual, 0), 1) AS change_factor
+       round((CAST(a.sales_annual - p.sales_annual AS DOUBLE) / nullif(p.sales_annual, 0)) * (1 + 1e-12), 1) AS change_factor
 FROM a LEFT JOIN a p ON p.subcategory = a.subcategory AND p.order_year = a.order_year - 1
 """)
 
@@ -136,7 +136,7 @@ SUBCATEGORY_MONTHLY_QUANTITY_SQL = with_warehouse(
 
 TOP_PRODUCTS_BY_AVERAGE_SALE_SQL = with_warehouse("""
 WITH a AS (
-  SELECT category, product_name, round(CAST(sum(sales_amount) AS DOUBLE) / count(sales_amount), 2) AS avg_sales
+  SELECT category, product_name, round((CAST(sum(sales_amount) AS DOUBLE) / count(sales_amount)) * (1 + 1e-12), 2) AS avg_sales
   FROM fact_products WHERE year(order_date) = 2023 AND category IS NOT NULL
   GROUP BY 1, 2 HAVING count(sales_amount) > 0),
 r AS (SELECT *, dense_rank() OVER (PARTITION BY category ORDER BY avg_sales DESC) AS sales_rank FROM a)
@@ -149,7 +149,7 @@ SALES_KPI_SHEET_SQL = with_warehouse("""
 , x AS (SELECT max(sales_amount) AS hi, min(sales_amount) AS lo FROM fact_products),
 k AS (
   SELECT CAST(sum(sales_amount) AS VARCHAR) AS revenue,
-         printf('%.2f', round(CAST(sum(price) AS DOUBLE) / count(price), 2)) AS avg_price,
+         printf('%.2f', round((CAST(sum(price) AS DOUBLE) / count(price)) * (1 + 1e-12), 2)) AS avg_price,
          CAST(sum(quantity) AS VARCHAR) AS units,
          max(CASE WHEN sales_amount = x.hi THEN order_number END) AS hi_order,
          max(CASE WHEN sales_amount = x.lo THEN order_number END) AS lo_order,
@@ -274,7 +274,7 @@ FROM fact_products WHERE sales_amount IS NOT NULL GROUP BY subcategory
 
 SHIPPING_LEAD_TIME_BY_MONTH_SQL = with_warehouse("""
 SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, count(*) AS lines,
-       round(CAST(sum(date_diff('day', sls_order_dt, sls_ship_dt)) AS DOUBLE) / count(*), 2) AS avg_ship_days,
+       round((CAST(sum(date_diff('day', sls_order_dt, sls_ship_dt)) AS DOUBLE) / count(*)) * (1 + 1e-12), 2) AS avg_ship_days,
        CAST(max(date_diff('day', sls_order_dt, sls_ship_dt)) AS INTEGER) AS max_ship_days,
        count(*) FILTER (WHERE sls_due_dt IS NOT NULL AND sls_due_dt < sls_ship_dt) AS late_lines
 FROM silver_sales WHERE sls_order_dt IS NOT NULL AND sls_ship_dt IS NOT NULL GROUP BY 1
