@@ -53,3 +53,20 @@ def next_numbers(existing_max: Column, position: Column, prefix: str, digits: in
     value = (existing_max + position).cast("string")
     padded = F.when(F.length(value) >= digits, value).otherwise(F.lpad(value, digits, "0"))
     return F.concat(F.lit(prefix), padded)
+
+
+def global_rank(df: DataFrame, order: Sequence[Column | str], name: str,
+                tie_keys: Sequence[str], num_partitions: int | None = None) -> DataFrame:
+    """``rank()`` over the whole DataFrame in ``order``, without a single-task window.
+
+    Rows get gap-free positions as in ``surrogate_key`` (with ``order`` made
+    unique by the remaining columns it lists); a row's rank is the smallest
+    position among the rows that tie with it on ``tie_keys``.  The tie groups
+    are reduced by an aggregate, so even a very large tie group is combined
+    map-side rather than sent to one task.
+    """
+    positioned = surrogate_key(df, order, "_position", num_partitions)
+    firsts = positioned.groupBy(*tie_keys).agg(F.min("_position").alias(name))
+    joined = positioned.join(firsts.withColumnsRenamed({k: f"_tie_{k}" for k in tie_keys}),
+                             [F.col(k).eqNullSafe(F.col(f"_tie_{k}")) for k in tie_keys])
+    return joined.drop("_position", *[f"_tie_{k}" for k in tie_keys])

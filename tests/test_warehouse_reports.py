@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stratum.operators.statistics import exact_median_by
 from stratum.plans import warehouse_jobs as wj
 from stratum.plans import warehouse_reports_sql as sql
 from tests.conftest import assert_same_rows
@@ -59,7 +60,7 @@ def test_exact_median_small_groups(spark):
     df = spark.createDataFrame(
         [("a", v) for v in [100, 110, 100, 200, 205, 200, 150, 155, 160]]
         + [("b", 1), ("b", 4), ("b", None), ("c", 7)], "g string, v int")
-    out = {r.g: (r.lines, float(r.m)) for r in wj.exact_median_by(df, "g", "v", "m").collect()}
+    out = {r.g: (r.lines, float(r.m)) for r in exact_median_by(df, "g", "v", "m").collect()}
     assert out == {"a": (9, 155.0), "b": (2, 2.5), "c": (1, 7.0)}
 
 
