@@ -20,6 +20,8 @@ from stratum.functions.expressions import (
     first_of_month,
     ratio,
 )
+from stratum.operators.cohorts import retention
+from stratum.operators.sequences import run_ids
 from stratum.operators.statistics import exact_median_by
 from stratum.plans.deals import MONTH_COLUMNS
 from stratum.plans.warehouse import DEFAULT_AS_OF, Warehouse
@@ -583,3 +585,55 @@ def check_orphan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     missing = F.when(no_p & no_c, "both").when(no_p, "product").when(no_c, "customer")
     return joined.select("sls_ord_num", "sls_prd_key", "sls_cust_id", missing.alias("missing")) \
         .filter(F.col("missing").isNotNull())
+
+
+# ------------------------------------------------------------- baskets, runs and cohorts
+
+def basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders in which each unordered pair of different products was bought together.
+
+    Lines are first reduced to distinct (order, product), then joined to
+    themselves on the order with ``a < b``, so each pair appears once per
+    order.  The output is itself one row per co-bought pair; an unusually
+    large order is split across tasks by adaptive execution's skew-join
+    handling rather than expanded in one task.
+    """
+    lines = _wh(spark, tables_dir).raw.crm_sales_details \
+        .select("sls_ord_num", "sls_prd_key").distinct()
+    a = lines.select(F.col("sls_ord_num").alias("_o"), F.col("sls_prd_key").alias("product_a"))
+    b = lines.select(F.col("sls_ord_num").alias("_o2"), F.col("sls_prd_key").alias("product_b"))
+    pairs = a.join(b, (a._o == b._o2) & (a.product_a < b.product_b))
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def repeat_product_runs(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """Runs of at least ``n`` consecutive lines in which a customer bought the same product."""
+    lines = _wh(spark, tables_dir).silver_sales.filter(F.col("sls_order_dt").isNotNull()) \
+        .drop("dwh_create_date").distinct()
+    order = ["sls_order_dt", "sls_ord_num", "sls_prd_key"]
+    runs = run_ids(lines, ["sls_cust_id"], order, "sls_prd_key")
+    first = F.min(F.struct(*order))
+    last = F.max(F.struct(*order))
+    grouped = runs.groupBy("sls_cust_id", "_run").agg(
+        F.first("sls_prd_key").alias("sls_prd_key"), first.alias("_f"), last.alias("_l"),
+        F.count(F.lit(1)).alias("run_length"))
+    return grouped.filter(F.col("run_length") >= n).select(
+        "sls_cust_id", "sls_prd_key", F.col("_f.sls_ord_num").alias("first_order"),
+        F.col("_l.sls_ord_num").alias("last_order"), F.col("_f.sls_order_dt").alias("first_date"),
+        F.col("_l.sls_order_dt").alias("last_date"), "run_length")
+
+
+def customer_purchase_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly retention of buying customers grouped by the month of their first order."""
+    lines = _wh(spark, tables_dir).silver_sales.filter(
+        F.col("sls_order_dt").isNotNull() & (F.col("sls_cust_id") != 0))
+    months = lines.select("sls_cust_id", calendar_month_index("sls_order_dt").alias("_m")).distinct()
+    cohorts = months.withColumn("_c", F.min("_m").over(Window.partitionBy("sls_cust_id")))
+    periods = cohorts.select(
+        "sls_cust_id",
+        F.make_date((F.col("_c") / 12).cast("int"), (F.col("_c") % 12 + 1).cast("int"), F.lit(1))
+        .alias("cohort_month"),
+        (F.col("_m") - F.col("_c")).cast("int").alias("period"))
+    ret = retention(periods, "sls_cust_id", ["cohort_month"], digits=2, factor=100)
+    return ret.select("cohort_month", "period", F.col("cohort_retained").alias("customers"),
+                      "cohort_size", "pct_retained")

@@ -290,3 +290,36 @@ FROM (SELECT s.*,
       FROM silver_sales s) t
 WHERE np OR nc
 """)
+
+BASKET_PAIRS_SQL = """
+WITH l AS (SELECT DISTINCT sls_ord_num, sls_prd_key FROM crm_sales_details)
+SELECT a.sls_prd_key AS product_a, b.sls_prd_key AS product_b, count(*) AS orders
+FROM l a JOIN l b ON a.sls_ord_num = b.sls_ord_num AND a.sls_prd_key < b.sls_prd_key
+GROUP BY 1, 2
+"""
+
+REPEAT_PRODUCT_RUNS_SQL = with_warehouse("""
+, l AS (SELECT DISTINCT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt,
+               sls_sales, sls_quantity, sls_price
+        FROM silver_sales WHERE sls_order_dt IS NOT NULL),
+o AS (SELECT *, CASE WHEN sls_prd_key IS NOT DISTINCT FROM lag(sls_prd_key) OVER w THEN 0 ELSE 1 END AS st
+      FROM l WINDOW w AS (PARTITION BY sls_cust_id ORDER BY sls_order_dt, sls_ord_num, sls_prd_key)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY sls_cust_id ORDER BY sls_order_dt, sls_ord_num, sls_prd_key
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM o)
+SELECT sls_cust_id, min(sls_prd_key) AS sls_prd_key,
+       arg_min(sls_ord_num, (sls_order_dt, sls_ord_num, sls_prd_key)) AS first_order,
+       arg_max(sls_ord_num, (sls_order_dt, sls_ord_num, sls_prd_key)) AS last_order,
+       min(sls_order_dt) AS first_date, max(sls_order_dt) AS last_date, count(*) AS run_length
+FROM g GROUP BY sls_cust_id, run HAVING count(*) >= 3
+""")
+
+CUSTOMER_PURCHASE_COHORTS_SQL = with_warehouse("""
+, m AS (SELECT DISTINCT sls_cust_id, CAST(date_trunc('month', sls_order_dt) AS DATE) AS mon
+        FROM silver_sales WHERE sls_order_dt IS NOT NULL AND sls_cust_id <> 0),
+c AS (SELECT *, min(mon) OVER (PARTITION BY sls_cust_id) AS cohort_month FROM m),
+p AS (SELECT cohort_month, CAST(date_diff('month', cohort_month, mon) AS INTEGER) AS period,
+             count(DISTINCT sls_cust_id) AS customers FROM c GROUP BY 1, 2),
+s AS (SELECT *, first_value(customers) OVER (PARTITION BY cohort_month ORDER BY period) AS cohort_size FROM p)
+SELECT cohort_month, period, customers, cohort_size,
+       round((100.0 * customers / cohort_size) * (1 + 1e-12), 2) AS pct_retained FROM s
+""")

@@ -41,6 +41,9 @@ CASES = [
     (wj.subcategory_median_sale, sql.SUBCATEGORY_MEDIAN_SALE_SQL),
     (wj.shipping_lead_time_by_month, sql.SHIPPING_LEAD_TIME_BY_MONTH_SQL),
     (wj.check_orphan_sales, sql.CHECK_ORPHAN_SALES_SQL),
+    (wj.basket_pairs, sql.BASKET_PAIRS_SQL),
+    (wj.repeat_product_runs, sql.REPEAT_PRODUCT_RUNS_SQL),
+    (wj.customer_purchase_cohorts, sql.CUSTOMER_PURCHASE_COHORTS_SQL),
 ]
 
 
