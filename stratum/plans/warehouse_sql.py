@@ -141,3 +141,23 @@ SILVER_ERP_CATEGORIES_SQL = with_warehouse("SELECT * FROM silver_categories")
 GOLD_DIM_CUSTOMERS_SQL = with_warehouse("SELECT * FROM dim_customers")
 GOLD_DIM_PRODUCTS_SQL = with_warehouse("SELECT * FROM dim_products")
 GOLD_FACT_SALES_SQL = with_warehouse("SELECT * FROM fact_sales")
+
+_SILVER_NAMES = [("crm_cust_info", "silver_customers"), ("crm_prd_info", "silver_products"),
+                 ("crm_sales_details", "silver_sales"), ("erp_cust_az12", "silver_erp_customers"),
+                 ("erp_loc_a101", "silver_locations"), ("erp_px_cat_g1v2", "silver_categories")]
+
+LOAD_SILVER_LAYER_SQL = with_warehouse("\nUNION ALL\n".join(
+    f"SELECT '{raw}' AS table_name, count(*) AS rows_written FROM {cte}" for raw, cte in _SILVER_NAMES))
+
+WAREHOUSE_BUILD_SQL = with_warehouse("\nUNION ALL\n".join(
+    [f"SELECT 'bronze' AS layer, '{raw}' AS table_name, count(*) AS row_count FROM {raw}"
+     for raw, _ in _SILVER_NAMES]
+    + [f"SELECT 'silver', '{raw}', count(*) FROM {cte}" for raw, cte in _SILVER_NAMES]
+    + [f"SELECT 'gold', '{t}', count(*) FROM {t}" for t in ("dim_customers", "dim_products", "fact_sales")]))
+
+SILVER_CUSTOMERS_UPSERT_SQL = with_warehouse("""
+SELECT cust_id, cust_key, cust_firstname, cust_lastname, cust_marital_status, cust_gender, cust_create_date,
+       CASE WHEN cust_create_date >= DATE '2022-01-01' THEN TIMESTAMP '2025-01-01 00:00:00'
+            ELSE TIMESTAMP '2024-12-01 00:00:00' END AS dwh_create_date
+FROM silver_customers
+""")
