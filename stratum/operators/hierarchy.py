@@ -47,41 +47,77 @@ def tree_levels(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         F.col("_anc").alias("root"), F.col("_dist").cast("int").alias("level"))
 
 
-def subtree_totals(levels: DataFrame, node: str, parent: str) -> DataFrame:
+def bounded_ancestors(levels: DataFrame, node: str, parent: str, block: int) -> DataFrame:
+    """``(_d, _a, _dist, _level_d)``: every ancestor ``_a`` of ``_d`` at most ``block`` levels up.
+
+    At most ``block`` rows per node, a bound set by the parameter and not by
+    the data, built with ``block - 1`` joins of one parent step each.
+    """
+    edges = levels.filter(F.col(parent).isNotNull()).select(
+        F.col(node).alias("_d"), F.col(parent).alias("_a"), F.lit(1).alias("_dist"))
+    step = edges.select(F.col("_d").alias("_sd"), F.col("_a").alias("_sa"))
+    frontier = edges
+    parts = [edges]
+    for _ in range(block - 1):
+        frontier = frontier.join(step, frontier._a == step._sd).select(
+            "_d", F.col("_sa").alias("_a"), (F.col("_dist") + 1).alias("_dist"))
+        parts.append(frontier)
+    closure = parts[0]
+    for p in parts[1:]:
+        closure = closure.unionByName(p)
+    lv = levels.select(F.col(node).alias("_d"), F.col("level").alias("_level_d"))
+    return reliable_checkpoint(closure.join(lv, "_d"))
+
+
+def subtree_totals(levels: DataFrame, node: str, parent: str, block: int = 8) -> DataFrame:
     """Direct reports, all reports and depth below, for every node of a leveled tree.
 
-    Aggregates bottom-up one level at a time: a level's nodes take the counts
-    of their children, which were finished in the level below.  Work per level
-    is proportional to that level's size, and no (ancestor, descendant) pairs
-    are ever formed.
+    Aggregates bottom-up ``block`` levels per step.  For the nodes of levels
+    [L, L + block), each ancestor pair of the bounded table with the
+    descendant above level L + block counts one report at its distance, and
+    each pair whose descendant sits exactly at level L + block brings that
+    node's finished subtree total from the step before.  A tree of depth d takes
+    d / block steps, and no (ancestor, descendant) pairs farther apart than
+    ``block`` levels are ever formed.
     """
     levels = reliable_checkpoint(levels.select(node, parent, "level"))
     deepest = levels.agg(F.max("level")).first()[0]
     if deepest is None:
         schema = "{} long, direct_reports long, all_reports long, max_depth_below int".format(node)
         return levels.sparkSession.createDataFrame([], schema)
-    below = None
+    pairs = bounded_ancestors(levels, node, parent, block)
+    pairs = pairs.withColumn("_level_a", F.col("_level_d") - F.col("_dist"))
+    direct = levels.filter(F.col(parent).isNotNull()).groupBy(F.col(parent).alias("_of")).agg(
+        F.count(F.lit(1)).alias("direct_reports"))
+    boundary = None
     parts = []
-    for k in range(deepest, -1, -1):
-        lvl = levels.filter(F.col("level") == k).select(node, parent)
-        if below is not None:
-            child = below.groupBy(F.col("_parent").alias("_of")).agg(
-                F.count(F.lit(1)).alias("_direct"), F.sum("_size").alias("_desc"),
-                F.max("_height").alias("_h"))
-            lvl = lvl.join(child, lvl[node] == child["_of"], "left")
+    top = deepest - (deepest % block)
+    for lo in range(top, -1, -block):
+        hi = lo + block
+        in_block = (F.col("_level_a") >= lo) & (F.col("_level_a") < hi)
+        inner = pairs.filter(in_block & (F.col("_level_d") < hi)).groupBy(F.col("_a").alias("_n")).agg(
+            F.count(F.lit(1)).alias("_inner"), F.max("_dist").alias("_inner_h"))
+        nodes = levels.filter((F.col("level") >= lo) & (F.col("level") < hi)).select(
+            F.col(node).alias("_n"), "level")
+        joined = nodes.join(inner, "_n", "left")
+        if boundary is not None:
+            edge = pairs.filter(in_block & (F.col("_level_d") == hi)).join(
+                boundary, F.col("_d") == boundary._b).groupBy(F.col("_a").alias("_n")).agg(
+                F.sum("_b_size").alias("_outer"), F.max(F.col("_dist") + F.col("_b_h")).alias("_outer_h"))
+            joined = joined.join(edge, "_n", "left")
         else:
-            lvl = lvl.select(node, parent, F.lit(None).cast("long").alias("_direct"),
-                             F.lit(None).cast("long").alias("_desc"),
-                             F.lit(None).cast("int").alias("_h"))
-        below = reliable_checkpoint(lvl.select(
-            node, F.col(parent).alias("_parent"),
-            (F.coalesce("_desc", F.lit(0)) + 1).cast("long").alias("_size"),
-            F.coalesce(F.col("_h") + 1, F.lit(0)).cast("int").alias("_height"),
-            F.coalesce("_direct", F.lit(0)).cast("long").alias("_directs")))
-        parts.append(below)
+            joined = joined.select("*", F.lit(None).cast("long").alias("_outer"),
+                                   F.lit(None).cast("int").alias("_outer_h"))
+        done = reliable_checkpoint(joined.select(
+            "_n", "level",
+            (1 + F.coalesce("_inner", F.lit(0)) + F.coalesce("_outer", F.lit(0))).cast("long").alias("_size"),
+            F.coalesce(F.greatest("_inner_h", "_outer_h"), F.lit(0)).cast("int").alias("_h")))
+        parts.append(done)
+        boundary = done.filter(F.col("level") == lo).select(
+            F.col("_n").alias("_b"), F.col("_size").alias("_b_size"), F.col("_h").alias("_b_h"))
     total = parts[0]
     for p in parts[1:]:
         total = total.unionByName(p)
-    return total.select(node, F.col("_directs").alias("direct_reports"),
-                        (F.col("_size") - 1).alias("all_reports"),
-                        F.col("_height").alias("max_depth_below"))
+    return total.join(direct, total._n == direct._of, "left").select(
+        F.col("_n").alias(node), F.coalesce("direct_reports", F.lit(0)).alias("direct_reports"),
+        (F.col("_size") - 1).alias("all_reports"), F.col("_h").alias("max_depth_below"))

@@ -64,7 +64,13 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     does not lose the data, unlike a local checkpoint.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persisting first lets the checkpoint write reuse the computed partitions
+    # instead of computing the plan a second time.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
