@@ -59,3 +59,41 @@ def sandwiches(df: DataFrame, by: Sequence[str], order: Sequence, value: str,
                        *[F.lead(k, 1).over(w).alias(k) for k in keep])
     return picked.filter(F.col("_a").isNotNull() & F.col("_b").isNotNull()
                          & (F.col("_b") != F.col("_a")) & (F.col("_c") == F.col("_a")))
+
+
+def chunked_runs(df: DataFrame, entity: str, chunk: str, order: Sequence[str], value: str) -> DataFrame:
+    """Maximal runs of equal ``value`` (NULL equal to NULL) in each entity's ordered rows.
+
+    Returns ``entity, value, _first, _last, run_length`` with ``_first`` and
+    ``_last`` the structs of ``order`` columns of the run's first and last row.
+
+    One entity may hold a large share of all rows, so its rows are cut into
+    chunks by ``chunk``, a column that never decreases along ``order`` (for
+    example the order date).  Runs are found inside each (entity, chunk), a
+    window partition of bounded size.  Each chunk is then summarised by one row
+    (its first and last value and run count); a window over those summaries
+    decides which border runs continue across chunks and gives every local
+    run its global run number, and the pieces of a run are combined by an
+    aggregate.
+    """
+    local = run_ids(df, [entity, chunk], order, value, out="_lr")
+    pieces = local.groupBy(entity, chunk, "_lr").agg(
+        F.first(value).alias(value), F.min(F.struct(*order)).alias("_first"),
+        F.max(F.struct(*order)).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    summary = pieces.groupBy(entity, chunk).agg(
+        F.count(F.lit(1)).alias("_runs"),
+        F.min_by(F.struct(F.col(value).alias("_v")), "_lr").alias("_head"),
+        F.max_by(F.struct(F.col(value).alias("_v")), "_lr").alias("_tail"))
+    w = Window.partitionBy(entity).orderBy(chunk)
+    joins_prev = F.when(F.lag("_tail").over(w).isNull(), F.lit(0)).when(
+        F.col("_head._v").eqNullSafe(F.lag("_tail").over(w)["_v"]), F.lit(1)).otherwise(F.lit(0))
+    marked = summary.withColumn("_m", joins_prev)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = marked.select(
+        entity, chunk,
+        (F.coalesce(F.sum("_runs").over(before), F.lit(0)) - F.sum("_m").over(upto)).alias("_offset"))
+    numbered = pieces.join(offsets, [entity, chunk]).withColumn("_run", F.col("_offset") + F.col("_lr"))
+    return numbered.groupBy(entity, "_run").agg(
+        F.first(value).alias(value), F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+        F.sum("_n").alias("run_length")).drop("_run")

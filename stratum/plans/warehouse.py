@@ -9,6 +9,7 @@ wires them to a folder of raw tables, and ``build_warehouse`` writes all layers.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -298,8 +299,36 @@ class Warehouse:
             "erp_px_cat_g1v2": self.silver_categories,
         }
 
-    def fact_with_products(self) -> DataFrame:
+    def silver_sales_between(self, ranges: Sequence[tuple[dt.date, dt.date]]) -> DataFrame:
+        """Silver sales lines whose order date lies in one of the [start, end] ranges.
+
+        The same ranges are also applied to the raw ``yyyymmdd`` integers, an
+        equivalent condition on valid dates that Parquet can evaluate against
+        row-group statistics, so the scan skips data outside the ranges.
+        """
+        raw_cond = F.lit(False)
+        date_cond = F.lit(False)
+        for start, end in ranges:
+            raw_cond = raw_cond | F.col("sls_order_dt").between(_yyyymmdd(start), _yyyymmdd(end))
+            date_cond = date_cond | F.col("sls_order_dt").between(F.lit(start), F.lit(end))
+        raw = self.raw.crm_sales_details.filter(raw_cond)
+        return silver_crm_sales(raw, self.load_ts).filter(date_cond)
+
+    def fact_sales_between(self, ranges: Sequence[tuple[dt.date, dt.date]]) -> DataFrame:
+        """Fact lines ordered within one of the ranges (see ``silver_sales_between``)."""
+        return gold_fact_sales(self.silver_sales_between(ranges), self.dim_products, self.dim_customers)
+
+    def fact_with_products(self, ranges: Sequence[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
         """Fact lines with their product's attributes (NULL for unknown products)."""
         p = self.dim_products.select("product_key", "product_number", "product_name",
                                      "category", "subcategory", "product_line")
-        return self.fact_sales.join(p, "product_key", "left")
+        fact = self.fact_sales if ranges is None else self.fact_sales_between(ranges)
+        return fact.join(p, "product_key", "left")
+
+
+def _yyyymmdd(d: dt.date) -> int:
+    return d.year * 10000 + d.month * 100 + d.day
+
+
+def year_range(year: int) -> tuple[dt.date, dt.date]:
+    return dt.date(year, 1, 1), dt.date(year, 12, 31)

@@ -21,10 +21,10 @@ from stratum.functions.expressions import (
     ratio,
 )
 from stratum.operators.cohorts import retention
-from stratum.operators.sequences import run_ids
+from stratum.operators.sequences import chunked_runs
 from stratum.operators.statistics import exact_median_by
 from stratum.plans.deals import MONTH_COLUMNS
-from stratum.plans.warehouse import DEFAULT_AS_OF, Warehouse
+from stratum.plans.warehouse import DEFAULT_AS_OF, Warehouse, year_range
 
 DEFAULT_YEAR = 2023
 DEFAULT_YEARS = (2023, 2024)
@@ -34,19 +34,6 @@ def _wh(spark: SparkSession, tables_dir: str) -> Warehouse:
     return Warehouse(spark, tables_dir)
 
 
-def in_year(date_col: str | Column, year: int) -> Column:
-    """Date inside a calendar year, written as a range so Parquet statistics can prune."""
-    c = F.col(date_col) if isinstance(date_col, str) else date_col
-    return (c >= F.lit(dt.date(year, 1, 1))) & (c < F.lit(dt.date(year + 1, 1, 1)))
-
-
-def in_years(date_col: str, years: Sequence[int]) -> Column:
-    cond = F.lit(False)
-    for y in years:
-        cond = cond | in_year(date_col, y)
-    return cond
-
-
 # ------------------------------------------------------------- silver and gold
 
 def silver_crm_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +105,7 @@ def categories_without_product_line(spark: SparkSession, tables_dir: str) -> Dat
 
 def subcategory_sales_range(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Smallest and largest single-line sales amount per subcategory in one year."""
-    lines = _wh(spark, tables_dir).fact_with_products().filter(in_year("order_date", year))
+    lines = _wh(spark, tables_dir).fact_with_products([year_range(year)])
     return lines.groupBy("subcategory").agg(
         F.min("sales_amount").alias("min_sales_amount"),
         F.max("sales_amount").alias("max_sales_amount"))
@@ -149,9 +136,8 @@ def subcategory_orders_between(spark: SparkSession, tables_dir: str,
                                start: dt.date = dt.date(2023, 1, 1),
                                end: dt.date = dt.date(2023, 12, 31)) -> DataFrame:
     """Order lines and units of chosen subcategories within a date range."""
-    lines = _wh(spark, tables_dir).fact_with_products().filter(
-        F.col("order_date").between(F.lit(start), F.lit(end))
-        & F.col("subcategory").isin(list(subcategories)))
+    lines = _wh(spark, tables_dir).fact_with_products([(start, end)]).filter(
+        F.col("subcategory").isin(list(subcategories)))
     return lines.groupBy("subcategory").agg(
         F.count(F.lit(1)).alias("order_lines"),
         F.sum("quantity").cast("long").alias("units"))
@@ -160,8 +146,8 @@ def subcategory_orders_between(spark: SparkSession, tables_dir: str,
 def product_cumulative_monthly_sales(spark: SparkSession, tables_dir: str,
                                      years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """Each product's monthly sales in chosen years with a running total per year."""
-    lines = _wh(spark, tables_dir).fact_with_products().filter(
-        F.col("product_key").isNotNull() & in_years("order_date", years))
+    lines = _wh(spark, tables_dir).fact_with_products([year_range(y) for y in years]).filter(
+        F.col("product_key").isNotNull())
     monthly = lines.groupBy(
         "product_number", "product_name",
         F.year("order_date").cast("int").alias("order_year"),
@@ -203,7 +189,7 @@ def category_share_of_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_average_price(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Average unit price of sold lines per product line in one year."""
-    lines = _wh(spark, tables_dir).fact_with_products().filter(in_year("order_date", year))
+    lines = _wh(spark, tables_dir).fact_with_products([year_range(year)])
     return lines.groupBy("product_line").agg(
         ratio(F.sum("price"), F.count("price"), 2).alias("avg_price"))
 
@@ -213,9 +199,8 @@ def lowest_subcategory_per_category(spark: SparkSession, tables_dir: str,
     """Per category, the subcategories with the lowest sales in one quarter (ties kept)."""
     start = dt.date(year, 3 * (quarter - 1) + 1, 1)
     end = dt.date(year + 1, 1, 1) if quarter == 4 else dt.date(year, 3 * quarter + 1, 1)
-    lines = _wh(spark, tables_dir).fact_with_products().filter(
-        (F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end))
-        & F.col("category").isNotNull())
+    lines = _wh(spark, tables_dir).fact_with_products(
+        [(start, end - dt.timedelta(days=1))]).filter(F.col("category").isNotNull())
     sums = lines.groupBy("category", "subcategory").agg(
         F.sum("sales_amount").cast("long").alias("total_sales"))
     lowest = F.min("total_sales").over(Window.partitionBy("category"))
@@ -226,8 +211,8 @@ def lowest_subcategory_per_category(spark: SparkSession, tables_dir: str,
 def weekend_sales_by_year(spark: SparkSession, tables_dir: str,
                           years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """Total sales made on Saturdays and Sundays in each chosen year."""
-    lines = _wh(spark, tables_dir).fact_sales.filter(
-        in_years("order_date", years) & F.dayofweek("order_date").isin(1, 7))
+    lines = _wh(spark, tables_dir).fact_sales_between([year_range(y) for y in years]).filter(
+        F.dayofweek("order_date").isin(1, 7))
     return lines.groupBy(F.year("order_date").cast("int").alias("order_year")) \
         .agg(F.sum("sales_amount").cast("long").alias("weekend_sales"))
 
@@ -259,8 +244,7 @@ def unsold_subcategories(spark: SparkSession, tables_dir: str,
                          end: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
     """Subcategories of current products with no sale in a date range."""
     wh = _wh(spark, tables_dir)
-    sold = wh.fact_with_products().filter(
-        F.col("order_date").between(F.lit(start), F.lit(end)) & F.col("subcategory").isNotNull()) \
+    sold = wh.fact_with_products([(start, end)]).filter(F.col("subcategory").isNotNull()) \
         .select("subcategory").distinct()
     offered = wh.dim_products.filter(F.col("subcategory").isNotNull()).select("subcategory").distinct()
     return offered.join(sold, "subcategory", "left_anti")
@@ -275,7 +259,7 @@ def sized_product_sales_by_year(spark: SparkSession, tables_dir: str,
     wh = _wh(spark, tables_dir)
     sized = wh.dim_products.filter(F.col("product_name").rlike(SIZED_NAME)) \
         .select("product_key", "product_name")
-    lines = wh.fact_sales.filter(in_years("order_date", years)) \
+    lines = wh.fact_sales_between([year_range(y) for y in years]) \
         .select("product_key", F.year("order_date").alias("y"), "sales_amount")
     joined = sized.join(lines, "product_key", "left")
     cells = [F.coalesce(F.sum(F.when(F.col("y") == y, F.col("sales_amount"))), F.lit(0))
@@ -286,7 +270,7 @@ def sized_product_sales_by_year(spark: SparkSession, tables_dir: str,
 def subcategory_monthly_quantity(spark: SparkSession, tables_dir: str,
                                  year: int = DEFAULT_YEAR) -> DataFrame:
     """Units ordered per subcategory in each month of one year, months as columns."""
-    lines = _wh(spark, tables_dir).fact_with_products().filter(in_year("order_date", year))
+    lines = _wh(spark, tables_dir).fact_with_products([year_range(year)])
     m = F.month("order_date")
     cells = [F.coalesce(F.sum(F.when(m == i, F.col("quantity"))), F.lit(0)).cast("long").alias(n)
              for i, n in enumerate(MONTH_COLUMNS, start=1)]
@@ -296,8 +280,8 @@ def subcategory_monthly_quantity(spark: SparkSession, tables_dir: str,
 def top_products_by_average_sale(spark: SparkSession, tables_dir: str,
                                  year: int = DEFAULT_YEAR, top: int = 5) -> DataFrame:
     """Top average-sale ranks of product names per category, tied names listed together."""
-    lines = _wh(spark, tables_dir).fact_with_products().filter(
-        in_year("order_date", year) & F.col("category").isNotNull())
+    lines = _wh(spark, tables_dir).fact_with_products([year_range(year)]).filter(
+        F.col("category").isNotNull())
     avgs = lines.groupBy("category", "product_name").agg(
         ratio(F.sum("sales_amount"), F.count("sales_amount"), 2).alias("avg_sales")) \
         .filter(F.col("avg_sales").isNotNull())
@@ -417,7 +401,7 @@ def customer_sales_lookup(spark: SparkSession, tables_dir: str, customer_id: int
 
 
 def _buyers_in(wh: Warehouse, year: int) -> DataFrame:
-    return wh.silver_sales.filter(in_year("sls_order_dt", year)).select("sls_cust_id").distinct()
+    return wh.silver_sales_between([year_range(year)]).select("sls_cust_id").distinct()
 
 
 def buyers_in_both_years(spark: SparkSession, tables_dir: str, year_a: int = 2023,
@@ -452,18 +436,26 @@ def products_costlier_than_all(spark: SparkSession, tables_dir: str, category_a:
 
 
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per customer: first and last order, orders, lines, sales and first product bought."""
+    """Per customer: first and last order, number of orders, lines, sales and first product.
+
+    Two aggregates: lines are first combined per (customer, order), then per
+    customer, so counting distinct orders needs no expansion of the rows.
+    """
     lines = _wh(spark, tables_dir).fact_with_products().filter(
         F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
-    first = F.min(F.struct(F.col("order_date"), F.col("product_number").isNull(),
-                           F.col("product_number")))
-    return lines.groupBy("customer_key").agg(
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-        F.count_distinct("order_number").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("sales_amount").cast("long").alias("total_sales"),
-        first.alias("_first"),
+    first_line = F.struct(F.col("order_date"), F.col("product_number").isNull().alias("_none"),
+                          F.col("product_number"))
+    per_order = lines.groupBy("customer_key", "order_number").agg(
+        F.min("order_date").alias("_first_date"), F.max("order_date").alias("_last_date"),
+        F.count(F.lit(1)).alias("_lines"), F.sum("sales_amount").alias("_sales"),
+        F.min(first_line).alias("_first"))
+    return per_order.groupBy("customer_key").agg(
+        F.min("_first_date").alias("first_order_date"),
+        F.max("_last_date").alias("last_order_date"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_lines").alias("lines"),
+        F.sum("_sales").cast("long").alias("total_sales"),
+        F.min("_first").alias("_first"),
     ).select("customer_key", "first_order_date", "last_order_date", "orders", "lines",
              "total_sales", F.col("_first.product_number").alias("first_product_number"))
 
@@ -607,20 +599,20 @@ def basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeat_product_runs(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    """Runs of at least ``n`` consecutive lines in which a customer bought the same product."""
+    """Runs of at least ``n`` consecutive lines in which a customer bought the same product.
+
+    Each customer's lines are cut into one chunk per order date, so a customer
+    with a large share of all lines is spread over many tasks; runs that cross
+    from one date to the next are stitched (``chunked_runs``).
+    """
     lines = _wh(spark, tables_dir).silver_sales.filter(F.col("sls_order_dt").isNotNull()) \
         .drop("dwh_create_date").distinct()
     order = ["sls_order_dt", "sls_ord_num", "sls_prd_key"]
-    runs = run_ids(lines, ["sls_cust_id"], order, "sls_prd_key")
-    first = F.min(F.struct(*order))
-    last = F.max(F.struct(*order))
-    grouped = runs.groupBy("sls_cust_id", "_run").agg(
-        F.first("sls_prd_key").alias("sls_prd_key"), first.alias("_f"), last.alias("_l"),
-        F.count(F.lit(1)).alias("run_length"))
-    return grouped.filter(F.col("run_length") >= n).select(
-        "sls_cust_id", "sls_prd_key", F.col("_f.sls_ord_num").alias("first_order"),
-        F.col("_l.sls_ord_num").alias("last_order"), F.col("_f.sls_order_dt").alias("first_date"),
-        F.col("_l.sls_order_dt").alias("last_date"), "run_length")
+    runs = chunked_runs(lines, "sls_cust_id", "sls_order_dt", order, "sls_prd_key")
+    return runs.filter(F.col("run_length") >= n).select(
+        "sls_cust_id", "sls_prd_key", F.col("_first.sls_ord_num").alias("first_order"),
+        F.col("_last.sls_ord_num").alias("last_order"), F.col("_first.sls_order_dt").alias("first_date"),
+        F.col("_last.sls_order_dt").alias("last_date"), "run_length")
 
 
 def customer_purchase_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:

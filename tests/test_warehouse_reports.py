@@ -93,3 +93,20 @@ def test_sample_is_repeatable_and_distinct(spark, sf_dir):
     b = [r[0] for r in wj.sample_orders(spark, sf_dir, n=50, seed=7).collect()]
     c = [r[0] for r in wj.sample_orders(spark, sf_dir, n=50, seed=8).collect()]
     assert sorted(a) == sorted(b) and len(set(a)) == 50 and sorted(a) != sorted(c)
+
+
+def test_chunked_runs_equal_unchunked(spark):
+    from stratum.operators.sequences import chunked_runs, run_ids
+    import random
+    rng = random.Random(5)
+    rows = []
+    for e in range(4):
+        for i in range(300):
+            rows.append((e, i // 7, i, rng.choice(["a", "b", None]) if e != 3 else "a"))
+    df = spark.createDataFrame(rows, "e int, day int, pos int, v string")
+    got = sorted((r.e, r.v or "", r._first.pos, r.run_length)
+                 for r in chunked_runs(df, "e", "day", ["day", "pos"], "v").collect())
+    plain = run_ids(df, ["e"], ["day", "pos"], "v")
+    want = sorted((r.e, r.v or "", r.start, r.n) for r in plain.groupBy("e", "_run").agg(
+        F.first("v").alias("v"), F.min("pos").alias("start"), F.count("*").alias("n")).collect())
+    assert got == want
