@@ -74,3 +74,18 @@ def number_new_orders(existing: DataFrame, batch: DataFrame, number_col: str, ba
     lines = batch.join(numbered, batch_key)
     return lines.select(*[F.col("_number").alias(c) if c == number_col else F.col(c)
                           for c in existing.columns])
+
+
+def not_in(df: DataFrame, column: str, values: DataFrame, value_column: str) -> DataFrame:
+    """Rows whose ``column`` is NOT IN ``values`` with SQL's three-valued logic.
+
+    Against an empty list every row qualifies.  Otherwise one NULL among the
+    values makes the condition unknown for every row, so no row qualifies, and
+    a NULL in ``column`` never qualifies.  Written as a ``left_anti`` join plus
+    one scalar subquery that counts the values and their NULLs.
+    """
+    stats = values.select(F.struct(F.count(F.lit(1)).alias("n"),
+                                   F.count_if(F.col(value_column).isNull()).alias("nulls"))).scalar()
+    vals = values.select(F.col(value_column).alias("_v")).filter(F.col("_v").isNotNull())
+    kept = df.join(vals, F.col(column) == F.col("_v"), "left_anti")
+    return kept.filter((stats["n"] == 0) | (F.col(column).isNotNull() & (stats["nulls"] == 0)))

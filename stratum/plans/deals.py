@@ -270,3 +270,44 @@ __all__ = [
     "quota_attainment", "persons_without_sale", "city_sales_by_month",
     "region_sales_by_month", "category_sales_by_month_name", "lead_to_deal_days",
 ]
+
+
+# ---------------------------------------------------------------- people and follow-up
+
+def sales_person_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sales person named on a lead or a deal, once (a distinct union; NULL once)."""
+    leads = read_table(spark, tables_dir, "leads").select(F.col("sp_assigned").alias("sales_person"))
+    deals = read_table(spark, tables_dir, "won_deals").select(F.col("sp_assigned").alias("sales_person"))
+    return leads.union(deals).distinct()
+
+
+def leads_without_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads whose customer never closed a deal (NOT EXISTS semantics: NULL deal ids are ignored)."""
+    leads = distinct_leads(read_table(spark, tables_dir, "leads"))
+    deals = read_table(spark, tables_dir, "won_deals").select(F.col("cust_id").alias("_c"))
+    return leads.join(deals, leads.cust_id == deals._c, "left_anti").select(
+        "cust_id", "cust_name", "region", "state", "sp_assigned", "lead_date")
+
+
+def amount_text(c) -> F.Column:
+    """A decimal amount as text with thousands separators and two places, rounded half up."""
+    return F.format_number(F.round(c, 2), 2)
+
+
+def deal_amount_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sales person: deal total and share of all deals as printable text.
+
+    The total is written with thousands separators and two decimals, the share
+    as a percent with one decimal; both are rounded half up before formatting,
+    and the padded label lines the names up for printing.
+    """
+    deals = read_table(spark, tables_dir, "won_deals")
+    per = deals.groupBy(F.col("sp_assigned").alias("sales_person")).agg(
+        F.sum("sales_amt").cast("decimal(20,2)").alias("sales"))
+    overall = F.sum("sales").over(Window.partitionBy())
+    share = ratio(F.col("sales"), overall, 1, factor=100)
+    return per.select(
+        "sales_person", "sales",
+        amount_text(F.col("sales")).alias("sales_text"),
+        F.concat(F.format_string("%.1f", share), F.lit("%")).alias("share_text"),
+        F.rpad(F.coalesce("sales_person", F.lit("(none)")), 20, ".").alias("label"))

@@ -119,3 +119,12 @@ FROM {_LEADS} l JOIN won_deals d
   ON d.cust_id = l.cust_id AND d.order_date BETWEEN l.lead_date AND l.lead_date + INTERVAL 30 DAY
 GROUP BY l.cust_id, l.lead_date
 """
+
+SALES_PERSON_ROSTER_SQL = """
+SELECT sp_assigned AS sales_person FROM leads UNION SELECT sp_assigned FROM won_deals
+"""
+
+LEADS_WITHOUT_DEALS_SQL = f"""
+SELECT cust_id, cust_name, region, state, sp_assigned, lead_date FROM {_LEADS} l
+WHERE NOT EXISTS (SELECT 1 FROM won_deals d WHERE d.cust_id = l.cust_id)
+"""

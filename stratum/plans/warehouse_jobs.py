@@ -629,3 +629,57 @@ def customer_purchase_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame
     ret = retention(periods, "sls_cust_id", ["cohort_month"], digits=2, factor=100)
     return ret.select("cohort_month", "period", F.col("cohort_retained").alias("customers"),
                       "cohort_size", "pct_retained")
+
+
+# ------------------------------------------------------------- catalog text and calendar
+
+def product_versions_newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's version ids handed out again in reverse order within the product.
+
+    The first version (by id) takes the id of the last, the second that of
+    the one before the last, and so on: two row numbers per product, matched
+    by a join on the mirrored position.
+    """
+    raw = _wh(spark, tables_dir).raw.crm_prd_info.select("prd_key", "prd_id")
+    asc = Window.partitionBy("prd_key").orderBy(F.col("prd_id").asc())
+    desc = Window.partitionBy("prd_key").orderBy(F.col("prd_id").desc())
+    ranked = raw.select("prd_key", "prd_id", F.row_number().over(asc).alias("_a"),
+                        F.row_number().over(desc).alias("_d"))
+    mirror = ranked.select(F.col("prd_key").alias("_k"), F.col("_d").alias("_pos"),
+                           F.col("prd_id").alias("new_prd_id"))
+    return ranked.join(mirror, (ranked.prd_key == mirror._k) & (ranked._a == mirror._pos)) \
+        .select("prd_key", "prd_id", "new_prd_id")
+
+
+def product_name_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per word of each current product name, with its position (1 = first)."""
+    dim = _wh(spark, tables_dir).dim_products.filter(F.col("product_name").isNotNull())
+    words = F.filter(F.split(F.trim("product_name"), " +"), lambda w: w != "")
+    return dim.select("product_id", F.posexplode(words).alias("_pos", "word")).select(
+        "product_id", (F.col("_pos") + 1).cast("int").alias("position"), "word")
+
+
+def order_date_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar attributes of every date on which a valid order was placed.
+
+    Day of week counts Sunday as 1; weekday counts Monday as 0.  The month
+    shift clamps to the month end (31 January plus one month is the last day
+    of February); the ship interval is the mean time from order to shipment.
+    """
+    sales = _wh(spark, tables_dir).silver_sales.filter(F.col("sls_order_dt").isNotNull())
+    per_day = sales.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg(F.datediff("sls_ship_dt", "sls_order_dt")).alias("_ship_days"))
+    d = F.col("order_date")
+    return per_day.select(
+        "order_date", "lines",
+        F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"),
+        F.dayofmonth(d).alias("day"), F.dayofweek(d).alias("day_of_week"),
+        F.weekday(d).alias("weekday"), F.dayofyear(d).alias("day_of_year"),
+        F.date_format(d, "EEEE").alias("day_name"), F.date_format(d, "MMMM").alias("month_name"),
+        F.last_day(d).alias("month_end"), F.add_months(d, 1).alias("next_month"),
+        F.date_sub(d, F.weekday(d)).alias("week_start"),
+        F.datediff(F.last_day(d), d).alias("days_to_month_end"),
+        (F.floor(F.year(d) / 100) + 1).cast("int").alias("century"),
+        F.date_format(d, "EEEE MMMM d yyyy").alias("long_text"),
+        F.round("_ship_days", 2).alias("avg_ship_days"))

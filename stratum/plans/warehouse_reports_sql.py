@@ -323,3 +323,36 @@ s AS (SELECT *, first_value(customers) OVER (PARTITION BY cohort_month ORDER BY
 SELECT cohort_month, period, customers, cohort_size,
        round((100.0 * customers / cohort_size) * (1 + 1e-12), 2) AS pct_retained FROM s
 """)
+
+PRODUCT_VERSIONS_NEWEST_FIRST_SQL = """
+WITH r AS (SELECT prd_key, prd_id, row_number() OVER (PARTITION BY prd_key ORDER BY prd_id) AS a,
+                  row_number() OVER (PARTITION BY prd_key ORDER BY prd_id DESC) AS d FROM crm_prd_info)
+SELECT x.prd_key, x.prd_id, y.prd_id AS new_prd_id FROM r x JOIN r y ON x.prd_key = y.prd_key AND x.a = y.d
+"""
+
+PRODUCT_NAME_WORDS_SQL = with_warehouse("""
+, w AS (SELECT product_id, string_split_regex(trim(product_name, ' '), ' +') AS ws
+        FROM dim_products WHERE product_name IS NOT NULL),
+f AS (SELECT product_id, list_filter(ws, lambda x: x <> '') AS ws FROM w)
+SELECT product_id, CAST(generate_subscripts(ws, 1) AS INTEGER) AS position, unnest(ws) AS word FROM f
+""")
+
+ORDER_DATE_CALENDAR_SQL = with_warehouse("""
+, p AS (SELECT sls_order_dt AS order_date, count(*) AS lines,
+               avg(date_diff('day', sls_order_dt, sls_ship_dt)) AS ship FROM silver_sales
+        WHERE sls_order_dt IS NOT NULL GROUP BY 1)
+SELECT order_date, lines, CAST(year(order_date) AS INTEGER) AS year, CAST(quarter(order_date) AS INTEGER) AS quarter,
+       CAST(month(order_date) AS INTEGER) AS month, CAST(day(order_date) AS INTEGER) AS day,
+       CAST(dayofweek(order_date) + 1 AS INTEGER) AS day_of_week,
+       CAST((dayofweek(order_date) + 6) % 7 AS INTEGER) AS weekday,
+       CAST(dayofyear(order_date) AS INTEGER) AS day_of_year, dayname(order_date) AS day_name,
+       monthname(order_date) AS month_name, last_day(order_date) AS month_end,
+       CAST(order_date + INTERVAL 1 MONTH AS DATE) AS next_month,
+       CAST(order_date - CAST((dayofweek(order_date) + 6) % 7 AS INTEGER) AS DATE) AS week_start,
+       CAST(date_diff('day', order_date, last_day(order_date)) AS INTEGER) AS days_to_month_end,
+       CAST(floor(year(order_date) / 100) + 1 AS INTEGER) AS century,
+       dayname(order_date) || ' ' || monthname(order_date) || ' ' || CAST(day(order_date) AS VARCHAR) || ' '
+         || CAST(year(order_date) AS VARCHAR) AS long_text,
+       round(ship * (1 + 1e-12), 2) AS avg_ship_days
+FROM p
+""")

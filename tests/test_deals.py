@@ -62,3 +62,42 @@ def test_rollup_labels_and_null_amounts(spark):
     assert out[("R1", "S1")] == (Decimal("10.50"), 2)
     assert out[("R1", "ALL STATES")] == (Decimal("9.50"), 3)
     assert out[("ALL REGIONS", "ALL STATES")] == (Decimal("9.50"), 3)
+
+
+def test_roster_and_leads_without_deals(spark, sf_dir):
+    assert_same_rows(deals.sales_person_roster(spark, sf_dir), deals_sql.SALES_PERSON_ROSTER_SQL, sf_dir)
+    assert_same_rows(deals.leads_without_deals(spark, sf_dir), deals_sql.LEADS_WITHOUT_DEALS_SQL, sf_dir)
+
+
+def test_deal_amount_report_by_brute_force(spark, sf_dir):
+    from decimal import ROUND_HALF_UP
+    rows = spark.read.parquet(f"{sf_dir}/won_deals.parquet").select("sp_assigned", "sales_amt").collect()
+    totals = {}
+    for r in rows:
+        if r.sales_amt is not None:
+            totals[r.sp_assigned] = totals.get(r.sp_assigned, Decimal(0)) + r.sales_amt
+        else:
+            totals.setdefault(r.sp_assigned, None)
+    overall = sum(v for v in totals.values() if v is not None)
+    out = {r.sales_person: r for r in deals.deal_amount_report(spark, sf_dir).collect()}
+    assert set(out) == set(totals)
+    for person, total in totals.items():
+        row = out[person]
+        if total is None:
+            assert row.sales_text is None
+            continue
+        assert row.sales_text == f"{total:,.2f}"
+        share = (Decimal(100) * total / overall).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+        assert row.share_text == f"{share}%"
+        assert len(row.label) == 20
+
+
+def test_not_in_follows_sql(spark):
+    from stratum.operators.changes import not_in
+    df = spark.createDataFrame([(1,), (2,), (None,)], "k int")
+    vals = spark.createDataFrame([(2,)], "v int")
+    assert sorted(r.k for r in not_in(df, "k", vals, "v").collect()) == [1]
+    with_null = spark.createDataFrame([(2,), (None,)], "v int")
+    assert not_in(df, "k", with_null, "v").count() == 0
+    empty = spark.createDataFrame([], "v int")
+    assert not_in(df, "k", empty, "v").count() == 3

@@ -110,3 +110,24 @@ def test_chunked_runs_equal_unchunked(spark):
     want = sorted((r.e, r.v or "", r.start, r.n) for r in plain.groupBy("e", "_run").agg(
         F.first("v").alias("v"), F.min("pos").alias("start"), F.count("*").alias("n")).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("job,query", [
+    (wj.product_versions_newest_first, sql.PRODUCT_VERSIONS_NEWEST_FIRST_SQL),
+    (wj.product_name_words, sql.PRODUCT_NAME_WORDS_SQL),
+    (wj.order_date_calendar, sql.ORDER_DATE_CALENDAR_SQL),
+])
+def test_catalog_and_calendar(spark, sf_dir, job, query):
+    assert_same_rows(job(spark, sf_dir), query, sf_dir)
+
+
+def test_reverse_ids_golden(spark, tmp_path):
+    rows = [(i, f"K-{c}", None, None, None, None, None) for i, c in
+            [(1, "A"), (2, "A"), (3, "A"), (9, "A"), (4, "B"), (5, "B"), (6, "B"), (7, "B"), (8, "B")]]
+    d = tmp_path / "t"
+    spark.createDataFrame(rows, "prd_id bigint, prd_key string, prd_nm string, prd_cost int, prd_line string, "
+                                "prd_start_dt timestamp_ntz, prd_end_date timestamp_ntz") \
+        .write.parquet(str(d / "crm_prd_info.parquet"))
+    out = {r.prd_id: r.new_prd_id for r in wj.product_versions_newest_first(spark, str(d)).collect()}
+    assert [out[i] for i in (1, 2, 3, 9)] == [9, 3, 2, 1]
+    assert [out[i] for i in (4, 5, 6, 7, 8)] == [8, 7, 6, 5, 4]
