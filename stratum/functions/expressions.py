@@ -77,10 +77,22 @@ def first_of_month(c) -> Column:
 
 
 def yyyymmdd_to_date(c) -> Column:
-    """A ``yyyymmdd`` integer as a date; NULL when it is 0, not eight digits or invalid."""
+    """A ``yyyymmdd`` integer as a date; NULL when it is 0, not eight digits or invalid.
+
+    Year, month and day are taken apart with integer arithmetic and the day is
+    checked against the month's length, which is several times cheaper than
+    parsing the number as text.  The nested conditions make sure ``make_date``
+    only ever sees a valid date.
+    """
     v = _col(c)
-    text = v.cast("string")
-    return F.when((v > 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd"))
+    year = (v / 10000).cast("int")
+    month = ((v / 100).cast("int") % 100).cast("int")
+    day = (v % 100).cast("int")
+    eight_digits = (v >= 10000000) & (v <= 99999999)
+    month_ok = (month >= 1) & (month <= 12)
+    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(eight_digits & month_ok,
+                  F.when((day >= 1) & (day <= month_length), F.make_date(year, month, day)))
 
 
 def trim_spaces(c) -> Column:

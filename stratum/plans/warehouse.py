@@ -211,17 +211,29 @@ def gold_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
                         "product_line", "start_date")
 
 
-def gold_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+FACT_COLUMNS = ("order_number", "product_key", "customer_key", "order_date", "shipping_date",
+                "due_date", "sales_amount", "quantity", "price")
+# Product attributes that reports read beside the fact.
+PRODUCT_ATTRIBUTES = ("product_number", "product_name", "category", "subcategory", "product_line")
+
+
+def gold_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame,
+                    product_attributes: tuple[str, ...] = ()) -> DataFrame:
     """Sales lines with natural keys replaced by surrogate keys; unmatched lines stay.
 
     Both are left joins on the natural key.  One product number carries a large
     share of all lines; adaptive execution broadcasts the dimension when it is
     small and otherwise splits the hot key's partition (skew join).
+    ``product_attributes`` carries dimension columns through the same join,
+    for reports that need them beside the fact.
     """
-    p = dim_products.select(F.col("product_number").alias("_pn"), "product_key")
+    extra = [a for a in product_attributes if a != "product_number"]
+    p = dim_products.select(F.col("product_number").alias("_pn"), "product_key", *extra)
     c = dim_customers.select(F.col("customer_id").alias("_cid"), "customer_key")
     joined = (sales.join(p, sales.sls_prd_key == F.col("_pn"), "left")
               .join(c, sales.sls_cust_id == F.col("_cid"), "left"))
+    attrs = [F.col("_pn").alias("product_number") if a == "product_number" else F.col(a)
+             for a in product_attributes]
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -232,6 +244,7 @@ def gold_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: Da
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *attrs,
     )
 
 
@@ -319,11 +332,12 @@ class Warehouse:
         return gold_fact_sales(self.silver_sales_between(ranges), self.dim_products, self.dim_customers)
 
     def fact_with_products(self, ranges: Sequence[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
-        """Fact lines with their product's attributes (NULL for unknown products)."""
-        p = self.dim_products.select("product_key", "product_number", "product_name",
-                                     "category", "subcategory", "product_line")
-        fact = self.fact_sales if ranges is None else self.fact_sales_between(ranges)
-        return fact.join(p, "product_key", "left")
+        """Fact lines with their product's attributes (NULL for unknown products).
+
+        The attributes come through the same join that finds the product key.
+        """
+        sales = self.silver_sales if ranges is None else self.silver_sales_between(ranges)
+        return gold_fact_sales(sales, self.dim_products, self.dim_customers, PRODUCT_ATTRIBUTES)
 
 
 def _yyyymmdd(d: dt.date) -> int:
