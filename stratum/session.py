@@ -16,7 +16,11 @@ def build_session(master: str | None = None, app_name: str = "stratum",
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
     run time, and its skew-join handling splits hot keys (one product holds a
-    large share of all sales lines).  The UI is off: jobs are batch runs.
+    large share of all sales lines).  Shuffle partitions aim at about 128 MB
+    each and file splits at 128 MB, so a task's input fits comfortably in
+    executor memory at any table size; a partition five times the median and
+    over 256 MB counts as skewed and is split.  The UI is off: jobs are batch
+    runs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +29,10 @@ def build_session(master: str | None = None, app_name: str = "stratum",
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+        .config("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "5")
+        .config("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256m")
+        .config("spark.sql.files.maxPartitionBytes", "128m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
