@@ -32,11 +32,40 @@ class TableStore:
         return f"{self.root}/{name}.parquet"
 
     def exists(self, name: str) -> bool:
+        self.recover(name)
         return bool(self._fs.exists(self._path_cls(self.path(name))))
 
     def read(self, name: str) -> DataFrame:
+        self.recover(name)
         return self.spark.read.parquet(self.path(name))
 
+    def _versions(self, name: str, kind: str) -> list[str]:
+        found = self._fs.globStatus(self._path_cls(f"{self.root}/{name}.{kind}-*")) or []
+        return sorted(str(st.getPath().toString()) for st in found)
+
+    def recover(self, name: str) -> None:
+        """Restore ``name`` if a replace stopped between moving the old version aside
+        and moving the new one in.
+
+        A staging folder whose write committed (it holds ``_SUCCESS``) and is
+        newer than the last previous version is the new version; otherwise the
+        last previous version is moved back.  Nothing is deleted.
+        """
+        current = self._path_cls(self.path(name))
+        if self._fs.exists(current):
+            return
+        previous = self._versions(name, "previous")
+        staged = [p for p in self._versions(name, "staging")
+                  if self._fs.exists(self._path_cls(f"{p}/_SUCCESS"))]
+
+        def stamp(path: str) -> str:
+            return path.rsplit(".", 1)[-1].split("-", 1)[1]
+
+        if staged and (not previous or stamp(staged[-1]) >= stamp(previous[-1])):
+            self._fs.rename(self._path_cls(staged[-1]), current)
+        elif previous:
+            self._fs.rename(self._path_cls(previous[-1]), current)
+
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and swap it in; returns the stored table."""
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -48,6 +77,7 @@ class TableStore:
             if not self._fs.rename(current, previous):
                 raise RuntimeError(f"could not move {current} aside")
         if not self._fs.rename(self._path_cls(staging), current):
+            self.recover(name)
             raise RuntimeError(f"could not swap in the new version of {name}")
         return self.read(name)
 

@@ -126,3 +126,17 @@ def test_documents_both_layouts(spark, tmp_path):
                    '"category": "Hardware", "cust_name": "b"}]')
     got = read_documents(spark, str(arr), DEALS, array_file=True).collect()
     assert tuple(got[0]) == (7, "b", None, "Hardware", dt.date(2024, 3, 4), Decimal("2.25"))
+
+
+def test_store_recovers_an_interrupted_swap(spark, tmp_path):
+    import os
+    store = TableStore(spark, str(tmp_path / "s"))
+    store.replace("t", spark.createDataFrame([(1,)], "a int"))
+    store.replace("t", spark.createDataFrame([(2,)], "a int"))
+    # Simulate a stop right after the current version was moved aside.
+    os.rename(str(tmp_path / "s" / "t.parquet"), str(tmp_path / "s" / "t.previous-99990101T000000000000"))
+    assert _rows(store.read("t")) == [(2,)]
+    # A committed staging folder newer than the previous version wins.
+    spark.createDataFrame([(3,)], "a int").write.parquet(str(tmp_path / "s" / "t.staging-99991231T000000000000-ab"))
+    os.rename(str(tmp_path / "s" / "t.parquet"), str(tmp_path / "s" / "t.previous-99990601T000000000000"))
+    assert _rows(store.read("t")) == [(3,)]
