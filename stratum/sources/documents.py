@@ -34,3 +34,17 @@ def write_documents(df: DataFrame, path: str, mode: str = "errorifexists") -> No
 def unwrap_object_ids(df: DataFrame, cols: list[str]) -> DataFrame:
     """Replace ``{"$oid": "..."}`` structs by their string value."""
     return df.withColumns({c: F.col(c).getField("$oid") for c in cols})
+
+
+def json_column_to_rows(df: DataFrame, column: str, schema: str, keep: list[str]) -> DataFrame:
+    """Parse a JSON text column with a declared schema into typed columns.
+
+    A JSON object becomes one row with its fields as columns; a JSON array of
+    objects becomes one row per element (``explode_outer``, so a row whose
+    array is empty or missing stays, with NULL fields).  Unparseable text
+    gives NULL fields rather than failing the job.
+    """
+    parsed = F.from_json(F.col(column), schema, {"mode": "PERMISSIVE"})
+    if schema.strip().lower().startswith("array"):
+        return df.select(*keep, F.explode_outer(parsed).alias("_doc")).select(*keep, "_doc.*")
+    return df.select(*keep, parsed.alias("_doc")).select(*keep, "_doc.*")
