@@ -11,8 +11,14 @@ from stratum.functions.expressions import age_years, ratio
 
 
 def with_first_seen(df: DataFrame, entity: str, start: str, out: str = "first_seen") -> DataFrame:
-    """Add each entity's earliest ``start`` to all of its rows (one shuffle on the entity)."""
-    return df.withColumn(out, F.min(start).over(Window.partitionBy(entity)))
+    """Add each entity's earliest ``start`` to all of its rows.
+
+    A grouped minimum (combined map-side) joined back on the entity: unlike a
+    window over the entity, the join's partitions can be split by adaptive
+    execution when one entity holds a large share of the rows.
+    """
+    firsts = df.groupBy(F.col(entity).alias("_first_of")).agg(F.min(start).alias(out))
+    return df.join(firsts, df[entity].eqNullSafe(F.col("_first_of"))).drop("_first_of")
 
 
 def year_end_points(start: Column, end: Column) -> Column:
