@@ -218,7 +218,7 @@ FACT_COLUMNS = ("order_number", "product_key", "customer_key", "order_date", "sh
 PRODUCT_ATTRIBUTES = ("product_number", "product_name", "category", "subcategory", "product_line")
 
 
-def gold_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame,
+def gold_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame | None,
                     product_attributes: tuple[str, ...] = ()) -> DataFrame:
     """Sales lines with natural keys replaced by surrogate keys; unmatched lines stay.
 
@@ -226,19 +226,23 @@ def gold_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: Da
     share of all lines; adaptive execution broadcasts the dimension when it is
     small and otherwise splits the hot key's partition (skew join).
     ``product_attributes`` carries dimension columns through the same join,
-    for reports that need them beside the fact.
+    for reports that need them beside the fact.  Without ``dim_customers`` the
+    customer key is left out: each customer id occurs once in the dimension,
+    so that join never changes which lines there are.
     """
     extra = [a for a in product_attributes if a != "product_number"]
     p = dim_products.select(F.col("product_number").alias("_pn"), "product_key", *extra)
-    c = dim_customers.select(F.col("customer_id").alias("_cid"), "customer_key")
-    joined = (sales.join(p, sales.sls_prd_key == F.col("_pn"), "left")
-              .join(c, sales.sls_cust_id == F.col("_cid"), "left"))
+    joined = sales.join(p, sales.sls_prd_key == F.col("_pn"), "left")
+    keys = ["product_key"]
+    if dim_customers is not None:
+        c = dim_customers.select(F.col("customer_id").alias("_cid"), "customer_key")
+        joined = joined.join(c, sales.sls_cust_id == F.col("_cid"), "left")
+        keys.append("customer_key")
     attrs = [F.col("_pn").alias("product_number") if a == "product_number" else F.col(a)
              for a in product_attributes]
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
+        *keys,
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"),
@@ -332,6 +336,16 @@ class Warehouse:
         """Fact lines ordered within one of the ranges (see ``silver_sales_between``)."""
         return gold_fact_sales(self.silver_sales_between(ranges), self.dim_products, self.dim_customers)
 
+    def sales_lines(self, ranges: Sequence[tuple[dt.date, dt.date]] | None = None,
+                    attributes: tuple[str, ...] = PRODUCT_ATTRIBUTES) -> DataFrame:
+        """Fact lines with product key and attributes but no customer key.
+
+        For reports that never look at customers: the customer dimension (and
+        its surrogate key) is not built.  The lines are the fact's lines.
+        """
+        sales = self.silver_sales if ranges is None else self.silver_sales_between(ranges)
+        return gold_fact_sales(sales, self.dim_products, None, attributes)
+
     def fact_with_products(self, ranges: Sequence[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
         """Fact lines with their product's attributes (NULL for unknown products).
 

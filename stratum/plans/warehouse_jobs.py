@@ -89,7 +89,7 @@ def zero_sales_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     The day spine spans the order dates' range (bounded by the calendar, not by
     the data volume); the sold days are a distinct set combined map-side.
     """
-    fact = _wh(spark, tables_dir).fact_sales.filter(F.col("order_date").isNotNull())
+    fact = _wh(spark, tables_dir).sales_lines(attributes=()).filter(F.col("order_date").isNotNull())
     sold = fact.select(F.col("order_date").alias("d")).distinct()
     spine = fact.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")) \
         .select(F.explode(F.sequence("lo", "hi")).alias("d"))
@@ -105,7 +105,7 @@ def categories_without_product_line(spark: SparkSession, tables_dir: str) -> Dat
 
 def subcategory_sales_range(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Smallest and largest single-line sales amount per subcategory in one year."""
-    lines = _wh(spark, tables_dir).fact_with_products([year_range(year)])
+    lines = _wh(spark, tables_dir).sales_lines([year_range(year)])
     return lines.groupBy("subcategory").agg(
         F.min("sales_amount").alias("min_sales_amount"),
         F.max("sales_amount").alias("max_sales_amount"))
@@ -118,7 +118,7 @@ def category_rolling_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     skipped rather than replaced by the row before it.  It runs on the monthly
     aggregate, partitioned by category.
     """
-    lines = _wh(spark, tables_dir).fact_with_products().filter(
+    lines = _wh(spark, tables_dir).sales_lines().filter(
         F.col("order_date").isNotNull() & F.col("category").isNotNull())
     monthly = lines.groupBy("category", first_of_month("order_date").alias("sales_month")) \
         .agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("sales"))
@@ -136,7 +136,7 @@ def subcategory_orders_between(spark: SparkSession, tables_dir: str,
                                start: dt.date = dt.date(2023, 1, 1),
                                end: dt.date = dt.date(2023, 12, 31)) -> DataFrame:
     """Order lines and units of chosen subcategories within a date range."""
-    lines = _wh(spark, tables_dir).fact_with_products([(start, end)]).filter(
+    lines = _wh(spark, tables_dir).sales_lines([(start, end)]).filter(
         F.col("subcategory").isin(list(subcategories)))
     return lines.groupBy("subcategory").agg(
         F.count(F.lit(1)).alias("order_lines"),
@@ -146,7 +146,7 @@ def subcategory_orders_between(spark: SparkSession, tables_dir: str,
 def product_cumulative_monthly_sales(spark: SparkSession, tables_dir: str,
                                      years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """Each product's monthly sales in chosen years with a running total per year."""
-    lines = _wh(spark, tables_dir).fact_with_products([year_range(y) for y in years]).filter(
+    lines = _wh(spark, tables_dir).sales_lines([year_range(y) for y in years]).filter(
         F.col("product_key").isNotNull())
     monthly = lines.groupBy(
         "product_number", "product_name",
@@ -163,7 +163,7 @@ def colour_products_never_sold(spark: SparkSession, tables_dir: str, colour: str
     wh = _wh(spark, tables_dir)
     coloured = wh.dim_products.filter(
         F.lower("product_name").contains(" " + colour.lower()))
-    sold = wh.fact_sales.filter(F.col("product_key").isNotNull()).select("product_key").distinct()
+    sold = wh.sales_lines(attributes=()).filter(F.col("product_key").isNotNull()).select("product_key").distinct()
     return coloured.join(sold, "product_key", "left_anti") \
         .select("product_id", "product_number", "product_name")
 
@@ -179,7 +179,7 @@ def category_share_of_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each category's total sales and its percent of all categories' sales."""
     wh = _wh(spark, tables_dir)
     dim = wh.dim_products.filter(F.col("category").isNotNull()).select("product_key", "category")
-    per_product = wh.fact_sales.groupBy("product_key").agg(F.sum("sales_amount").alias("s"))
+    per_product = wh.sales_lines(attributes=()).groupBy("product_key").agg(F.sum("sales_amount").alias("s"))
     per_cat = dim.join(per_product, "product_key", "left").groupBy("category") \
         .agg(F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("sales"))
     overall = F.sum("sales").over(Window.partitionBy()).cast("long")
@@ -189,7 +189,7 @@ def category_share_of_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_average_price(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Average unit price of sold lines per product line in one year."""
-    lines = _wh(spark, tables_dir).fact_with_products([year_range(year)])
+    lines = _wh(spark, tables_dir).sales_lines([year_range(year)])
     return lines.groupBy("product_line").agg(
         ratio(F.sum("price"), F.count("price"), 2).alias("avg_price"))
 
@@ -199,7 +199,7 @@ def lowest_subcategory_per_category(spark: SparkSession, tables_dir: str,
     """Per category, the subcategories with the lowest sales in one quarter (ties kept)."""
     start = dt.date(year, 3 * (quarter - 1) + 1, 1)
     end = dt.date(year + 1, 1, 1) if quarter == 4 else dt.date(year, 3 * quarter + 1, 1)
-    lines = _wh(spark, tables_dir).fact_with_products(
+    lines = _wh(spark, tables_dir).sales_lines(
         [(start, end - dt.timedelta(days=1))]).filter(F.col("category").isNotNull())
     sums = lines.groupBy("category", "subcategory").agg(
         F.sum("sales_amount").cast("long").alias("total_sales"))
@@ -211,7 +211,7 @@ def lowest_subcategory_per_category(spark: SparkSession, tables_dir: str,
 def weekend_sales_by_year(spark: SparkSession, tables_dir: str,
                           years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """Total sales made on Saturdays and Sundays in each chosen year."""
-    lines = _wh(spark, tables_dir).fact_sales_between([year_range(y) for y in years]).filter(
+    lines = _wh(spark, tables_dir).sales_lines([year_range(y) for y in years]).filter(
         F.dayofweek("order_date").isin(1, 7))
     return lines.groupBy(F.year("order_date").cast("int").alias("order_year")) \
         .agg(F.sum("sales_amount").cast("long").alias("weekend_sales"))
@@ -219,7 +219,7 @@ def weekend_sales_by_year(spark: SparkSession, tables_dir: str,
 
 def subcategory_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each subcategory's annual sales beside the previous year's, with change."""
-    lines = _wh(spark, tables_dir).fact_with_products().filter(
+    lines = _wh(spark, tables_dir).sales_lines().filter(
         F.col("order_date").isNotNull() & F.col("subcategory").isNotNull())
     annual = lines.groupBy("subcategory", F.year("order_date").cast("int").alias("order_year")) \
         .agg(F.sum("sales_amount").cast("long").alias("sales_annual"))
@@ -235,7 +235,7 @@ def subcategory_year_over_year(spark: SparkSession, tables_dir: str) -> DataFram
 def unsold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current products that never appear on a sales line."""
     wh = _wh(spark, tables_dir)
-    sold = wh.fact_sales.filter(F.col("product_key").isNotNull()).select("product_key").distinct()
+    sold = wh.sales_lines(attributes=()).filter(F.col("product_key").isNotNull()).select("product_key").distinct()
     return wh.dim_products.join(sold, "product_key", "left_anti")
 
 
@@ -244,7 +244,7 @@ def unsold_subcategories(spark: SparkSession, tables_dir: str,
                          end: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
     """Subcategories of current products with no sale in a date range."""
     wh = _wh(spark, tables_dir)
-    sold = wh.fact_with_products([(start, end)]).filter(F.col("subcategory").isNotNull()) \
+    sold = wh.sales_lines([(start, end)]).filter(F.col("subcategory").isNotNull()) \
         .select("subcategory").distinct()
     offered = wh.dim_products.filter(F.col("subcategory").isNotNull()).select("subcategory").distinct()
     return offered.join(sold, "subcategory", "left_anti")
@@ -259,7 +259,7 @@ def sized_product_sales_by_year(spark: SparkSession, tables_dir: str,
     wh = _wh(spark, tables_dir)
     sized = wh.dim_products.filter(F.col("product_name").rlike(SIZED_NAME)) \
         .select("product_key", "product_name")
-    lines = wh.fact_sales_between([year_range(y) for y in years]) \
+    lines = wh.sales_lines([year_range(y) for y in years]) \
         .select("product_key", F.year("order_date").alias("y"), "sales_amount")
     joined = sized.join(lines, "product_key", "left")
     cells = [F.coalesce(F.sum(F.when(F.col("y") == y, F.col("sales_amount"))), F.lit(0))
@@ -270,7 +270,7 @@ def sized_product_sales_by_year(spark: SparkSession, tables_dir: str,
 def subcategory_monthly_quantity(spark: SparkSession, tables_dir: str,
                                  year: int = DEFAULT_YEAR) -> DataFrame:
     """Units ordered per subcategory in each month of one year, months as columns."""
-    lines = _wh(spark, tables_dir).fact_with_products([year_range(year)])
+    lines = _wh(spark, tables_dir).sales_lines([year_range(year)])
     m = F.month("order_date")
     cells = [F.coalesce(F.sum(F.when(m == i, F.col("quantity"))), F.lit(0)).cast("long").alias(n)
              for i, n in enumerate(MONTH_COLUMNS, start=1)]
@@ -280,7 +280,7 @@ def subcategory_monthly_quantity(spark: SparkSession, tables_dir: str,
 def top_products_by_average_sale(spark: SparkSession, tables_dir: str,
                                  year: int = DEFAULT_YEAR, top: int = 5) -> DataFrame:
     """Top average-sale ranks of product names per category, tied names listed together."""
-    lines = _wh(spark, tables_dir).fact_with_products([year_range(year)]).filter(
+    lines = _wh(spark, tables_dir).sales_lines([year_range(year)]).filter(
         F.col("category").isNotNull())
     avgs = lines.groupBy("category", "product_name").agg(
         ratio(F.sum("sales_amount"), F.count("sales_amount"), 2).alias("avg_sales")) \
@@ -298,7 +298,7 @@ def sales_kpi_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     The largest and smallest amounts are scalar subqueries; every figure is
     then one aggregate over the fact, so nothing is collected to the driver.
     """
-    lines = _wh(spark, tables_dir).fact_with_products()
+    lines = _wh(spark, tables_dir).sales_lines()
     hi = lines.agg(F.max("sales_amount")).scalar()
     lo = lines.agg(F.min("sales_amount")).scalar()
     lines = lines.withColumns({"_is_hi": F.col("sales_amount") == hi,
@@ -490,7 +490,7 @@ def sales_by_country_and_age(spark: SparkSession, tables_dir: str,
 def product_revenue_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current products ranked by revenue within their category, three ways."""
     wh = _wh(spark, tables_dir)
-    revenue = wh.fact_sales.groupBy("product_key").agg(F.sum("sales_amount").alias("r"))
+    revenue = wh.sales_lines(attributes=()).groupBy("product_key").agg(F.sum("sales_amount").alias("r"))
     dim = wh.dim_products.filter(F.col("category").isNotNull()) \
         .select("product_key", "category", "product_number")
     rev = dim.join(revenue, "product_key", "left") \
@@ -508,7 +508,7 @@ def product_revenue_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subcategory_median_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median line sales amount per subcategory."""
-    lines = _wh(spark, tables_dir).fact_with_products()
+    lines = _wh(spark, tables_dir).sales_lines()
     med = exact_median_by(lines, "subcategory", "sales_amount", "median_sales")
     return med.select("subcategory", F.col("lines").cast("long"),
                       F.col("median_sales").cast("double"))
@@ -522,7 +522,7 @@ def approx_subcategory_quantiles(spark: SparkSession, tables_dir: str,
     sketches across partitions; with accuracy 10000 the rank error is at most
     n / 10000, well inside one percent.
     """
-    lines = _wh(spark, tables_dir).fact_with_products().filter(F.col("sales_amount").isNotNull())
+    lines = _wh(spark, tables_dir).sales_lines().filter(F.col("sales_amount").isNotNull())
     q = F.percentile_approx("sales_amount", [0.5, 0.9], accuracy)
     return lines.groupBy("subcategory").agg(F.count(F.lit(1)).alias("lines"), q.alias("_q")) \
         .select("subcategory", "lines", F.col("_q")[0].cast("int").alias("p50"),
