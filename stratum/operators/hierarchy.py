@@ -51,22 +51,25 @@ def bounded_ancestors(levels: DataFrame, node: str, parent: str, block: int) ->
     """``(_d, _a, _dist, _level_d)``: every ancestor ``_a`` of ``_d`` at most ``block`` levels up.
 
     At most ``block`` rows per node, a bound set by the parameter and not by
-    the data, built with ``block - 1`` joins of one parent step each.
+    the data.  Built by doubling: the table for distances up to 2h adds, to the
+    table for distances up to h, every pair whose path splits into a first leg
+    of exactly h and a second leg of 1..h.  That split is unique, so no pair
+    is produced twice and no de-duplication is needed; ``block`` = 8 takes
+    three joins.
     """
-    edges = levels.filter(F.col(parent).isNotNull()).select(
+    table = levels.filter(F.col(parent).isNotNull()).select(
         F.col(node).alias("_d"), F.col(parent).alias("_a"), F.lit(1).alias("_dist"))
-    step = edges.select(F.col("_d").alias("_sd"), F.col("_a").alias("_sa"))
-    frontier = edges
-    parts = [edges]
-    for _ in range(block - 1):
-        frontier = frontier.join(step, frontier._a == step._sd).select(
-            "_d", F.col("_sa").alias("_a"), (F.col("_dist") + 1).alias("_dist"))
-        parts.append(frontier)
-    closure = parts[0]
-    for p in parts[1:]:
-        closure = closure.unionByName(p)
+    reach = 1
+    while reach < block:
+        first = table.filter(F.col("_dist") == reach).select("_d", F.col("_a").alias("_m"))
+        second = table.filter(F.col("_dist") <= block - reach).select(
+            F.col("_d").alias("_m2"), F.col("_a").alias("_a2"), F.col("_dist").alias("_j"))
+        longer = first.join(second, first._m == second._m2).select(
+            "_d", F.col("_a2").alias("_a"), (F.col("_j") + reach).alias("_dist"))
+        table = table.unionByName(longer)
+        reach *= 2
     lv = levels.select(F.col(node).alias("_d"), F.col("level").alias("_level_d"))
-    return reliable_checkpoint(closure.join(lv, "_d"))
+    return reliable_checkpoint(table.join(lv, "_d"))
 
 
 def subtree_totals(levels: DataFrame, node: str, parent: str, block: int = 8) -> DataFrame:
