@@ -9,7 +9,8 @@ the stored tables, which Parquet answers from file footers.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,18 @@ SOURCE_SCHEMAS = {
 }
 
 
+def in_parallel(tasks: Mapping[str, Callable[[], DataFrame]], workers: int = 6) -> dict[str, DataFrame]:
+    """Run independent table writes as concurrent Spark jobs; results keyed like ``tasks``.
+
+    The writes of one layer do not depend on each other, so submitting them
+    from a few driver threads lets their stages share the executors instead
+    of running one small job after another.  The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=min(workers, max(1, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _count(df: DataFrame, **labels) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("_n")).select(
         *[F.lit(v).alias(k) for k, v in labels.items()], F.col("_n"))
@@ -56,22 +69,20 @@ def load_bronze(spark: SparkSession, files: Mapping[str, str], store: TableStore
     bronze tables replace earlier ones.  Returns rows loaded and bad rows per
     source, counted from the stored tables.
     """
-    counts = []
-    for name, path in files.items():
-        stored = store.replace(name, read_csv_lenient(spark, path, SOURCE_SCHEMAS[name]))
-        counts.append(stored.agg(
-            F.count(F.lit(1)).alias("rows_loaded"),
-            F.count(REJECTED).alias("bad_rows")).select(F.lit(name).alias("source"), "*"))
+    stored = in_parallel({
+        name: (lambda n=name, p=path: store.replace(n, read_csv_lenient(spark, p, SOURCE_SCHEMAS[n])))
+        for name, path in files.items()})
+    counts = [df.agg(F.count(F.lit(1)).alias("rows_loaded"), F.count(REJECTED).alias("bad_rows"))
+              .select(F.lit(name).alias("source"), "*") for name, df in stored.items()]
     return union_all(counts)
 
 
 def write_silver(wh: Warehouse, store: TableStore) -> DataFrame:
     """Replace the six silver tables of ``wh`` in ``store``; rows written per table."""
-    counts = []
-    for name, df in wh.silver_tables().items():
-        stored = store.replace(name, df)
-        counts.append(_count(stored, table_name=name).withColumnRenamed("_n", "rows_written"))
-    return union_all(counts)
+    stored = in_parallel({name: (lambda n=name, d=df: store.replace(n, d))
+                          for name, df in wh.silver_tables().items()})
+    return union_all([_count(df, table_name=name).withColumnRenamed("_n", "rows_written")
+                      for name, df in stored.items()])
 
 
 def load_silver_layer(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -96,17 +107,20 @@ def build_warehouse(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
     gold = TableStore(spark, f"{root}/gold")
     raw = Tables(spark, tables_dir)
     counts = []
-    for name in WAREHOUSE_SOURCES:
-        stored = bronze.replace(name, raw.get(name))
-        counts.append(_count(stored, layer="bronze", table_name=name))
+    stored = in_parallel({name: (lambda n=name: bronze.replace(n, raw.get(n))) for name in WAREHOUSE_SOURCES})
+    counts += [_count(df, layer="bronze", table_name=name) for name, df in stored.items()]
     wh = Warehouse(spark, bronze.root, as_of, load_ts)
-    for name, df in wh.silver_tables().items():
-        stored = silver.replace(name, df)
-        counts.append(_count(stored, layer="silver", table_name=name))
+    stored = in_parallel({name: (lambda n=name, d=df: silver.replace(n, d))
+                          for name, df in wh.silver_tables().items()})
+    counts += [_count(df, layer="silver", table_name=name) for name, df in stored.items()]
     s = Tables(spark, silver.root)
-    dim_c = gold.replace("dim_customers", gold_dim_customers(
-        s.crm_cust_info, s.erp_cust_az12, s.erp_loc_a101))
-    dim_p = gold.replace("dim_products", gold_dim_products(s.crm_prd_info, s.erp_px_cat_g1v2))
+    dims = in_parallel({
+        "dim_customers": lambda: gold.replace("dim_customers", gold_dim_customers(
+            s.crm_cust_info, s.erp_cust_az12, s.erp_loc_a101)),
+        "dim_products": lambda: gold.replace("dim_products", gold_dim_products(
+            s.crm_prd_info, s.erp_px_cat_g1v2)),
+    })
+    dim_c, dim_p = dims["dim_customers"], dims["dim_products"]
     fact = gold.replace("fact_sales", gold_fact_sales(s.crm_sales_details, dim_p, dim_c))
     for name, df in (("dim_customers", dim_c), ("dim_products", dim_p), ("fact_sales", fact)):
         counts.append(_count(df, layer="gold", table_name=name))
