@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the lead and deal reports, with default parameters."""
+"""DuckDB SQL stating the expected results for the lead and deal reports, with default parameters."""
 
 _LEADS = "(SELECT DISTINCT * FROM leads)"
 

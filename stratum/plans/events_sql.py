@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the event jobs."""
+"""DuckDB SQL stating the expected results for the event jobs."""
 
 EVENT_PROPERTIES_SQL = """
 SELECT event_id, user_id, event_type, TRY_CAST(json_extract(props, '$.k') AS INTEGER) AS prop_k FROM events

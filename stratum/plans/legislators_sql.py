@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the legislator cohort jobs, with default parameters."""
+"""DuckDB SQL stating the expected results for the legislator cohort jobs, with default parameters."""
 
 _TERMS = "(SELECT DISTINCT ON (id_bioguide, term_number) * FROM legislator_terms)"
 

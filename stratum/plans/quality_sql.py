@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quality checks on the raw sources."""
+"""DuckDB SQL stating the expected results for the quality checks on the raw sources."""
 
 _KEYS = [("crm_cust_info", "cust_id"), ("crm_prd_info", "prd_id"), ("erp_cust_az12", "cid"),
          ("erp_loc_a101", "cid"), ("erp_px_cat_g1v2", "id")]

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the retail time-series jobs, with default parameters."""
+"""DuckDB SQL stating the expected results for the retail time-series jobs, with default parameters."""
 
 _SERIES = "(SELECT DISTINCT ON (kind_of_business, sales_month) * FROM retail_monthly)"
 

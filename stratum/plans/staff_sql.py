@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staff and pay jobs, with default parameters."""
+"""DuckDB SQL stating the expected results for the staff and pay jobs, with default parameters."""
 
 _TREE = """
 tree AS (

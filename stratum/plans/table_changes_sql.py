@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the table-change jobs and the text export, with defaults."""
+"""DuckDB SQL stating the expected results for the table-change jobs and the text export, with defaults."""
 
 ARCHIVE_OLD_DEALS_SQL = """
 SELECT *, CASE WHEN order_date < DATE '2023-01-01' THEN 'archive' ELSE 'live' END AS destination

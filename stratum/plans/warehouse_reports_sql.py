@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports on the gold layer, with default parameters.
+"""DuckDB SQL stating the expected results for the reports on the gold layer, with default parameters.
 
 Each constant is one query over the warehouse CTEs of ``warehouse_sql``.
 """

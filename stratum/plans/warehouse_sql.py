@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse layers, used to test the Spark jobs.
+"""DuckDB SQL stating the expected results for the warehouse layers, used to test the Spark jobs.
 
 The raw tables are views named after the tables.  The load time and as-of date
 are the defaults of ``stratum.plans.warehouse``.  ``WAREHOUSE_CTES`` defines

@@ -16,8 +16,8 @@ def test_yyyymmdd_matches_text_parse(spark, sf_dir):
     values = sales.select(F.col("sls_order_dt").alias("v")).union(
         sales.select("sls_ship_dt")).union(sales.select("sls_due_dt")).union(edge)
     text = F.col("v").cast("string")
-    reference = F.when((F.col("v") > 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd"))
-    diff = values.filter(~yyyymmdd_to_date("v").eqNullSafe(reference))
+    by_text = F.when((F.col("v") > 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd"))
+    diff = values.filter(~yyyymmdd_to_date("v").eqNullSafe(by_text))
     assert diff.count() == 0
 
 
