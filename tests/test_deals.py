@@ -1,4 +1,4 @@
-"""Lead and deal reports against their reference SQL and small hand-made cases."""
+"""Lead and deal reports against their DuckDB SQL and small hand-made cases."""
 
 import datetime as dt
 from decimal import Decimal

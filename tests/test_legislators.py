@@ -1,4 +1,4 @@
-"""Legislator cohort jobs against their reference SQL, and edge cases by hand."""
+"""Legislator cohort jobs against their DuckDB SQL, and edge cases by hand."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Quality checks against their reference SQL, and hand-made dirty values."""
+"""Quality checks against their DuckDB SQL, and hand-made dirty values."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Retail time-series jobs against their reference SQL, and calendar gaps by hand."""
+"""Retail time-series jobs against their DuckDB SQL, and calendar gaps by hand."""
 
 import datetime as dt
 from decimal import Decimal

@@ -1,4 +1,4 @@
-"""Staff and pay jobs against their reference SQL, and tree edge cases by hand."""
+"""Staff and pay jobs against their DuckDB SQL, and tree edge cases by hand."""
 
 import datetime as dt
 from decimal import Decimal

@@ -1,4 +1,4 @@
-"""Silver and gold layers against their reference SQL, plus hand-made dirty rows."""
+"""Silver and gold layers against their DuckDB SQL, plus hand-made dirty rows."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Stored warehouse layers: counts against reference SQL, reruns and merges."""
+"""Stored warehouse layers: counts against DuckDB SQL, reruns and merges."""
 
 from stratum.plans import warehouse_build as wb
 from stratum.plans import warehouse_sql as sql

@@ -1,4 +1,4 @@
-"""Reports on the gold layer against their reference SQL."""
+"""Reports on the gold layer against their DuckDB SQL."""
 
 import pytest
 from pyspark.sql import functions as F
