@@ -195,3 +195,23 @@ def retail_fill_suppressed(spark: SparkSession, tables_dir: str) -> DataFrame:
     filled = F.last("sales", ignorenulls=True).over(w)
     return series.select(KIND, "sales_month", "sales", filled.alias("filled_sales")) \
         .withColumn("was_filled", F.col("sales").isNull() & F.col("filled_sales").isNotNull())
+
+
+def retail_log_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log growth of each kind's sales over the previous calendar month, and its yearly volatility.
+
+    log_growth = ln(sales) - ln(previous month's sales), NULL when either month
+    is missing or not positive.  annual_volatility is the sample standard
+    deviation of the year's log growths times sqrt(12) (NULL with fewer than
+    two).  Both are rounded to six places.
+    """
+    series = monthly_series(_raw(spark, tables_dir))
+    current = series.filter(F.col("sales").isNotNull())
+    joined = current.join(_shifted(series, 1, "_prev"), [KIND, "_mi"], "left")
+    positive = (F.col("sales") > 0) & (F.col("_prev") > 0)
+    growth = F.when(positive, F.ln(F.col("sales").cast("double")) - F.ln(F.col("_prev").cast("double")))
+    with_growth = joined.select(KIND, "sales_month", "sales", growth.alias("_g"))
+    year = Window.partitionBy(KIND, F.year("sales_month"))
+    volatility = F.stddev_samp("_g").over(year) * F.sqrt(F.lit(12.0))
+    return with_growth.select(KIND, "sales_month", "sales", F.round("_g", 6).alias("log_growth"),
+                              F.round(volatility, 6).alias("annual_volatility"))

@@ -123,3 +123,16 @@ WITH f AS (
   FROM {_SERIES} s)
 SELECT *, sales IS NULL AND filled_sales IS NOT NULL AS was_filled FROM f
 """
+
+RETAIL_LOG_GROWTH_SQL = f"""
+WITH s AS (SELECT * FROM {_SERIES} x WHERE sales IS NOT NULL),
+g AS (
+  SELECT a.kind_of_business, a.sales_month, a.sales,
+         CASE WHEN a.sales > 0 AND p.sales > 0 THEN ln(CAST(a.sales AS DOUBLE)) - ln(CAST(p.sales AS DOUBLE)) END AS g
+  FROM s a LEFT JOIN s p ON p.kind_of_business = a.kind_of_business
+    AND p.sales_month = a.sales_month - INTERVAL 1 MONTH)
+SELECT kind_of_business, sales_month, sales, round(g, 6) AS log_growth,
+       round(stddev_samp(g) OVER (PARTITION BY kind_of_business, year(sales_month)) * sqrt(12.0), 6)
+         AS annual_volatility
+FROM g
+"""

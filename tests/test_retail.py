@@ -22,6 +22,7 @@ CASES = [
     (retail.retail_month_year_pivot, retail_sql.RETAIL_MONTH_YEAR_PIVOT_SQL),
     (retail.retail_seasonal_baseline, retail_sql.RETAIL_SEASONAL_BASELINE_SQL),
     (retail.retail_fill_suppressed, retail_sql.RETAIL_FILL_SUPPRESSED_SQL),
+    (retail.retail_log_growth, retail_sql.RETAIL_LOG_GROWTH_SQL),
 ]
 
 
