@@ -1,0 +1,11 @@
+"""Reusable DataFrame operators.
+
+cleansing   newest version per key, validity end dates, sales and price repair
+keys        gap-free surrogate keys, a distributed global rank, next business numbers
+quality     key, text, domain and rule checks, table shapes
+sequences   runs, chains and a-b-a patterns per entity, hot entities split by chunk
+cohorts     first appearance, year-end periods and retention shares
+hierarchy   tree depth by pointer doubling and bounded bottom-up subtree totals
+statistics  exact medians from per-value counts
+changes     row-level deletes, updates, key remaps and SQL NOT IN as new table versions
+"""
