@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.expressions import age_years, ratio
 from stratum.operators.cohorts import retention, with_first_seen, year_end_periods
-from stratum.operators.sequences import break_ids, run_ids, sandwiches
+from stratum.operators.sequences import break_ids, chunked_runs, sandwiches
 from stratum.sources.tables import read_table
 
 ID = "id_bioguide"
@@ -106,15 +106,14 @@ def retention_by_first_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def party_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Start and end of each run of consecutive terms served for the same party."""
-    terms = run_ids(distinct_terms(spark, tables_dir), [ID], TERM_ORDER, "party")
-    last = F.max(F.struct(*TERM_ORDER))
-    return terms.groupBy(ID, "_run").agg(
-        F.first("party").alias("party"),
-        F.min(F.struct(*TERM_ORDER)).alias("_first"), last.alias("_last"),
-        F.count(F.lit(1)).alias("terms"),
-    ).select(ID, "party", F.col("_first.term_start").alias("run_start"),
-             F.col("_last.term_start").alias("run_end"), "terms")
+    """Start and end of each run of consecutive terms served for the same party.
+
+    Runs are found per legislator and term start date and stitched across
+    dates (``chunked_runs``), so no legislator's terms need to share one task.
+    """
+    runs = chunked_runs(distinct_terms(spark, tables_dir), ID, "term_start", list(TERM_ORDER), "party")
+    return runs.select(ID, "party", F.col("_first.term_start").alias("run_start"),
+                       F.col("_last.term_start").alias("run_end"), F.col("run_length").alias("terms"))
 
 
 def party_switch_and_back(spark: SparkSession, tables_dir: str) -> DataFrame:
