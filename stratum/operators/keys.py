@@ -28,11 +28,12 @@ def surrogate_key(df: DataFrame, order: Sequence[Column | str], name: str,
     same key.  The ranged data is checkpointed so the counts and the rows come
     from the same materialised partitions, also after an executor is lost.
     """
-    spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(num_partitions, *order_cols)
+    # Without a fixed count, adaptive execution merges adjacent ranges to its
+    # advisory partition size; merged partitions stay contiguous in order.
+    ranged = (df.repartitionByRange(*order_cols) if num_partitions is None
+              else df.repartitionByRange(num_partitions, *order_cols))
+    ranged = (ranged
               .sortWithinPartitions(*order_cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
