@@ -230,7 +230,7 @@ def gold_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: Da
     customer key is left out: each customer id occurs once in the dimension,
     so that join never changes which lines there are.
     """
-    extra = [a for a in product_attributes if a != "product_number"]
+    extra = [a for a in product_attributes if a != "product_number" and a in dim_products.columns]
     p = dim_products.select(F.col("product_number").alias("_pn"), "product_key", *extra)
     joined = sales.join(p, sales.sls_prd_key == F.col("_pn"), "left")
     keys = ["product_key"]
@@ -337,14 +337,18 @@ class Warehouse:
         return gold_fact_sales(self.silver_sales_between(ranges), self.dim_products, self.dim_customers)
 
     def sales_lines(self, ranges: Sequence[tuple[dt.date, dt.date]] | None = None,
-                    attributes: tuple[str, ...] = PRODUCT_ATTRIBUTES) -> DataFrame:
+                    attributes: tuple[str, ...] = PRODUCT_ATTRIBUTES,
+                    customer_id: bool = False) -> DataFrame:
         """Fact lines with product key and attributes but no customer key.
 
-        For reports that never look at customers: the customer dimension (and
-        its surrogate key) is not built.  The lines are the fact's lines.
+        For reports that never look at customers, or that aggregate by the
+        natural ``customer_id`` first and join the customer dimension to the
+        much smaller result: the lines are the fact's lines.
         """
         sales = self.silver_sales if ranges is None else self.silver_sales_between(ranges)
-        return gold_fact_sales(sales, self.dim_products, None, attributes)
+        lines = gold_fact_sales(sales.withColumn("_customer_id", F.col("sls_cust_id")),
+                                self.dim_products, None, attributes + (("_customer_id",) if customer_id else ()))
+        return lines.withColumnRenamed("_customer_id", "customer_id") if customer_id else lines
 
     def fact_with_products(self, ranges: Sequence[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
         """Fact lines with their product's attributes (NULL for unknown products).

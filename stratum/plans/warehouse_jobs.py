@@ -438,26 +438,31 @@ def products_costlier_than_all(spark: SparkSession, tables_dir: str, category_a:
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: first and last order, number of orders, lines, sales and first product.
 
-    Two aggregates: lines are first combined per (customer, order), then per
-    customer, so counting distinct orders needs no expansion of the rows.
+    Lines are combined per (customer id, order), then per customer id, and
+    only that per-customer result is joined to the customer dimension for its
+    surrogate key: the join carries customers, not sales lines.  Each id
+    occurs once in the dimension, so grouping by id equals grouping by key.
     """
-    lines = _wh(spark, tables_dir).fact_with_products().filter(
-        F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+    wh = _wh(spark, tables_dir)
+    lines = wh.sales_lines(customer_id=True).filter(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     first_line = F.struct(F.col("order_date"), F.col("product_number").isNull().alias("_none"),
                           F.col("product_number"))
-    per_order = lines.groupBy("customer_key", "order_number").agg(
+    per_order = lines.groupBy("customer_id", "order_number").agg(
         F.min("order_date").alias("_first_date"), F.max("order_date").alias("_last_date"),
         F.count(F.lit(1)).alias("_lines"), F.sum("sales_amount").alias("_sales"),
         F.min(first_line).alias("_first"))
-    return per_order.groupBy("customer_key").agg(
+    per_customer = per_order.groupBy("customer_id").agg(
         F.min("_first_date").alias("first_order_date"),
         F.max("_last_date").alias("last_order_date"),
         F.count(F.lit(1)).alias("orders"),
         F.sum("_lines").alias("lines"),
         F.sum("_sales").cast("long").alias("total_sales"),
-        F.min("_first").alias("_first"),
-    ).select("customer_key", "first_order_date", "last_order_date", "orders", "lines",
-             "total_sales", F.col("_first.product_number").alias("first_product_number"))
+        F.min("_first").alias("_first"))
+    keys = wh.dim_customers.select("customer_id", "customer_key")
+    return per_customer.join(keys, "customer_id").select(
+        "customer_key", "first_order_date", "last_order_date", "orders", "lines",
+        "total_sales", F.col("_first.product_number").alias("first_product_number"))
 
 
 def age_band(age: Column) -> Column:
@@ -467,17 +472,23 @@ def age_band(age: Column) -> Column:
 
 def sales_by_country_and_age(spark: SparkSession, tables_dir: str,
                              as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Sales by country, gender and age band with country subtotals and a grand total."""
+    """Sales by country, gender and age band with country subtotals and a grand total.
+
+    Sales are summed per customer id before the customer attributes are
+    joined, so the join and the rollup see one row per customer.
+    """
     wh = _wh(spark, tables_dir)
     cust = wh.dim_customers.select(
-        "customer_key",
+        "customer_id", "customer_key",
         F.coalesce("country", F.lit("NA")).alias("country"),
         "gender",
         age_band(age_years("birthdate", F.lit(as_of))).alias("age_band"))
-    lines = wh.fact_sales.select("customer_key", "sales_amount").join(cust, "customer_key")
-    rolled = lines.rollup("country", "gender", "age_band").agg(
+    per_customer = wh.sales_lines(attributes=(), customer_id=True).groupBy("customer_id").agg(
+        F.sum("sales_amount").alias("_sales"))
+    joined = per_customer.join(cust, "customer_id")
+    rolled = joined.rollup("country", "gender", "age_band").agg(
         F.count_distinct("customer_key").alias("customers"),
-        F.sum("sales_amount").cast("long").alias("sales"),
+        F.sum("_sales").cast("long").alias("sales"),
         F.grouping_id().alias("_gid"))
     everything = F.lit("ALL")
     return rolled.filter(F.col("_gid").isin(0, 3, 7)).select(
