@@ -13,7 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +22,22 @@ from stratum.llm.shared import documents, store
 from stratum.sources.tables import read_table
 
 SAMPLE_DOCUMENTS = 10_000
-FEATURES = 1 << 13
+FEATURES = 1 << 15
+PENALTY = 0.003
 STEPS, TOLERANCE = 40, 1e-4
 # Target share of words per domain of training text.
 TARGETS = {"clean": 0.94, "low_quality": 0.05, "toxic": 0.01}
 
 
-def _words(text: Column | str) -> Column:
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"), "")
+def _tokens(text: Column | str) -> Column:
+    """Words and runs of punctuation in lower case."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"), F.lit(0))
+
+
+def _evidence(tokens: Column | str) -> Column:
+    """Distinct tokens, and one that says how much of the text is repetition."""
+    distinct = F.array_distinct(tokens)
+    return F.array_append(distinct, F.concat(F.lit("distinct tenths "), F.floor(10 * F.size(distinct) / (F.size(tokens) + 1)).cast("string")))
 
 
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
@@ -37,25 +45,26 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     """(doc_id, n_words, p): the probability of each of ``domains``, in their order, for every row.
 
     ``labelled`` (doc_id, domain) names the domain of some documents; about ``sample`` of them, drawn by a
-    seeded hash, train a multinomial logistic regression on hashed words.  If no document is labelled, all
+    seeded hash, train a multinomial logistic regression on hashed tokens.  If no document is labelled, all
     domains are equally likely.
     """
-    texts = docs.select(F.col("doc_id"), _words("text").alias("words"))
+    texts = (docs.select("doc_id", _tokens("text").alias("tokens"))
+             .select("doc_id", F.size("tokens").alias("n_words"), _evidence("tokens").alias("evidence")))
     labels = labelled.filter(F.col("domain").isin(domains)).select(
         F.col("doc_id").alias("_id"), (F.array_position(F.lit(domains), F.col("domain")) - 1).cast("double").alias("label"))
     count = labels.count()
     if not count:
-        return texts.select("doc_id", F.size("words").alias("n_words"),
+        return texts.select("doc_id", "n_words",
                             F.array(*[F.lit(1 / len(domains))] * len(domains)).alias("p"))
     drawn = labels.filter(F.pmod(F.xxhash64(F.lit(seed), "_id"), F.lit(1_000_003)) < 1_000_003 * min(1.0, sample / count))
-    training = store(texts.join(drawn, F.col("doc_id") == F.col("_id")).select("words", "label"), "labelled-sample")
+    training = store(texts.join(drawn, F.col("doc_id") == F.col("_id")).select("evidence", "label"), "labelled-sample")
     model = Pipeline(stages=[
-        HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="counts"),
-        Normalizer(inputCol="counts", outputCol="features"),
-        LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial")]).fit(training)
+        HashingTF(numFeatures=FEATURES, binary=True, inputCol="evidence", outputCol="features"),
+        # The L1 penalty keeps the few tokens that tell domains apart.
+        LogisticRegression(maxIter=40, regParam=PENALTY, elasticNetParam=1.0, family="multinomial")]).fit(training)
     p = vector_to_array("probability")
     missing = F.array_repeat(F.lit(0.0), F.greatest(F.lit(len(domains)) - F.size(p), F.lit(0)))
-    return model.transform(texts).select("doc_id", F.size("words").alias("n_words"), F.concat(p, missing).alias("p"))
+    return model.transform(texts).select("doc_id", "n_words", F.concat(p, missing).alias("p"))
 
 
 def _rate(steps: list[list[float]], highest: float | None) -> Column:
@@ -74,16 +83,16 @@ def fit_rates(posteriors: DataFrame, targets: list[float], highest: float | None
     """The rate of each row of ``posteriors`` (n_words, p), as a column over it.
 
     The expected words of domain d are the sum of ``rate * n_words * p[d]``.  They are to be
-    ``targets[d]`` of all words; or, with a ``highest`` rate, of the largest corpus that this rate allows.
-    A domain without words cannot be met and is left out.
+    ``targets[d]`` of all words.  With a ``highest`` rate the corpus is as large as the domain with the largest
+    target allows, which is then used in full; a scarce domain may stay below its target.
     """
     def totals(rate: Column) -> list[float]:
         row = posteriors.select([F.sum(rate * F.col("n_words") * F.col("p")[d]) for d in range(len(targets))]).first()
         return [x or 0.0 for x in row]
 
     now = at_first = totals(F.lit(1.0))
-    known = [d for d, n in enumerate(at_first) if n > 0 and targets[d] > 0]
-    size = sum(at_first) if highest is None else min([highest * at_first[d] / targets[d] for d in known], default=0.0)
+    main = targets.index(max(targets))
+    size = sum(at_first) if highest is None else highest * at_first[main] / targets[main]
     steps: list[list[float]] = []
     for _ in range(STEPS):
         # Measured against the first totals, no step can overshoot, whatever the sizes of the domains.
