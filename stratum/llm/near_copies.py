@@ -7,8 +7,8 @@ estimate from the registers, corrected for registers that agree by chance, drops
 and the rest are compared on their full shingle sets.  32 bands miss a pair at similarity 0.8 with a
 chance of 5 in 100 million.
 
-Within a band, documents are first compared with one anchor each, which joins most of a large group with
-one comparison per document.  Only documents of a band that are still in different groups are then
+Within a band, documents are first compared with one or two anchors, which joins most of a large group with
+a few comparisons per document.  Only documents of a band that are still in different groups are then
 compared with each other.
 """
 
@@ -29,6 +29,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 # An estimate below the limit by this much (five standard errors) rules a pair out.
 ESTIMATE_MARGIN = 0.18
+BLOCK_DOCUMENTS = 128
 
 _FACTORS, _SHIFTS = np.random.default_rng(11).integers(0, 2**32, (2, REGISTERS), dtype=np.uint32)
 _FACTORS |= np.uint32(1)
@@ -150,23 +151,34 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                .filter("anchor < last").drop("last"))
     shared = store(banded.join(anchors, ["band", "key"]), "shared-bands")
 
-    first = shared.filter("doc_id > anchor").select(F.col("anchor").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = store(confirmed_pairs(probable_pairs(first, reps, percent / 100), docs, shingle_words, percent), "links")
-    groups = _groups(links)
+    def links_of(pairs: DataFrame) -> DataFrame:
+        return store(confirmed_pairs(probable_pairs(pairs, reps, percent / 100), docs, shingle_words, percent), "links")
 
-    # Bands whose documents are in more than one group: compare across the groups.
-    grouped = (shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .select("band", "key", "doc_id", F.coalesce("component", "doc_id").alias("group")))
-    mixed = (grouped.groupBy("band", "key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-             .filter("low < high").select("band", "key"))
-    members = store(grouped.join(mixed, ["band", "key"]).join(reps.select("doc_id", "bands"), "doc_id"), "open-bands")
-    a, b = members.alias("a"), members.alias("b")
+    links = links_of(shared.filter("doc_id > anchor")
+                     .select(F.col("anchor").alias("a"), F.col("doc_id").alias("b")).distinct())
+    groups = _groups(links)
+    # An anchor at the edge of a large group misses part of it.  A second one, drawn anew in every band,
+    # meets almost all of the rest.
+    drawn = _open_bands(shared, groups, reps)
+    draw = F.struct(F.xxhash64("band", "doc_id").alias("h"), "doc_id", "group")
+    second = drawn.groupBy("band", "key").agg(F.min(draw).alias("anchor"))
+    links = links.unionByName(links_of(
+        drawn.join(second, ["band", "key"]).filter(F.col("group") != F.col("anchor.group"))
+        .select(F.least("doc_id", "anchor.doc_id").alias("a"), F.greatest("doc_id", "anchor.doc_id").alias("b")).distinct()))
+    groups = _groups(links)
+    # What is still apart is compared with all others of its bands: in blocks around a large group, pair by
+    # pair elsewhere.
+    rest = _with_homes(_open_bands(shared, groups, reps), groups)
+    a, b = rest.alias("a"), rest.alias("b")
     # Of the bands that two documents share, only the first yields the pair.
     first_shared = F.expr("array_position(zip_with(a.bands, b.bands, (x, y) -> x = y), true) = a.band + 1")
-    rest = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                   & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.group") != F.col("b.group")) & first_shared)
-            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")))
-    more = store(confirmed_pairs(probable_pairs(rest, reps, percent / 100), docs, shingle_words, percent), "links")
+    apart = links_of(
+        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
+               & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.group") != F.col("b.group"))
+               & (F.col("a.home") != F.col("b.home")) & first_shared)
+        .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")))
+    around = store(_linked_in_blocks(rest.select("doc_id", "group", "home").distinct(), docs, shingle_words, percent), "links")
+    more = apart.unionByName(around)
     if not more.isEmpty():
         groups = _groups(links.unionByName(more))
 
@@ -180,6 +192,78 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def _open_bands(shared: DataFrame, groups: DataFrame, reps: DataFrame) -> DataFrame:
+    """The bands whose documents are in more than one group, with each document's group and bands."""
+    grouped = (shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .select("band", "key", "doc_id", F.coalesce("component", "doc_id").alias("group")))
+    mixed = (grouped.groupBy("band", "key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+             .filter("low < high").select("band", "key"))
+    return store(grouped.join(mixed, ["band", "key"]).join(reps.select("doc_id", "bands"), "doc_id"), "open-bands")
+
+
+def _with_homes(rest: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give each document of the open bands a home: the largest group that any of its bands meets."""
+    sizes = groups.groupBy(F.col("component").alias("group")).count()
+    sized = rest.join(sizes, "group", "left").withColumn("size", F.struct(F.coalesce("count", F.lit(1)).alias("n"), "group"))
+    largest = sized.groupBy("band", "key").agg(F.max("size").alias("size"))
+    homes = (rest.select("band", "key", "doc_id").join(largest, ["band", "key"])
+             .groupBy("doc_id").agg(F.max("size")["group"].alias("home")))
+    return store(rest.join(homes, "doc_id"), "homes")
+
+
+def _linked_in_blocks(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Linked pairs among documents (doc_id, group, home) that share a home but not a group.
+
+    A home's documents are packed into blocks.  Each pair of blocks is one row, and one matrix product counts
+    what its documents have in common, so the many near misses around a large group never become rows.
+    """
+    homes = (members.groupBy("home").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+             .filter("low < high").select("home", F.ceil(F.col("n") / BLOCK_DOCUMENTS).alias("blocks")))
+    packed = store(members.join(homes, "home").join(docs.select("doc_id", "text").dropDuplicates(["doc_id"]), "doc_id")
+                   .groupBy("home", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block"))
+                   .agg(F.collect_list(F.struct("doc_id", "group", "text")).alias("docs")), "blocks")
+    a, b = packed.alias("a"), packed.alias("b")
+    units = (a.join(b, (F.col("a.home") == F.col("b.home")) & (F.col("a.block") <= F.col("b.block")))
+             .select(F.col("a.docs").alias("a"), F.col("b.docs").alias("b")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                (ids, group, sets, place), (ids2, group2, sets2, place2) = (
+                    _block_sets(batch.column(c)[row].values, size) for c in (0, 1))
+                common = _common_counts(sets, place, len(ids), sets2, place2, len(ids2))
+                union = np.bincount(place, minlength=len(ids))[:, None] + np.bincount(place2, minlength=len(ids2)) - common
+                good = (common > 0) & (100 * common >= percent * union) & (group[:, None] != group2)
+                i, j = np.nonzero(good)
+                yield pa.record_batch([pa.array(np.minimum(ids[i], ids2[j])), pa.array(np.maximum(ids[i], ids2[j]))], names=["a", "b"])
+
+    return units.mapInArrow(compare, "a long, b long")
+
+
+def _block_sets(docs: pa.StructArray, size: int) -> tuple[np.ndarray, ...]:
+    """Ids, groups, all shingles of a block, and the place of the document that each belongs to."""
+    sets, offsets = shingles(split_words(docs.field("text")), size)
+    return (docs.field("doc_id").to_numpy(), docs.field("group").to_numpy(), sets,
+            np.repeat(np.arange(len(docs)), np.diff(offsets)))
+
+
+def _common_counts(x: np.ndarray, x_row: np.ndarray, rows: int, y: np.ndarray, y_row: np.ndarray, columns: int) -> np.ndarray:
+    """How many values each set of ``x`` shares with each set of ``y``."""
+    values = np.intersect1d(x, y)
+    out = np.zeros((rows, columns), np.float32)
+    for at in range(0, len(values), 8192):  # bounds the size of the matrices
+        part = values[at:at + 8192]
+        sides = []
+        for own, row, count in ((x, x_row, rows), (y, y_row, columns)):
+            place = np.minimum(np.searchsorted(part, own), len(part) - 1)
+            hit = part[place] == own
+            matrix = np.zeros((count, len(part)), np.float32)
+            matrix[row[hit], place[hit]] = 1
+            sides.append(matrix)
+        out += sides[0] @ sides[1].T
+    return out.astype(np.int64)
+
+
 def _groups(links: DataFrame) -> DataFrame:
     return connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
