@@ -42,8 +42,28 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        # Many tokenizers only lower-case plain words before their model sees them; then it is asked directly.
+        probes = ["A", "The", "tokenizer", "WORDS", "qzxvk"]
+        self.lowers = all(self.tokenizer.encode(p, add_special_tokens=False).ids == self._plain(p.lower()) for p in probes)
         self._clear()
 
+    def _plain(self, word: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(word)]
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        lists: list[list[int]] = [[]] * len(words)
+        others = []
+        for i, word in enumerate(words):
+            if self.lowers and word.isascii() and word.isalpha():
+                lists[i] = self._plain(word.lower())
+            else:
+                others.append(i)
+        coded = self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
+        for i, encoding in zip(others, coded, strict=True):
+            lists[i] = encoding.ids
+        return lists
+
     def _clear(self) -> None:
         self.keys = np.zeros(0, np.uint64)
         self.first = self.size = np.zeros(0, np.int64)
@@ -75,8 +95,7 @@ class WordTokenizer:
         if new.any():
             raw = words.data.tobytes()
             spans = zip(words.starts[sample[new]], words.ends[sample[new]], strict=True)
-            coded = self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in spans], add_special_tokens=False)
-            lists = [c.ids for c in coded]
+            lists = self._encode_words([raw[a:b].decode() for a, b in spans])
             size = np.fromiter(map(len, lists), np.int64, len(lists))
             first = len(self.ids) + np.cumsum(size) - size
             self.ids = np.append(self.ids, np.fromiter((i for ids in lists for i in ids), np.uint32, int(size.sum())))
