@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -24,7 +25,7 @@ from stratum.sources.tables import read_table
 SAMPLE_DOCUMENTS = 10_000
 FEATURES = 1 << 15
 PENALTY = 0.003
-STEPS, TOLERANCE = 40, 1e-4
+STEPS, TOLERANCE = 20, 1e-4
 # Target share of words per domain of training text.
 TARGETS = {"clean": 0.94, "low_quality": 0.05, "toxic": 0.01}
 
@@ -48,8 +49,11 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     seeded hash, train a multinomial logistic regression on hashed tokens.  If no document is labelled, all
     domains are equally likely.
     """
-    texts = (docs.select("doc_id", _tokens("text").alias("tokens"))
-             .select("doc_id", F.size("tokens").alias("n_words"), _evidence("tokens").alias("evidence")))
+    def evidence(rows: DataFrame, *more: str) -> DataFrame:
+        return rows.select("doc_id", *more, _tokens("text").alias("tokens")).select(
+            "doc_id", *more, F.size("tokens").alias("n_words"), _evidence("tokens").alias("evidence"))
+
+    texts = evidence(docs)
     labels = labelled.filter(F.col("domain").isin(domains)).select(
         F.col("doc_id").alias("_id"), (F.array_position(F.lit(domains), F.col("domain")) - 1).cast("double").alias("label"))
     count = labels.count()
@@ -57,7 +61,9 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
         return texts.select("doc_id", "n_words",
                             F.array(*[F.lit(1 / len(domains))] * len(domains)).alias("p"))
     drawn = labels.filter(F.pmod(F.xxhash64(F.lit(seed), "_id"), F.lit(1_000_003)) < 1_000_003 * min(1.0, sample / count))
-    training = store(texts.join(drawn, F.col("doc_id") == F.col("_id")).select("evidence", "label"), "labelled-sample")
+    # The texts of the sample are stored before they are cut into tokens: only they need to be.
+    sampled = store(docs.select("doc_id", "text").join(drawn, F.col("doc_id") == F.col("_id")), "labelled-texts")
+    training = store(evidence(sampled, "label").select("evidence", "label"), "labelled-sample")
     model = Pipeline(stages=[
         HashingTF(numFeatures=FEATURES, binary=True, inputCol="evidence", outputCol="features"),
         # The L1 penalty keeps the few tokens that tell domains apart.
@@ -68,12 +74,12 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
 
 
 def _rate(steps: list[list[float]], highest: float | None) -> Column:
-    """A document's rate after ``steps``, each a relative excess per domain."""
+    """A document's rate after ``steps``, each a change per domain."""
     if not steps:
         return F.lit(1.0)
 
-    def move(rate: Column, excess: Column) -> Column:
-        moved = rate - F.aggregate(F.zip_with("p", excess, lambda p, e: p * e), F.lit(0.0), lambda a, b: a + b)
+    def move(rate: Column, change: Column) -> Column:
+        moved = rate - F.aggregate(F.zip_with("p", change, lambda p, c: p * c), F.lit(0.0), lambda a, b: a + b)
         return F.greatest(F.lit(0.0), moved if highest is None else F.least(moved, F.lit(highest)))
 
     return F.aggregate(F.lit(steps), F.lit(1.0), move)
@@ -86,22 +92,29 @@ def fit_rates(posteriors: DataFrame, targets: list[float], highest: float | None
     ``targets[d]`` of all words.  With a ``highest`` rate the corpus is as large as the domain with the largest
     target allows, which is then used in full; a scarce domain may stay below its target.
     """
-    def totals(rate: Column) -> list[float]:
-        row = posteriors.select([F.sum(rate * F.col("n_words") * F.col("p")[d]) for d in range(len(targets))]).first()
-        return [x or 0.0 for x in row]
+    domains = range(len(targets))
+
+    def state(steps: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
+        """Expected words per domain, and how the domains overlap in the documents that are in use."""
+        rated = posteriors.select("n_words", "p", _rate(steps, highest).alias("rate"))
+        used = F.when(F.col("rate") > 0, F.col("n_words")).otherwise(0)
+        row = rated.select([F.sum(F.col("rate") * F.col("n_words") * F.col("p")[d]) for d in domains]
+                           + [F.sum(used * F.col("p")[d] * F.col("p")[e]) for d in domains for e in domains]).first()
+        sums = np.array([x or 0.0 for x in row])
+        return sums[:len(targets)], sums[len(targets):].reshape(len(targets), -1)
 
-    now = at_first = totals(F.lit(1.0))
-    main = targets.index(max(targets))
-    size = sum(at_first) if highest is None else highest * at_first[main] / targets[main]
     steps: list[list[float]] = []
+    now, overlap = state(steps)
+    main = targets.index(max(targets))
+    size = now.sum() if highest is None else highest * now[main] / targets[main]
     for _ in range(STEPS):
-        # Measured against the first totals, no step can overshoot, whatever the sizes of the domains.
-        excess = [(n - size * t) / n0 if n0 > 0 else 0.0 for n, t, n0 in zip(now, targets, at_first, strict=True)]
-        if max(map(abs, excess), default=0) < TOLERANCE:
+        gap = now - size * np.array(targets)
+        if (abs(gap) <= TOLERANCE * size).all():
             break
-        steps.append(excess)
-        before, now = now, totals(_rate(steps, highest))
-        if max((abs(a - b) / n0 for a, b, n0 in zip(now, before, at_first, strict=True) if n0 > 0), default=0) < TOLERANCE / 10:
+        # Scaled by the overlap, a step meets the targets at once unless it takes rates to a bound.
+        steps.append([float(x) for x in np.linalg.pinv(overlap) @ gap])
+        before, (now, overlap) = now, state(steps)
+        if (abs(now - before) <= TOLERANCE / 10 * size).all():
             break
     return _rate(steps, highest)
 
