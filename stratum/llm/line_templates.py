@@ -9,35 +9,57 @@ hashes, so the texts are shuffled once, when the lines that stay are put togethe
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.shared import documents, store
+from stratum.llm.words import mix, powers, split_words, text_bytes
 
 LEADING = 2
 OPEN_PARTS = 4
 
 
-def template_keys(line: Column, long_line: int) -> Column:
-    """Hashes of the templates that a line belongs to; ``long_line`` tokens are needed for open ones."""
-    masked = F.regexp_replace(F.trim(F.regexp_replace(line, r"\s+", " ")), r"\S*\d\S*", "<*>")
-    tokens = F.split(masked, " ")
-    # Evaluated once per line as the only element of an array, not once per template.
-    return F.flatten(F.transform(F.array(tokens), lambda t: _keys(t, long_line)))
-
-
-def _keys(tokens: Column, long_line: int) -> Column:
-    count = F.size(tokens)
-    width = F.ceil((count - LEADING) / F.lit(OPEN_PARTS)).cast("int")
-
-    def opened(part: Column) -> Column:
-        low = F.lit(LEADING) + part * width  # tokens before the open part
-        return F.xxhash64(count, part, F.slice(tokens, 1, low),
-                          F.slice(tokens, low + width + 1, F.greatest(count - low - width, F.lit(0))))
-
-    whole = F.array(F.xxhash64(count, F.lit(-1), tokens))
-    parts = F.transform(F.sequence(F.lit(0), F.lit(OPEN_PARTS - 1)), opened)
-    return F.when(count >= long_line, F.concat(whole, parts)).otherwise(whole)
+def template_batches(batches: Iterator[pa.RecordBatch], long_line: int) -> Iterator[pa.RecordBatch]:
+    """(doc_id, at, long, key): the templates of every line that is not blank; ``at`` counts lines from 0."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, 512):
+            batch = whole.slice(start, 512)
+            words = split_words(batch.column(1))
+            hashes = words.hashes(fold_case=False)
+            digits = np.append(0, np.cumsum((words.data >= 0x30) & (words.data <= 0x39)))
+            hashes[digits[words.ends] > digits[words.starts]] = 1
+            breaks = np.append(0, np.cumsum(words.data == 0x0A))[words.starts]
+            row = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
+            line = breaks + row  # grows with every line and every text
+            first = np.flatnonzero(np.append(True, line[1:] != line[:-1]))[:len(line)]
+            count = np.diff(np.append(first, len(line)))
+            at = breaks[first] - _breaks_before(batch.column(1))[row[first]]
+            place = np.arange(len(line)) - np.repeat(first, count)
+            sums = np.append(np.uint64(0), np.cumsum(hashes * powers(int(count.max(initial=1)))[place]))
+            total, size = sums[first + count] - sums[first], count.astype(np.uint64) << np.uint64(3)
+            keys, owners = [mix(mix(total) + size)], [np.arange(len(first))]
+            long = np.flatnonzero(count >= long_line)
+            end, width = (first + count)[long], -(-(count[long] - LEADING) // OPEN_PARTS)
+            for part in range(OPEN_PARTS):  # leave the tokens from low to high out of the sum
+                low = np.minimum(first[long] + LEADING + part * width, end)
+                high = np.minimum(low + width, end)
+                keys.append(mix(mix(total[long] - (sums[high] - sums[low])) + size[long] + np.uint64(part + 1)))
+                owners.append(long)
+            owner = np.concatenate(owners)
+            yield pa.record_batch([
+                batch.column(0).take(pa.array(row[first][owner])), pa.array(at[owner].astype(np.int32)),
+                pa.array(count[owner] >= long_line), pa.array(np.concatenate(keys).view(np.int64))],
+                names=["doc_id", "at", "long", "key"])
+
+
+def _breaks_before(texts: pa.Array) -> np.ndarray:
+    """Line breaks in all texts before each one."""
+    data, offsets = text_bytes(texts)
+    return np.append(0, np.cumsum(data == 0x0A))[offsets[:-1]]
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, long_line: int = 8,
@@ -50,12 +72,10 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, long_line: int = 8,
     Blank lines stay.  Null texts stay null; documents without an id are kept as they are; repeated rows
     of an id count as one document and need equal texts.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    keys = store(lines.filter(F.col("doc_id").isNotNull() & F.col("line").rlike(r"\S"))
-                 .select("doc_id", "at", F.size(F.split(F.trim("line"), r"\s+")).alias("n"),
-                         template_keys(F.col("line"), long_line).alias("keys"))
-                 .select("doc_id", "at", (F.col("n") >= long_line).alias("long"),
-                         F.explode("keys").alias("key")), "line-keys")
+    texts = docs.filter("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    keys = store(texts.mapInArrow(lambda b: template_batches(b, long_line),
+                                  "doc_id long, at int, long boolean, key long"), "line-keys")
     # One row per document and template first, so that a document repeating a line counts once.
     recurring = (keys.groupBy("key", "doc_id").agg(F.max("long").alias("long"))
                  .groupBy("key").agg(F.min("doc_id").alias("keeper"), F.count(F.lit(1)).alias("docs"),

@@ -20,14 +20,15 @@ _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = 1 << 18  # bytes hashed at once; bounds the working memory
 
 
-def _powers(base: int, count: int) -> np.ndarray:
+def powers(count: int, base: int = _BASE) -> np.ndarray:
+    """``base`` to the powers 0 to ``count`` - 1, modulo 2**64."""
     steps = np.full(count, base, np.uint64)
     steps[0] = 1
     return np.cumprod(steps, dtype=np.uint64)
 
 
-_UP = _powers(_BASE, _SEGMENT)
-_DOWN = _powers(pow(_BASE, -1, 2**64), _SEGMENT)
+_UP = powers(_SEGMENT)
+_DOWN = powers(_SEGMENT, pow(_BASE, -1, 2**64))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -62,7 +63,7 @@ class Words:
         size = int(self.ends[to - 1] - low)
         values = byte_values[self.data[low:low + size]]
         if size > _SEGMENT:  # a single word longer than a segment
-            return np.add.reduce(values * _powers(_BASE, size), keepdims=True)
+            return np.add.reduce(values * powers(size), keepdims=True)
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(values * _UP[:size], out=sums[1:])
         starts = self.starts[at:to] - low
