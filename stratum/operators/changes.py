@@ -8,6 +8,8 @@ is neither deleted nor archived.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     return split_by(df, condition)[1]
 
 
+def set_where(df: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
+    """Set columns to expressions over the old row where ``condition`` is true; NULL counts as false."""
+    return df.select(*[F.when(condition, values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
+                       for c in df.columns])
+
+
 def update_from_lookup(df: DataFrame, lookup: DataFrame, key: str, column: str,
                        new_value: str) -> DataFrame:
     """Set ``column`` from ``lookup.new_value`` where the key matches and the value is not NULL.

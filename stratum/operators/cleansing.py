@@ -38,11 +38,12 @@ def repair_sales_and_price(sales: Column, quantity: Column, price: Column) -> tu
     """Repair a sales figure and a unit price from each other, reading raw values only.
 
     Sales that are missing, not positive or not quantity x |price| become
-    quantity x |price|.  A missing or non-positive price becomes sales / quantity,
+    quantity x |price|.  A positive figure stays where quantity or price is missing: there is nothing
+    that it differs from.  A missing or non-positive price becomes sales / quantity,
     rounded half away from zero.
     """
     expected = F.try_multiply(quantity, F.abs(price))
-    bad_sales = sales.isNull() | (sales <= 0) | expected.isNull() | (sales != expected)
+    bad_sales = sales.isNull() | (sales <= 0) | F.coalesce(sales != expected, F.lit(False))
     fixed_sales = F.when(bad_sales, expected).otherwise(sales)
     derived_price = F.round(
         F.try_divide(sales.cast("decimal(20,0)"), quantity.cast("decimal(20,0)")), 0

@@ -47,80 +47,27 @@ def tree_levels(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         F.col("_anc").alias("root"), F.col("_dist").cast("int").alias("level"))
 
 
-def bounded_ancestors(levels: DataFrame, node: str, parent: str, block: int) -> DataFrame:
-    """``(_d, _a, _dist, _level_d)``: every ancestor ``_a`` of ``_d`` at most ``block`` levels up.
-
-    At most ``block`` rows per node, a bound set by the parameter and not by
-    the data.  Built by doubling: the table for distances up to 2h adds, to the
-    table for distances up to h, every pair whose path splits into a first leg
-    of exactly h and a second leg of 1..h.  That split is unique, so no pair
-    is produced twice and no de-duplication is needed; ``block`` = 8 takes
-    three joins.
-    """
-    table = levels.filter(F.col(parent).isNotNull()).select(
-        F.col(node).alias("_d"), F.col(parent).alias("_a"), F.lit(1).alias("_dist"))
-    reach = 1
-    while reach < block:
-        first = table.filter(F.col("_dist") == reach).select("_d", F.col("_a").alias("_m"))
-        second = table.filter(F.col("_dist") <= block - reach).select(
-            F.col("_d").alias("_m2"), F.col("_a").alias("_a2"), F.col("_dist").alias("_j"))
-        longer = first.join(second, first._m == second._m2).select(
-            "_d", F.col("_a2").alias("_a"), (F.col("_j") + reach).alias("_dist"))
-        table = table.unionByName(longer)
-        reach *= 2
-    lv = levels.select(F.col(node).alias("_d"), F.col("level").alias("_level_d"))
-    return reliable_checkpoint(table.join(lv, "_d"))
-
-
-def subtree_totals(levels: DataFrame, node: str, parent: str, block: int = 8) -> DataFrame:
+def subtree_totals(levels: DataFrame, node: str, parent: str) -> DataFrame:
     """Direct reports, all reports and depth below, for every node of a leveled tree.
 
-    Aggregates bottom-up ``block`` levels per step.  For the nodes of levels
-    [L, L + block), each ancestor pair of the bounded table with the
-    descendant above level L + block counts one report at its distance, and
-    each pair whose descendant sits exactly at level L + block brings that
-    node's finished subtree total from the step before.  A tree of depth d takes
-    d / block steps, and no (ancestor, descendant) pairs farther apart than
-    ``block`` levels are ever formed.
+    Doubles the distance in every round.  Each node keeps the number of nodes fewer than ``reach`` levels below it,
+    itself included, and a pointer to its ancestor exactly ``reach`` levels up.  Adding the totals of the nodes that
+    point at it doubles the reach, so a tree of depth d takes about log2(d) rounds with one row per node.
     """
-    levels = reliable_checkpoint(levels.select(node, parent, "level"))
-    deepest = levels.agg(F.max("level")).first()[0]
-    if deepest is None:
-        schema = "{} long, direct_reports long, all_reports long, max_depth_below int".format(node)
-        return levels.sparkSession.createDataFrame([], schema)
-    pairs = bounded_ancestors(levels, node, parent, block)
-    pairs = pairs.withColumn("_level_a", F.col("_level_d") - F.col("_dist"))
-    direct = levels.filter(F.col(parent).isNotNull()).groupBy(F.col(parent).alias("_of")).agg(
+    levels = levels.select(F.col(node).alias("_n"), F.col(parent).alias("_up"))
+    direct = levels.filter(F.col("_up").isNotNull()).groupBy(F.col("_up").alias("_of")).agg(
         F.count(F.lit(1)).alias("direct_reports"))
-    boundary = None
-    parts = []
-    top = deepest - (deepest % block)
-    for lo in range(top, -1, -block):
-        hi = lo + block
-        in_block = (F.col("_level_a") >= lo) & (F.col("_level_a") < hi)
-        inner = pairs.filter(in_block & (F.col("_level_d") < hi)).groupBy(F.col("_a").alias("_n")).agg(
-            F.count(F.lit(1)).alias("_inner"), F.max("_dist").alias("_inner_h"))
-        nodes = levels.filter((F.col("level") >= lo) & (F.col("level") < hi)).select(
-            F.col(node).alias("_n"), "level")
-        joined = nodes.join(inner, "_n", "left")
-        if boundary is not None:
-            edge = pairs.filter(in_block & (F.col("_level_d") == hi)).join(
-                boundary, F.col("_d") == boundary._b).groupBy(F.col("_a").alias("_n")).agg(
-                F.sum("_b_size").alias("_outer"), F.max(F.col("_dist") + F.col("_b_h")).alias("_outer_h"))
-            joined = joined.join(edge, "_n", "left")
-        else:
-            joined = joined.select("*", F.lit(None).cast("long").alias("_outer"),
-                                   F.lit(None).cast("int").alias("_outer_h"))
-        done = reliable_checkpoint(joined.select(
-            "_n", "level",
-            (1 + F.coalesce("_inner", F.lit(0)) + F.coalesce("_outer", F.lit(0))).cast("long").alias("_size"),
-            F.coalesce(F.greatest("_inner_h", "_outer_h"), F.lit(0)).cast("int").alias("_h")))
-        parts.append(done)
-        boundary = done.filter(F.col("level") == lo).select(
-            F.col("_n").alias("_b"), F.col("_size").alias("_b_size"), F.col("_h").alias("_b_h"))
-    total = parts[0]
-    for p in parts[1:]:
-        total = total.unionByName(p)
-    return total.join(direct, total._n == direct._of, "left").select(
+    state = reliable_checkpoint(levels.select("_n", "_up", F.lit(1).cast("long").alias("_size"), F.lit(0).alias("_height")))
+    reach = 1
+    while not state.filter(F.col("_up").isNotNull()).isEmpty():
+        below = state.filter(F.col("_up").isNotNull()).groupBy(F.col("_up").alias("_of")).agg(
+            F.sum("_size").alias("_more"), (F.max("_height") + reach).alias("_deeper"))
+        further = state.select(F.col("_n").alias("_mid"), F.col("_up").alias("_next"))
+        state = reliable_checkpoint(
+            state.join(below, state["_n"] == below["_of"], "left").join(further, F.col("_up") == F.col("_mid"), "left")
+            .select("_n", F.col("_next").alias("_up"), (F.col("_size") + F.coalesce("_more", F.lit(0))).alias("_size"),
+                    F.greatest("_height", F.coalesce("_deeper", F.lit(0))).alias("_height")))
+        reach *= 2
+    return state.join(direct, state["_n"] == direct["_of"], "left").select(
         F.col("_n").alias(node), F.coalesce("direct_reports", F.lit(0)).alias("direct_reports"),
-        (F.col("_size") - 1).alias("all_reports"), F.col("_h").alias("max_depth_below"))
+        (F.col("_size") - 1).alias("all_reports"), F.col("_height").cast("int").alias("max_depth_below"))

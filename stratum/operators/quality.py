@@ -26,7 +26,7 @@ def key_problems(df: DataFrame, table: str, key: str) -> DataFrame:
     """Key values carried by more than one row, NULL, or blank, with their row counts."""
     counted = df.groupBy(F.col(key).cast("string").alias("key_value")).agg(
         F.count(F.lit(1)).alias("row_count"))
-    blank = F.col("key_value").rlike("^ *$")
+    blank = F.col("key_value").rlike(r"^ *\z")
     return counted.filter((F.col("row_count") > 1) | F.col("key_value").isNull() | blank).select(
         F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "key_value", "row_count")
 

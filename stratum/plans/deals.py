@@ -309,5 +309,5 @@ def deal_amount_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per.select(
         "sales_person", "sales",
         amount_text(F.col("sales")).alias("sales_text"),
-        F.concat(F.format_string("%.1f", share), F.lit("%")).alias("share_text"),
+        F.when(share.isNotNull(), F.concat(F.format_string("%.1f", share), F.lit("%"))).alias("share_text"),
         F.rpad(F.coalesce("sales_person", F.lit("(none)")), 20, ".").alias("label"))

@@ -16,7 +16,6 @@ from stratum.operators.quality import (
     value_domains,
 )
 from stratum.plans.warehouse import DEFAULT_AS_OF
-from stratum.session import broadcast_if_small
 from stratum.sources.tables import PROJECT_TABLES, WAREHOUSE_SOURCES, Tables
 
 # Business keys of the raw sources.
@@ -88,9 +87,7 @@ def check_product_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     cats = t.erp_px_cat_g1v2.select(F.col("id").alias("_cat"), F.lit(True).alias("_known"))
     prd = t.crm_prd_info.withColumn(
         "_cat_id", F.replace(F.substring("prd_key", 1, 5), F.lit("-"), F.lit("_")))
-    # The category list is a small code table; broadcast after a bounded size
-    # check, it keeps the scan of products free of a shuffle.
-    prd = prd.join(broadcast_if_small(cats), prd._cat_id == cats._cat, "left")
+    prd = prd.join(cats, prd._cat_id == cats._cat, "left")
     line = F.upper(F.trim("prd_line"))
     return rule_counts(prd, {
         "bad_cost": F.col("prd_cost").isNull() | (F.col("prd_cost") < 0),

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,11 +17,6 @@ from stratum.operators.sequences import break_ids
 from stratum.operators.statistics import exact_median_by
 from stratum.sources.tables import read_table
 
-# Scale for comparing salary growth exactly: floor(latest / first * 10^16) is
-# distinct for distinct ratios of salaries below a million with two decimals.
-_GROWTH_SCALE = 10 ** 16
-
-
 def _staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "staff")
 
@@ -100,6 +98,29 @@ def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pay_changes").dropDuplicates(["emp_id", "change_date"])
 
 
+def staff_between_department_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees paid below their own department's average but above that of some department."""
+    paid = _staff(spark, tables_dir).filter("salary IS NOT NULL")
+    averages = paid.groupBy(F.col("dept_id").alias("_dept")).agg(
+        F.sum("salary").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    # Above some average means above the lowest one, a single value.
+    exact = (F.col("_sum").cast("decimal(22,2)") / F.col("_n").cast("decimal(12,0)"))
+    lowest = averages.select(F.min(exact)).scalar()
+    return (paid.join(averages, F.col("dept_id").eqNullSafe(F.col("_dept")))
+            .filter((F.col("salary") * F.col("_n") < F.col("_sum")) & (F.col("salary") > lowest))
+            .select("emp_id", "dept_id", "salary", ratio(F.col("_sum"), F.col("_n"), 2).alias("dept_avg")))
+
+
+def staff_skill_division(spark: SparkSession, tables_dir: str,
+                         required: Sequence[Sequence[str]] = (("SQL",), ("SQL", "Excel"))) -> DataFrame:
+    """Employees whose skills are exactly one of the required sets, whatever their case and edge spaces."""
+    skill = F.upper(F.trim("skill"))
+    owned = (read_table(spark, tables_dir, "staff_skills").filter("skill IS NOT NULL")
+             .groupBy("emp_id").agg(F.sort_array(F.collect_set(skill)).alias("skills")))
+    wanted = [F.col("skills") == F.lit(sorted({s.strip(" ").upper() for s in one})) for one in required]
+    return owned.filter(reduce(or_, wanted)).select("emp_id", F.size("skills").cast("long").alias("skill_count"))
+
+
 def pay_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest salary, promotions, largest raise, any fall, months between changes, growth rank.
 
@@ -122,10 +143,10 @@ def pay_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("_raise").alias("max_raise_pct"),
         F.max(F.col("_fell").cast("int")).alias("_fell"),
         F.avg("_months").alias("avg_months_between"))
-    first_cents = (F.col("_first.salary") * 100).cast("decimal(38,0)")
-    last_cents = (F.col("_last.salary") * 100).cast("decimal(38,0)")
-    growth = F.when(first_cents != 0, F.call_function(
-        "div", last_cents * F.lit(_GROWTH_SCALE), first_cents))
+    # These types keep 28 decimal places of the quotient, enough to tell any two ratios of salaries apart.
+    first_cents = (F.col("_first.salary") * 100).cast("decimal(10,0)")
+    last_cents = (F.col("_last.salary") * 100).cast("decimal(30,20)")
+    growth = F.when(first_cents != 0, last_cents / first_cents)
     keyed = per_emp.withColumns({"_growth": growth, "_first_date": F.col("_first.change_date")})
     ranked = global_rank(keyed, [F.col("_growth").desc(), F.col("_first_date").asc(),
                                  F.col("emp_id").asc()], "growth_rank", ["_growth", "_first_date"])

@@ -29,7 +29,6 @@ from stratum.operators.cleansing import (
     repair_sales_and_price,
 )
 from stratum.operators.keys import surrogate_key
-from stratum.session import broadcast_if_small
 from stratum.sources.tables import Tables
 
 # Defaults for the load time stamped on silver rows and the date against which
@@ -189,11 +188,11 @@ def gold_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with their category and a gap-free key.
 
     The category list is keyed by a five-character code, so it stays small
-    whatever the sales volume; it is broadcast after a bounded size check.
+    whatever the sales volume, and Spark broadcasts it by its size.
     """
     current = products.filter(F.col("prd_end_dt").isNull())
     cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
-    joined = current.join(broadcast_if_small(cats), current.cat_id == F.col("_cat_id"), "left")
+    joined = current.join(cats, current.cat_id == F.col("_cat_id"), "left")
     dim = joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),

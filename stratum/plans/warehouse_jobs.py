@@ -22,9 +22,12 @@ from stratum.functions.expressions import (
 )
 from stratum.operators.cohorts import retention
 from stratum.operators.sequences import chunked_runs
+from stratum.operators.changes import set_where
 from stratum.operators.statistics import exact_median_by
 from stratum.plans.deals import MONTH_COLUMNS
-from stratum.plans.warehouse import DEFAULT_AS_OF, Warehouse, year_range
+from stratum.plans.warehouse import DEFAULT_AS_OF, Warehouse, gold_fact_sales, year_range
+from stratum.session import scratch_path
+from stratum.sources.store import TableStore
 
 DEFAULT_YEAR = 2023
 DEFAULT_YEARS = (2023, 2024)
@@ -34,36 +37,41 @@ def _wh(spark: SparkSession, tables_dir: str) -> Warehouse:
     return Warehouse(spark, tables_dir)
 
 
+def _stored(spark: SparkSession, store_dir: str | None, name: str, table: DataFrame) -> DataFrame:
+    """Write a silver table to its store, a new one unless given, and return the stored rows."""
+    return TableStore(spark, store_dir or scratch_path(spark, "silver")).replace(name, table)
+
+
 # ------------------------------------------------------------- silver and gold
 
-def silver_crm_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_crm_customers(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """CRM customers: newest version per id, trimmed names, spelled-out codes."""
-    return _wh(spark, tables_dir).silver_customers
+    return _stored(spark, store_dir, "crm_cust_info", _wh(spark, tables_dir).silver_customers)
 
 
-def silver_crm_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_crm_products(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Product versions with category id, product number, line and derived end dates."""
-    return _wh(spark, tables_dir).silver_products
+    return _stored(spark, store_dir, "crm_prd_info", _wh(spark, tables_dir).silver_products)
 
 
-def silver_crm_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_crm_sales(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Sales lines with real dates and repaired sales and price figures."""
-    return _wh(spark, tables_dir).silver_sales
+    return _stored(spark, store_dir, "crm_sales_details", _wh(spark, tables_dir).silver_sales)
 
 
-def silver_erp_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_erp_customers(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """ERP customers without the NAS prefix, future birth dates blanked, genders mapped."""
-    return _wh(spark, tables_dir).silver_erp_customers
+    return _stored(spark, store_dir, "erp_cust_az12", _wh(spark, tables_dir).silver_erp_customers)
 
 
-def silver_erp_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_erp_locations(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """ERP customer countries under one name per country."""
-    return _wh(spark, tables_dir).silver_locations
+    return _stored(spark, store_dir, "erp_loc_a101", _wh(spark, tables_dir).silver_locations)
 
 
-def silver_erp_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_erp_categories(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Product categories with a clean maintenance flag."""
-    return _wh(spark, tables_dir).silver_categories
+    return _stored(spark, store_dir, "erp_px_cat_g1v2", _wh(spark, tables_dir).silver_categories)
 
 
 def gold_dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,7 +258,7 @@ def unsold_subcategories(spark: SparkSession, tables_dir: str,
     return offered.join(sold, "subcategory", "left_anti")
 
 
-SIZED_NAME = r" *- *(S|M|L|XL)$"
+SIZED_NAME = r" *- *(S|M|L|XL)\z"
 
 
 def sized_product_sales_by_year(spark: SparkSession, tables_dir: str,
@@ -367,11 +375,14 @@ def customers_buying_whole_category(spark: SparkSession, tables_dir: str,
     """
     wh = _wh(spark, tables_dir)
     products = wh.dim_products.filter((F.col("category") == category) & F.col("subcategory").isNotNull()) \
-        .select("product_key", "subcategory")
+        .select("product_number", "subcategory")
     required = products.agg(F.count_distinct("subcategory")).scalar()
-    covered = wh.fact_sales.filter(F.col("customer_key").isNotNull()) \
-        .select("customer_key", "product_key").join(products, "product_key") \
-        .groupBy("customer_key").agg(F.count_distinct("subcategory").alias("subcategories_bought"))
+    # Only the category's lines count, and of those each customer and subcategory once.
+    bought = wh.silver_sales.select("sls_cust_id", "sls_prd_key") \
+        .join(products, F.col("sls_prd_key") == F.col("product_number")).select("sls_cust_id", "subcategory").distinct()
+    customers = wh.dim_customers.select("customer_id", "customer_key")
+    covered = bought.groupBy("sls_cust_id").agg(F.count(F.lit(1)).alias("subcategories_bought")) \
+        .join(customers, F.col("sls_cust_id") == F.col("customer_id")).select("customer_key", "subcategories_bought")
     return covered.filter((required > 0) & (F.col("subcategories_bought") == required))
 
 
@@ -394,10 +405,13 @@ def customer_sales_lookup(spark: SparkSession, tables_dir: str, customer_id: int
     text, so no argument can change the query.
     """
     wh = _wh(spark, tables_dir)
+    # The customer and the dates also limit the scan of the raw lines.
+    own = wh.silver_sales_between([(start_date, end_date)]).filter(F.col("sls_cust_id") == int(customer_id))
+    fact = gold_fact_sales(own, wh.dim_products, wh.dim_customers)
     return spark.sql(CUSTOMER_SALES_LOOKUP,
                      args={"customer_id": int(customer_id), "start_date": start_date,
                            "end_date": end_date},
-                     fact=wh.fact_sales, customers=wh.dim_customers, products=wh.dim_products)
+                     fact=fact, customers=wh.dim_customers, products=wh.dim_products)
 
 
 def _buyers_in(wh: Warehouse, year: int) -> DataFrame:
@@ -694,3 +708,24 @@ def order_date_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.floor(F.year(d) / 100) + 1).cast("int").alias("century"),
         F.date_format(d, "EEEE MMMM d yyyy").alias("long_text"),
         F.round("_ship_days", 2).alias("avg_ship_days"))
+
+
+def order_watchlist(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 12, 31),
+                    recent_days: int = 30) -> DataFrame:
+    """Sales lines that are overdue on a day, or were ordered in the ``recent_days`` before it."""
+    day = F.lit(as_of)
+    shipped_later = F.col("sls_ship_dt").isNull() | (F.col("sls_ship_dt") > day)
+    overdue = F.coalesce((F.col("sls_due_dt") < day) & shipped_later, F.lit(False))
+    recent = F.coalesce(F.col("sls_order_dt").between(F.date_sub(day, recent_days), day), F.lit(False))
+    return _wh(spark, tables_dir).silver_sales.select(
+        "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_due_dt",
+        overdue.alias("overdue"), recent.alias("recent"),
+        F.when(overdue, F.datediff(day, "sls_due_dt")).alias("days_overdue")).filter("overdue OR recent")
+
+
+def repair_shipping_dates(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Set missing shipping dates, and those before the order, to the due date in the stored sales table."""
+    store = TableStore(spark, store_dir or scratch_path(spark, "silver"))
+    lines = store.ensure("crm_sales_details", _wh(spark, tables_dir).silver_sales)
+    wrong = F.col("sls_ship_dt").isNull() | F.coalesce(F.col("sls_ship_dt") < F.col("sls_order_dt"), F.lit(False))
+    return store.replace("crm_sales_details", set_where(lines, wrong, {"sls_ship_dt": F.col("sls_due_dt")}))

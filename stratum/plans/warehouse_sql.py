@@ -45,7 +45,7 @@ silver_sales AS (
          {_yyyymmdd('sls_order_dt')} AS sls_order_dt,
          {_yyyymmdd('sls_ship_dt')} AS sls_ship_dt,
          {_yyyymmdd('sls_due_dt')} AS sls_due_dt,
-         CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_quantity * abs(sls_price) IS NULL
+         CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0
                         OR sls_sales <> sls_quantity * abs(sls_price)
                    THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS INTEGER) AS sls_sales,
          sls_quantity,

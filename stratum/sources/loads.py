@@ -21,6 +21,13 @@ def load_csv_strict(spark: SparkSession, path: str, schema: StructType | str,
 
 
 def load_documents(spark: SparkSession, path: str, schema: StructType | str,
-                   store: TableStore, name: str, array_file: bool = False) -> DataFrame:
-    """Read JSON documents with a declared schema and store them as table ``name``."""
-    return store.replace(name, read_documents(spark, path, schema, array_file=array_file))
+                   store: TableStore, name: str, array_path: str | None = None) -> DataFrame:
+    """Read JSON documents with a declared schema and store them as table ``name``.
+
+    ``path`` holds one object per line; ``array_path``, if given, more of them in files of one array each.
+    """
+    documents = read_documents(spark, path, schema)
+    if array_path:
+        arrays = read_documents(spark, array_path, schema, array_file=True)
+        documents = documents.unionByName(arrays.select(documents.columns))
+    return store.replace(name, documents)

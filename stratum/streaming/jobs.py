@@ -68,13 +68,16 @@ def start_staff_audit_stream(spark: SparkSession, source_dir: str, sink_dir: str
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Wait until an available-now query has processed every file present at its start."""
+    """Wait until an available-now query has processed every file present at its start.
+
+    A stream that is still running after ``timeout_s`` seconds is stopped and a ``TimeoutError`` is raised,
+    so a caller never takes part of the rows for all of them.  Starting it again goes on where it stopped.
+    """
     if timeout_s is None:
         query.awaitTermination()
-    else:
-        query.awaitTermination(timeout_s)
-    if query.isActive:
+    elif not query.awaitTermination(timeout_s):
         query.stop()
+        raise TimeoutError(f"stream {query.name} has not finished after {timeout_s} seconds")
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream {query.name} failed: {error}")

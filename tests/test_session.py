@@ -1,20 +1,8 @@
-"""Session helpers: size-checked broadcasts and concurrent writes."""
+"""Session helpers: concurrent writes."""
 
 import pytest
 
 from stratum.plans.warehouse_build import in_parallel
-from stratum.session import broadcast_if_small
-
-
-def _hinted(df) -> bool:
-    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-
-def test_broadcast_only_under_the_bound(spark):
-    small = spark.range(10)
-    large = spark.range(1000)
-    assert _hinted(broadcast_if_small(small, max_rows=100))
-    assert not _hinted(broadcast_if_small(large, max_rows=100))
 
 
 def test_parallel_tasks_keep_their_names_and_raise_failures(spark):
