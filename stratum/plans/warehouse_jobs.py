@@ -25,7 +25,8 @@ from stratum.operators.sequences import chunked_runs
 from stratum.operators.changes import set_where
 from stratum.operators.statistics import exact_median_by
 from stratum.plans.deals import MONTH_COLUMNS
-from stratum.plans.warehouse import DEFAULT_AS_OF, Warehouse, gold_fact_sales, year_range
+from stratum.plans import warehouse
+from stratum.plans.warehouse import DEFAULT_AS_OF, Warehouse, year_range
 from stratum.session import scratch_path
 from stratum.sources.store import TableStore
 
@@ -407,7 +408,7 @@ def customer_sales_lookup(spark: SparkSession, tables_dir: str, customer_id: int
     wh = _wh(spark, tables_dir)
     # The customer and the dates also limit the scan of the raw lines.
     own = wh.silver_sales_between([(start_date, end_date)]).filter(F.col("sls_cust_id") == int(customer_id))
-    fact = gold_fact_sales(own, wh.dim_products, wh.dim_customers)
+    fact = warehouse.gold_fact_sales(own, wh.dim_products, wh.dim_customers)
     return spark.sql(CUSTOMER_SALES_LOOKUP,
                      args={"customer_id": int(customer_id), "start_date": start_date,
                            "end_date": end_date},
