@@ -54,7 +54,8 @@ def graph_shards(vectors: DataFrame, k: int) -> DataFrame:
                              "graph": [graph.astype(np.int32).tobytes()], "ids": [list(map(list, group["ids"]))]})
 
     placed = nodes.withColumn("shard", F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(shards)).cast("int"))
-    return store(placed.groupBy("shard").applyInPandas(
+    # A fixed number of partitions: the rows are few but the work on them is not, so tasks must not be merged.
+    return store(placed.repartition(shards, "shard").groupBy("shard").applyInPandas(
         build, "shard int, dims int, v binary, entry int, graph binary, ids array<array<long>>"), "vector-graphs")
 
 
