@@ -46,7 +46,8 @@ def test_sales_repairs(spark):
     assert out["SO2"].sls_order_dt is None and out["SO2"].sls_sales == 12
     assert out["SO3"].sls_sales == 6 and out["SO3"].sls_price == 4
     assert out["SO4"].sls_sales == 0 and out["SO4"].sls_price == 5
-    assert out["SO5"].sls_sales is None and out["SO5"].sls_price is None
+    # A positive amount with nothing to compare it with stays.
+    assert out["SO5"].sls_sales == 9 and out["SO5"].sls_price is None
 
 
 def test_customers_keep_newest_and_map_codes(spark):
