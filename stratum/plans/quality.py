@@ -15,7 +15,7 @@ from stratum.operators.quality import (
     union_all,
     value_domains,
 )
-from stratum.plans.warehouse import DEFAULT_AS_OF
+from stratum.plans.warehouse import DEFAULT_AS_OF, silver_erp_customers, silver_erp_locations
 from stratum.sources.tables import PROJECT_TABLES, WAREHOUSE_SOURCES, Tables
 
 # Business keys of the raw sources.
@@ -111,3 +111,18 @@ def profile_table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count, column count and column types of each raw table."""
     t = Tables(spark, tables_dir)
     return union_all([table_shape(t.get(name), name) for name in PROJECT_TABLES])
+
+
+def reconcile_customer_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer numbers that at least one of the three customer sources lacks, and which sources have them."""
+    raw = Tables(spark, tables_dir)
+    sources = {
+        "in_crm": raw.crm_cust_info.select(F.col("cust_key").alias("customer_number")),
+        "in_erp_customers": silver_erp_customers(raw.erp_cust_az12).select(F.col("cid").alias("customer_number")),
+        "in_erp_locations": silver_erp_locations(raw.erp_loc_a101).select(F.col("cid").alias("customer_number")),
+    }
+    found = union_all([df.select("customer_number", *[F.lit(name == flag).alias(flag) for flag in sources])
+                       for name, df in sources.items()])
+    flags = found.filter("customer_number IS NOT NULL").groupBy("customer_number").agg(
+        *[F.max(flag).alias(flag) for flag in sources])
+    return flags.filter("NOT (in_crm AND in_erp_customers AND in_erp_locations)")

@@ -10,8 +10,10 @@ by the row before it.  All windows are partitioned by kind of business.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.expressions import calendar_month_index, ratio
@@ -197,6 +199,44 @@ def retail_fill_suppressed(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("was_filled", F.col("sales").isNull() & F.col("filled_sales").isNotNull())
 
 
+def retail_sales_forecast(spark: SparkSession, tables_dir: str, year: int = 2020, history: int = 5,
+                          fade: float = 0.8) -> DataFrame:
+    """Forecast the months of ``year`` per kind of business from earlier years, beside the actual sales.
+
+    A month's forecast is the mean of the same month in the last ``history`` years, each raised by the kind's
+    yearly growth over the last three years; a year counts ``fade`` times as much as the one after it.  A month
+    without such history takes the kind's last known value.
+    """
+    known = F.col("sales").isNotNull() & (F.col("_year") < year)
+    series = monthly_series(_raw(spark, tables_dir)).select(
+        KIND, F.year("sales_month").alias("_year"), F.month("sales_month").alias("_month"), "_mi", "sales")
+    # Twelve empty months per kind, so that none is missing.
+    months = series.filter(known).select(KIND).distinct().select(
+        KIND, F.explode(F.sequence(F.lit(1), F.lit(12))).alias("_month"))
+    past = range(year - history, year)
+    by_month = series.unionByName(months, allowMissingColumns=True).groupBy(KIND, "_month").agg(
+        *[F.max(F.when(F.col("_year") == y, F.col("sales"))).cast("double").alias(f"_{y}") for y in past],
+        F.max(F.when(F.col("_year") == year, F.col("sales"))).alias("actual"),
+        F.max(F.when(known, F.struct("_mi", "sales"))).alias("_last"))
+
+    def total(terms: list[Column]) -> Column:
+        return reduce(add, [F.coalesce(t, F.lit(0.0)) for t in terms])
+
+    kind = Window.partitionBy(KIND)
+    pairs = [(F.col(f"_{y}"), F.col(f"_{y - 1}")) for y in past[1:][-3:]]
+    later = F.sum(total([F.when(b.isNotNull(), a) for a, b in pairs])).over(kind)
+    earlier = F.sum(total([F.when(a.isNotNull(), b) for a, b in pairs])).over(kind)
+    grown = by_month.withColumns({
+        "_growth": F.when((later > 0) & (earlier > 0), later / earlier).otherwise(1.0),
+        "_last": F.max("_last").over(kind)["sales"].cast("double")})
+    weight = {y: fade ** (year - 1 - y) for y in past}
+    mean = F.try_divide(total([F.col(f"_{y}") * F.pow("_growth", F.lit(year - y)) * weight[y] for y in past]),
+                        total([F.when(F.col(f"_{y}").isNotNull(), weight[y]) for y in past]))
+    return grown.filter("_last IS NOT NULL").select(
+        KIND, F.make_date(F.lit(year), "_month", F.lit(1)).alias("sales_month"),
+        F.coalesce(mean, "_last").alias("forecast"), "actual")
+
+
 def retail_log_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log growth of each kind's sales over the previous calendar month, and its yearly volatility.
 

@@ -16,3 +16,9 @@ FROM won_deals d LEFT JOIN l ON d.cust_id = l.cust_id
 DELETE_CREDIT_NOTES_SQL = "SELECT * FROM won_deals WHERE NOT coalesce(sales_amt < 0, false)"
 
 STAFF_EXPORT_TSV_SQL = "SELECT * FROM staff"
+
+RELINK_DEALS_BY_NAME_SQL = """
+WITH l AS (SELECT DISTINCT cust_id, strip_accents(lower(trim(cust_name, ' '))) AS name FROM leads)
+SELECT l.cust_id, d.cust_name, d.sp_assigned, d.category, d.order_date, d.sales_amt
+FROM won_deals d JOIN l ON strip_accents(lower(trim(d.cust_name, ' '))) = l.name
+"""

@@ -155,7 +155,16 @@ def silver_erp_categories(raw: DataFrame, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
 
 def gold_dim_customers(customers: DataFrame, erp_customers: DataFrame,
                        locations: DataFrame) -> DataFrame:
-    """Customer dimension from the CRM master, ERP demographics and ERP countries.
+    """Customer dimension: the attributes of every customer under a gap-free key."""
+    keyed = surrogate_key(customer_attributes(customers, erp_customers, locations), ["customer_id"], "customer_key")
+    return keyed.select("customer_key", "customer_id", "customer_number", "first_name",
+                        "last_name", "country", "marital_status", "gender", "birthdate",
+                        "create_date")
+
+
+def customer_attributes(customers: DataFrame, erp_customers: DataFrame,
+                        locations: DataFrame) -> DataFrame:
+    """Customers from the CRM master, ERP demographics and ERP countries.
 
     ERP rows are reduced to one per id with a map-side combining aggregate
     before the joins, so a repeated id cannot multiply customers.
@@ -167,7 +176,7 @@ def gold_dim_customers(customers: DataFrame, erp_customers: DataFrame,
               .join(loc.alias("l"), F.col("c.cust_key") == F.col("l.cid"), "left"))
     gender = (F.when(F.col("c.cust_gender") != "NA", F.col("c.cust_gender"))
               .otherwise(F.coalesce(F.col("d.gen"), F.lit("NA"))))
-    dim = joined.select(
+    return joined.select(
         F.col("c.cust_id").alias("customer_id"),
         F.col("c.cust_key").alias("customer_number"),
         F.col("c.cust_firstname").alias("first_name"),
@@ -178,10 +187,6 @@ def gold_dim_customers(customers: DataFrame, erp_customers: DataFrame,
         F.col("d.bdate").alias("birthdate"),
         F.col("c.cust_create_date").alias("create_date"),
     )
-    keyed = surrogate_key(dim, ["customer_id"], "customer_key")
-    return keyed.select("customer_key", "customer_id", "customer_number", "first_name",
-                        "last_name", "country", "marital_status", "gender", "birthdate",
-                        "create_date")
 
 
 def gold_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:

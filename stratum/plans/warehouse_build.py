@@ -127,6 +127,27 @@ def build_warehouse(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
     return union_all(counts).withColumnRenamed("_n", "row_count")
 
 
+def publish_sales_mart(gold: TableStore) -> DataFrame:
+    """Monthly sales by product category and customer country, from the stored gold tables alone.
+
+    A missing order date, category or country is a group of its own.
+    """
+    lines = (gold.read("fact_sales")
+             .join(gold.read("dim_products").select("product_key", "category"), "product_key", "left")
+             .join(gold.read("dim_customers").select("customer_key", "country"), "customer_key", "left"))
+    return gold.replace("sales_mart", lines.groupBy(
+        F.trunc("order_date", "month").alias("order_month"), "category", "country").agg(
+        F.count_distinct("order_number").alias("orders"), F.count_distinct("customer_key").alias("customers"),
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("sales_amount").alias("sales")))
+
+
+def gold_sales_mart(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and store the warehouse, then publish its monthly sales mart."""
+    root = (out_dir or scratch_path(spark, "warehouse")).rstrip("/")
+    build_warehouse(spark, tables_dir, out_dir=root)
+    return publish_sales_mart(TableStore(spark, f"{root}/gold"))
+
+
 def merge_customers(stored: DataFrame, batch_silver: DataFrame) -> DataFrame:
     """Merge cleansed batch rows into the stored silver customers by cust_id.
 

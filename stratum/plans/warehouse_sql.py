@@ -161,3 +161,16 @@ SELECT cust_id, cust_key, cust_firstname, cust_lastname, cust_marital_status, cu
             ELSE TIMESTAMP '2024-12-01 00:00:00' END AS dwh_create_date
 FROM silver_customers
 """)
+
+GOLD_SALES_MART_SQL = with_warehouse("""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, category, country,
+       count(DISTINCT order_number) AS orders, count(DISTINCT customer_key) AS customers, count(*) AS lines,
+       sum(quantity) AS units, sum(sales_amount) AS sales
+FROM fact_sales LEFT JOIN dim_products USING (product_key) LEFT JOIN dim_customers USING (customer_key)
+GROUP BY ALL""")
+
+RECONCILE_CUSTOMER_SOURCES_SQL = with_warehouse("""
+SELECT k AS customer_number, bool_or(s = 1) AS in_crm, bool_or(s = 2) AS in_erp_customers, bool_or(s = 3) AS in_erp_locations
+FROM (SELECT cust_key AS k, 1 AS s FROM crm_cust_info UNION SELECT cid, 2 FROM silver_erp_customers
+      UNION SELECT cid, 3 FROM silver_locations)
+WHERE k IS NOT NULL GROUP BY k HAVING count(*) < 3""")
