@@ -132,6 +132,27 @@ def classify(x: np.ndarray, planes: dict[tuple, np.ndarray]) -> tuple[np.ndarray
     return found, score
 
 
+def has_letters(text: str) -> Column:
+    """Whether the texts of a column can have a language at all; false for null."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
+def language_of(text: Column, planes: dict[tuple, np.ndarray]) -> Column:
+    """The language of each text, judged row by row; null for null texts, and if nothing was learned."""
+    if not planes:
+        return F.lit(None).cast("string")
+
+    def predict(texts: pa.Array) -> pa.Array:
+        known = texts.is_valid().to_numpy(zero_copy_only=False)
+        found, chosen = np.full(len(texts), None, object), texts.filter(pa.array(known))
+        parts = [classify(text_features(chosen.slice(at, 128)), planes)[0] for at in range(0, len(chosen), 128)]
+        if parts:
+            found[known] = np.concatenate(parts)
+        return pa.array(found, pa.string())
+
+    return F.arrow_udf(predict, "string")(text)
+
+
 def identify(docs: DataFrame, planes: dict[tuple, np.ndarray]) -> DataFrame:
     """(doc_id, lang_pred, score) for every row; only ``text`` is looked at, and all of it.
 
@@ -148,8 +169,7 @@ def identify(docs: DataFrame, planes: dict[tuple, np.ndarray]) -> DataFrame:
                 yield pa.record_batch([batch.column(0), pa.array(found, pa.string()), pa.array(score)],
                                       names=["doc_id", "lang_pred", "score"])
 
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), letters.alias("letters")).mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), has_letters("text").alias("letters")).mapInArrow(
         predict, "doc_id long, lang_pred string, score double")
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from stratum.llm import (
     language,
     language_model,
@@ -170,6 +171,17 @@ def test_languages_are_told_apart_and_odd_texts_are_unknown(spark):
     assert {(r.lang_pred, r.score) for r in odd} == {("und", 0.0)}
 
 
+def test_every_row_is_judged_by_its_own_text(spark):
+    rows = [(None, "some words", None), (None, "***", None), (None, None, None), (3, "more words", None), (3, "12", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == ["more words", "some words"]
+    texts = sentences(20, 20, 1, "abcdef") + sentences(20, 20, 2, "mnopqr")
+    named = [(None, t, None if i % 20 == 0 else "en" if i < 20 else "fr") for i, t in enumerate(texts)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame([*named, rows[1]], docs.schema), "").collect()
+    assert {r.text: r.lang for r in kept} == {t: "en" if i < 20 else "fr" for i, t in enumerate(texts)}
+
+
 def test_attention_finds_the_bad_passage(spark):
     good = sentences(120, 200)
     texts = [t if i % 2 else t[:500] + " $#%& " * 40 + t[500:] for i, t in enumerate(good)]
