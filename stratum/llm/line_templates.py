@@ -1,59 +1,130 @@
-"""Drop lines that recur across documents, also where only some of their fields differ.
+"""Drop lines that recur across documents, also where some of their fields differ.
 
-A line is filed in a tree of fixed depth: by its number of tokens, then by its leading tokens.  Tokens
-with a digit count as variable fields.  Below that, a long line belongs to one template with all its
-tokens fixed and to four with one quarter of the remaining tokens left open, so that two lines meet
-when they differ in one stretch only (a name, an amount, a changed word).  Templates are compared as
-hashes, so the texts are shuffled once, when the lines that stay are put together again.
+Texts meet on stretches: eight words in a row, or twice four that another word may stand between.  A line is
+dropped when stretches that earlier documents hold cover most of it, so changed fields stay open wherever
+they are.  Stretches run on over line breaks, so a passage may be broken into lines in any way.  In lines
+of eight words and more, tokens with a digit are variable fields and are skipped.  In all other lines, such as rows
+of figures, every token counts and must be covered.  A line of 8 to 15 words has few stretches, so it also
+meets others on all its words but any two, or but one run of a quarter of them.
+
+Stretches are compared as hashes.  Those of several documents are stored in sorted arrays with the first
+document of each; a second pass over the texts looks them up in these files, which tasks map into memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache
+from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.shared import documents, store
-from stratum.llm.words import mix, powers, split_words, text_bytes
+from stratum.llm.mapped_arrays import map_array, write_array
+from stratum.llm.shared import documents, shared_folder
+from stratum.llm.words import INVERSE_BASE, mix, powers, split_words, text_bytes
 
-LEADING = 2
-OPEN_PARTS = 4
+HALF = 4  # words on each side of an open one
+FEW_WORDS = 16  # lines of fewer words are also compared as a whole
+COVERED = 0.75
+BUCKET_BYTES = 16_000_000  # of text; about six million keys
+TASK_KEYS, TASK_TEXTS = 4_000_000, 60_000  # sorted at once before they are sent
+KEY_BITS = 48
+SHORT = np.uint64(1)  # lowest bit of the keys of short lines
 
 
-def template_batches(batches: Iterator[pa.RecordBatch], long_line: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, at, long, key): the templates of every line that is not blank; ``at`` counts lines from 0."""
-    for whole in batches:
-        for start in range(0, whole.num_rows, 512):
-            batch = whole.slice(start, 512)
-            words = split_words(batch.column(1))
-            hashes = words.hashes(fold_case=False)
-            digits = np.append(0, np.cumsum((words.data >= 0x30) & (words.data <= 0x39)))
-            hashes[digits[words.ends] > digits[words.starts]] = 1
-            breaks = np.append(0, np.cumsum(words.data == 0x0A))[words.starts]
-            row = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
-            line = breaks + row  # grows with every line and every text
-            first = np.flatnonzero(np.append(True, line[1:] != line[:-1]))[:len(line)]
-            count = np.diff(np.append(first, len(line)))
-            at = breaks[first] - _breaks_before(batch.column(1))[row[first]]
-            place = np.arange(len(line)) - np.repeat(first, count)
-            sums = np.append(np.uint64(0), np.cumsum(hashes * powers(int(count.max(initial=1)))[place]))
-            total, size = sums[first + count] - sums[first], count.astype(np.uint64) << np.uint64(3)
-            keys, owners = [mix(mix(total) + size)], [np.arange(len(first))]
-            long = np.flatnonzero(count >= long_line)
-            end, width = (first + count)[long], -(-(count[long] - LEADING) // OPEN_PARTS)
-            for part in range(OPEN_PARTS):  # leave the tokens from low to high out of the sum
-                low = np.minimum(first[long] + LEADING + part * width, end)
-                high = np.minimum(low + width, end)
-                keys.append(mix(mix(total[long] - (sums[high] - sums[low])) + size[long] + np.uint64(part + 1)))
-                owners.append(long)
-            owner = np.concatenate(owners)
-            yield pa.record_batch([
-                batch.column(0).take(pa.array(row[first][owner])), pa.array(at[owner].astype(np.int32)),
-                pa.array(count[owner] >= long_line), pa.array(np.concatenate(keys).view(np.int64))],
-                names=["doc_id", "at", "long", "key"])
+@dataclass
+class Lines:
+    """The lines of some texts that are not blank, and the keys on which they meet.
+
+    The first keys stand for the words ``low[i]:low[i] + HALF`` and ``high[i]:high[i] + HALF``, the others for
+    the whole lines ``owner``.
+    """
+
+    text: np.ndarray  # of each line
+    at: np.ndarray  # its number in the text, from 0
+    bounds: np.ndarray  # line i holds the words bounds[i]:bounds[i + 1]
+    needed: np.ndarray  # how many of them must be covered
+    low: np.ndarray
+    high: np.ndarray
+    owner: np.ndarray
+    keys: np.ndarray
+    key_text: np.ndarray
+
+    def recurring(self, known: np.ndarray) -> np.ndarray:
+        """Which lines recur, if ``known`` tells which keys an earlier document holds."""
+        size = self.bounds[-1] + 1
+        starts = np.concatenate([x[known[:len(x)]] for x in (self.low, self.high)])
+        marks = np.bincount(starts, minlength=size) - np.bincount(starts + HALF, minlength=size)
+        covered = np.append(0, np.cumsum(np.cumsum(marks) > 0))[self.bounds]
+        out = np.diff(covered) >= self.needed
+        out[self.owner[known[len(self.low):]]] = True
+        return out
+
+
+@cache
+def _open_words(count: int) -> np.ndarray:
+    """Factors by word and pattern that hash a line of ``count`` words without its open ones."""
+    runs = [range(a, a + size) for size in range(3, -(-count // 4) + 1) for a in range(count - size + 1)]
+    patterns = [(), *combinations(range(count), 1), *combinations(range(count), 2), *runs]
+    kept = np.ones((count, len(patterns)), bool)
+    for i, chosen in enumerate(patterns):
+        kept[list(chosen), i] = False
+    return np.where(kept, powers(count + 1)[np.cumsum(kept, 0)], np.uint64(0))
+
+
+def _key(sums: np.ndarray) -> np.ndarray:
+    return mix(sums) >> np.uint64(64 - KEY_BITS) & ~SHORT
+
+
+def find_lines(texts: pa.Array, long_line: int) -> Lines:
+    """The lines of some texts with all their keys."""
+    words = split_words(texts)
+    hashes = words.hashes(fold_case=False)
+    digits = np.append(0, np.cumsum((words.data >= 0x30) & (words.data <= 0x39)))
+    variable = digits[words.ends] > digits[words.starts]
+    breaks = np.append(0, np.cumsum(words.data == 0x0A))[words.starts]
+    row = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    line = breaks + row  # grows with every line and every text
+    first = np.flatnonzero(np.append(True, line[1:] != line[:-1]))[:len(line)]
+    bounds = np.append(first, len(line))
+    count, text = np.diff(bounds), row[first]
+    at = breaks[first] - _breaks_before(texts)[text]
+    worded = count - np.diff(np.append(0, np.cumsum(variable))[bounds])
+    worded = worded >= long_line
+
+    # Lines of few tokens as they are.
+    short = np.flatnonzero(count < long_line)
+    up, down = powers(len(line) + 1), powers(len(line) + 1, INVERSE_BASE)
+    sums = np.append(np.uint64(0), np.cumsum(hashes * up[:-1]))
+    whole = _key((sums[bounds[short + 1]] - sums[first[short]]) * down[first[short]] + np.uint64(5))
+    keys, owner = [whole | SHORT], [short]
+
+    counted = ~(variable & np.repeat(worded, count))
+    bounds = np.append(0, np.cumsum(counted))[bounds]
+    hashes, row, count = hashes[counted], row[counted], np.diff(bounds)
+    for n in range(long_line, FEW_WORDS):
+        own = np.flatnonzero(worded & (count == n))
+        factors = _open_words(n)
+        keys.append(_key((hashes[bounds[own][:, None] + np.arange(n)] @ factors).ravel() + np.uint64(9)))
+        owner.append(np.repeat(own, factors.shape[1]))
+
+    sums = np.append(np.uint64(0), np.cumsum(hashes * up[:len(hashes)]))
+    half = mix((sums[HALF:] - sums[:-HALF]) * down[:max(len(sums) - HALF, 0)])
+    low, high, stretches = [], [], []
+    for gap in (0, 1):
+        start = np.arange(max(len(half) - HALF - gap, 0))
+        start = start[row[start] == row[start + 2 * HALF + gap - 1]]
+        low.append(start)
+        high.append(start + HALF + gap)
+        stretches.append(_key(half[start] * np.uint64(3) + half[high[-1]]))
+    low, owner = np.concatenate(low), np.concatenate(owner)
+    return Lines(text, at, bounds, np.where(worded, COVERED * count, count), low, np.concatenate(high), owner,
+                 np.concatenate(stretches + keys), np.append(row[low], text[owner]))
 
 
 def _breaks_before(texts: pa.Array) -> np.ndarray:
@@ -62,38 +133,138 @@ def _breaks_before(texts: pa.Array) -> np.ndarray:
     return np.append(0, np.cumsum(data == 0x0A))[offsets[:-1]]
 
 
+def _bucket_bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket begins in ascending keys; buckets are equal ranges of keys."""
+    return np.searchsorted(keys, np.array([(b << KEY_BITS) // buckets for b in range(buckets + 1)], np.uint64))
+
+
+def _places(groups: np.ndarray) -> np.ndarray:
+    """Each item's place among the equal ones, for ordered items."""
+    first = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))[:len(groups)]
+    return np.arange(len(groups)) - np.repeat(first, np.diff(np.append(first, len(groups))))
+
+
+def _send_keys(batches: Iterator[pa.RecordBatch], buckets: int, long_line: int, most: int) -> Iterator[pa.RecordBatch]:
+    """Packed keys with their documents by bucket; the ``most`` smallest documents of a key tell all."""
+    keys, owners, ids = [], [], []
+
+    def rows() -> pa.RecordBatch:
+        names, place = np.unique(np.concatenate(ids), return_inverse=True)
+        pairs = np.sort(np.concatenate(keys) << np.uint64(16) | place.astype(np.uint64)[np.concatenate(owners)])
+        pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)]]
+        key = pairs >> np.uint64(16)
+        pairs = pairs[_places(key) < most]
+        key, doc = pairs >> np.uint64(16), (pairs & np.uint64(0xFFFF)).astype(np.uint16)
+        low, top = key.astype(np.uint32), (key >> np.uint64(32)).astype(np.uint16)
+        bounds = _bucket_bounds(key, buckets)
+        columns: list[list[bytes]] = [[], [], [], [], []]
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            used = np.bincount(doc[a:b], minlength=len(names)) > 0
+            inside = (np.cumsum(used) - 1)[doc[a:b]]
+            first = np.flatnonzero(_places(top[a:b]) == 0)  # ordered keys share their upper bits
+            repeats = np.diff(np.append(first, b - a))
+            for column, values in zip(columns, (low[a:b], top[a:b][first], repeats.astype(np.uint32),
+                                                inside.astype(np.uint16), names[used]), strict=True):
+                column.append(values.tobytes())
+        return pa.record_batch([pa.array(np.arange(buckets, dtype=np.int32)), *[pa.array(c, pa.binary()) for c in columns]],
+                               names=["bucket", "keys", "tops", "repeats", "docs", "names"])
+
+    for whole in batches:
+        for at in range(0, whole.num_rows, 512):
+            batch = whole.slice(at, 512)
+            lines = find_lines(batch.column(1), long_line)
+            keys.append(lines.keys)
+            owners.append(lines.key_text + sum(map(len, ids)))
+            ids.append(batch.column(0).to_numpy())
+            if sum(map(len, keys)) >= TASK_KEYS or sum(map(len, ids)) >= TASK_TEXTS:
+                yield rows()
+                keys, owners, ids = [], [], []
+    if keys:
+        yield rows()
+
+
+def _store_recurring(group: pd.DataFrame, folder: str, min_docs: int, short_min_docs: int) -> pd.DataFrame:
+    """Store the keys of one bucket that recur, in order, with the first document of each."""
+    low, top, repeats = (np.frombuffer(b"".join(group[c]), t) for c, t in (
+        ("keys", np.uint32), ("tops", np.uint16), ("repeats", np.uint32)))
+    keys = np.repeat(top.astype(np.uint64) << np.uint64(32), repeats) | low
+    docs = np.concatenate([np.frombuffer(n, np.int64)[np.frombuffer(d, np.uint16)]
+                           for n, d in zip(group["names"], group["docs"], strict=True)])
+    order = np.argsort(keys)
+    same = keys[order[1:]] == keys[order[:-1]]
+    order = order[np.append(same, False)[:len(order)] | np.append(False, same)[:len(order)]]
+    order = order[np.lexsort((docs[order], keys[order]))]
+    keys, docs = keys[order], docs[order]
+    distinct = np.append(True, (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1]))[:len(keys)]
+    keys, docs = keys[distinct], docs[distinct]
+    first = np.flatnonzero(_places(keys) == 0)
+    count = np.diff(np.append(first, len(keys)))
+    first = first[count >= np.where(keys[first] & SHORT, short_min_docs, min_docs)]
+    bucket = int(group["bucket"].iloc[0])
+    write_array(f"{folder}/{bucket}.keys", keys[first])
+    write_array(f"{folder}/{bucket}.docs", docs[first])
+    return pd.DataFrame({"stored": [len(first)]})
+
+
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, long_line: int = 8,
                          short_min_docs: int = 20) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, and ``n_lines`` and ``n_dropped``.
 
-    A template recurs when ``min_docs`` documents hold it, or ``short_min_docs`` for lines of fewer
-    than ``long_line`` tokens, which also meet by chance.  The document with the smallest id keeps its
-    lines, so every passage stays in the corpus once.  Lines within one document are never compared.
-    Blank lines stay.  Null texts stay null; documents without an id are kept as they are; repeated rows
-    of an id count as one document and need equal texts.
+    A stretch or line recurs when ``min_docs`` documents hold it.  Lines of fewer than ``long_line`` tokens
+    also meet by chance: outside a longer passage that recurs, ``short_min_docs`` must hold them.
+    The document with the smallest id keeps its lines, so every passage stays in the corpus once.  Lines
+    within one document are never compared.  Blank lines stay.  Null texts stay null; documents without an
+    id are kept as they are; repeated rows of an id count as one document.
     """
-    texts = docs.filter("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    keys = store(texts.mapInArrow(lambda b: template_batches(b, long_line),
-                                  "doc_id long, at int, long boolean, key long"), "line-keys")
-    # One row per document and template first, so that a document repeating a line counts once.
-    recurring = (keys.groupBy("key", "doc_id").agg(F.max("long").alias("long"))
-                 .groupBy("key").agg(F.min("doc_id").alias("keeper"), F.count(F.lit(1)).alias("docs"),
-                                     F.max("long").alias("long"))
-                 .filter(F.col("docs") >= F.when(F.col("long"), min_docs).otherwise(short_min_docs))
-                 .select("key", "keeper"))
-    dropped = (keys.join(recurring, "key").filter("doc_id > keeper")
-               .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("at").alias("_dropped")))
+    spark = docs.sparkSession
+    columns = F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
+    texts = docs.filter("doc_id IS NOT NULL").select(*columns)
+    buckets = max(4, -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES))
+    folder, most = shared_folder(spark, "recurring-lines"), max(min_docs, short_min_docs)
+    stored = (texts.mapInArrow(lambda b: _send_keys(b, buckets, long_line, most),
+                               "bucket int, keys binary, tops binary, repeats binary, docs binary, names binary")
+              .groupBy("bucket").applyInPandas(lambda g: _store_recurring(g, folder, min_docs, short_min_docs), "stored long")
+              .agg(F.sum("stored")).first()[0])
+    files: dict[str, np.ndarray] = {}
+
+    def mapped(name: str, dtype: type) -> np.ndarray:
+        if name not in files:
+            files[name] = map_array(f"{folder}/{name}", dtype)
+        return files[name]
+
+    def held_earlier(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        out, order = np.zeros(len(keys), bool), np.argsort(keys)
+        keys = keys[order]
+        bounds = _bucket_bounds(keys, buckets)
+        for b in np.flatnonzero(np.diff(bounds)):
+            own, known = slice(bounds[b], bounds[b + 1]), mapped(f"{b}.keys", np.uint64)
+            at = np.searchsorted(known, keys[own])
+            hit = np.flatnonzero(at < len(known))
+            hit = hit[known[at[hit]] == keys[own][hit]]
+            rows = order[own][hit]
+            out[rows] = mapped(f"{b}.docs", np.int64)[at[hit]] < ids[rows]
+        return out
+
+    def dropped(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        parts = []
+        for start in range(0, len(ids), 512):
+            lines = find_lines(texts.slice(start, 512), long_line)
+            # Nothing is earlier than a document without an id.
+            own = ids.slice(start, 512).fill_null(np.iinfo(np.int64).min).to_numpy()
+            gone = lines.recurring(held_earlier(lines.keys, own[lines.key_text]))
+            offsets = np.searchsorted(lines.text[gone], np.arange(len(own) + 1))
+            parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(lines.at[gone], pa.int32())))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+    found = F.arrow_udf(dropped, "array<int>")(*columns) if stored else F.array().cast("array<int>")
     all_lines = F.split("text", "\n")
     kept = F.filter(F.transform(all_lines, lambda line, i: F.struct(line.alias("line"), i.alias("i"))),
                     lambda s: ~F.array_contains("_dropped", s["i"]))
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(
+    text = F.when(F.size("_dropped") == 0, F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda s: s["line"]), "\n"))
-    joined = docs.join(dropped, docs["doc_id"] == F.col("_id"), "left")
-    return joined.select(
-        *[text.alias(c) if c == "text" else docs[c] for c in docs.columns],
-        F.coalesce(F.size(all_lines), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped"))
+    return docs.withColumn("_dropped", found).select(
+        *[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
+        F.coalesce(F.size(all_lines), F.lit(0)).alias("n_lines"), F.size("_dropped").alias("n_dropped"))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:

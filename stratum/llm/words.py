@@ -17,6 +17,7 @@ _RANDOM = np.random.default_rng(20240229)
 _RAW_BYTES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _FOLDED_BYTES = _RAW_BYTES[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
+INVERSE_BASE = pow(_BASE, -1, 2**64)
 _SEGMENT = 1 << 18  # bytes hashed at once; bounds the working memory
 
 
@@ -28,7 +29,7 @@ def powers(count: int, base: int = _BASE) -> np.ndarray:
 
 
 _UP = powers(_SEGMENT)
-_DOWN = powers(_SEGMENT, pow(_BASE, -1, 2**64))
+_DOWN = powers(_SEGMENT, INVERSE_BASE)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

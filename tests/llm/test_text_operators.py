@@ -126,6 +126,19 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
     assert all(rows[i].text == texts[i] for i in range(5, len(texts)))
 
 
+def left_over(spark, *texts):
+    return [r.text for r in line_templates.drop_recurring_lines(frame(spark, texts)).orderBy("doc_id").collect()]
+
+
+def test_lines_meet_whatever_fields_differ(spark):
+    short, long = (sentences(1, n, n)[0].split() for n in (12, 54))
+    inserted = [*long[:20], "extra", *long[20:]]
+    fields = [*short[:3], "one", *short[4:8], "two", *short[9:]]
+    changed = ["one", "two", "three", *long[3:]]
+    copies = [" ".join(x) for x in (fields, inserted, changed, ["new", "start", *short[2:]], [*short[:5], "extra", *short[5:]])]
+    assert left_over(spark, " ".join(short) + "\n" + " ".join(long), *copies)[1:] == [""] * 5
+
+
 @pytest.mark.parametrize("count", [0, 1, 127, 128, 129, 5000])
 def test_packed_integers_round_trip(count):
     r = np.random.default_rng(count)
