@@ -3,7 +3,7 @@
 Texts meet on stretches: eight words in a row, or twice four that another word may stand between.  A line is
 dropped when stretches that earlier documents hold cover most of it, so changed fields stay open wherever
 they are.  Stretches run on over line breaks, so a passage may be broken into lines in any way.  In lines
-of eight words and more, tokens with a digit are variable fields and are skipped.  In all other lines, such as rows
+mainly of words, tokens with a digit are variable fields and are skipped.  In all other lines, such as rows
 of figures, every token counts and must be covered.  A line of 8 to 15 words has few stretches, so it also
 meets others on all its words but any two, or but one run of a quarter of them.
 
@@ -95,7 +95,7 @@ def find_lines(texts: pa.Array, long_line: int) -> Lines:
     count, text = np.diff(bounds), row[first]
     at = breaks[first] - _breaks_before(texts)[text]
     worded = count - np.diff(np.append(0, np.cumsum(variable))[bounds])
-    worded = worded >= long_line
+    worded = (worded >= long_line) & (2 * worded >= count)
 
     # Lines of few tokens as they are.
     short = np.flatnonzero(count < long_line)

@@ -139,6 +139,12 @@ def test_lines_meet_whatever_fields_differ(spark):
     assert left_over(spark, " ".join(short) + "\n" + " ".join(long), *copies)[1:] == [""] * 5
 
 
+def test_rows_of_different_figures_stay(spark):
+    rows = [" ".join(str(100 * i + j) for j in range(12)) for i in range(3)]
+    near = rows[0].replace(" 5 ", " 77 ")
+    assert left_over(spark, *rows, near, rows[0]) == [*rows, near, ""]
+
+
 @pytest.mark.parametrize("count", [0, 1, 127, 128, 129, 5000])
 def test_packed_integers_round_trip(count):
     r = np.random.default_rng(count)
