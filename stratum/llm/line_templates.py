@@ -31,6 +31,7 @@ from stratum.llm.words import INVERSE_BASE, mix, powers, split_words, text_bytes
 HALF = 4  # words on each side of an open one
 FEW_WORDS = 16  # lines of fewer words are also compared as a whole
 COVERED = 0.75
+LONG_BYTES = 40  # a line of few tokens, as in a script without spaces, is long from here on
 BUCKET_BYTES = 16_000_000  # of text; about six million keys
 TASK_KEYS, TASK_TEXTS = 4_000_000, 60_000  # sorted at once before they are sent
 KEY_BITS = 48
@@ -97,12 +98,14 @@ def find_lines(texts: pa.Array, long_line: int) -> Lines:
     worded = count - np.diff(np.append(0, np.cumsum(variable))[bounds])
     worded = (worded >= long_line) & (2 * worded >= count)
 
-    # Lines of few tokens as they are.
+    # Lines of few tokens as they are.  Runs of one character do not make a line long.
     short = np.flatnonzero(count < long_line)
+    varied = np.append(0, np.cumsum(words.data != np.append(np.zeros(3, np.uint8), words.data)[:-3]))
+    size = varied[words.ends[bounds[short + 1] - 1]] - varied[words.starts[first[short]]]
     up, down = powers(len(line) + 1), powers(len(line) + 1, INVERSE_BASE)
     sums = np.append(np.uint64(0), np.cumsum(hashes * up[:-1]))
     whole = _key((sums[bounds[short + 1]] - sums[first[short]]) * down[first[short]] + np.uint64(5))
-    keys, owner = [whole | SHORT], [short]
+    keys, owner = [whole | (size < LONG_BYTES)], [short]
 
     counted = ~(variable & np.repeat(worded, count))
     bounds = np.append(0, np.cumsum(counted))[bounds]
@@ -211,7 +214,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, long_line: int = 8,
     """``docs`` with recurring lines taken out of ``text``, and ``n_lines`` and ``n_dropped``.
 
     A stretch or line recurs when ``min_docs`` documents hold it.  Lines of fewer than ``long_line`` tokens
-    also meet by chance: outside a longer passage that recurs, ``short_min_docs`` must hold them.
+    and few bytes also meet by chance: outside a longer passage that recurs, ``short_min_docs`` must hold them.
     The document with the smallest id keeps its lines, so every passage stays in the corpus once.  Lines
     within one document are never compared.  Blank lines stay.  Null texts stay null; documents without an
     id are kept as they are; repeated rows of an id count as one document.

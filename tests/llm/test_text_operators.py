@@ -145,6 +145,15 @@ def test_rows_of_different_figures_stay(spark):
     assert left_over(spark, *rows, near, rows[0]) == [*rows, near, ""]
 
 
+def test_long_passages_of_few_tokens_or_short_lines_are_found(spark):
+    unspaced = "".join(chr(0x4E00 + 37 * i % 5000) for i in range(60))  # made-up text in a script without spaces
+    words = sentences(1, 30)[0].split()
+    broken = "\n".join(" ".join(words[i:i + 3]) for i in range(0, 30, 3))
+    rule = "-" * 80
+    texts = [f"{unspaced}\n{rule}\n{broken}", f"a\n{unspaced}", f"b\n{broken}", f"c d\n{rule}", "\n".join(broken.split("\n")[:2])]
+    assert left_over(spark, *texts) == [texts[0], "a", "b", *texts[3:]]
+
+
 @pytest.mark.parametrize("count", [0, 1, 127, 128, 129, 5000])
 def test_packed_integers_round_trip(count):
     r = np.random.default_rng(count)
