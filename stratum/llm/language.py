@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.shared import documents, store
+from stratum.llm.shared import distinct_texts, documents, draw_texts, store
 from stratum.llm.words import byte_gram_counts, text_bytes
 
 # Families of ISO 639-1 codes; a language not listed is a family of its own.
@@ -67,15 +67,15 @@ def separating_plane(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps:
 def train(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, seed: int = 0) -> dict[tuple, np.ndarray]:
     """Separating planes by pair of classes, learned from ``text`` and ``lang``.
 
-    About ``sample`` texts of each language are drawn by a seeded hash of the text; rows without a
-    language are left out.  The number of languages is taken to be small, as languages are.
+    About ``sample`` different texts of each language are drawn by a seeded hash of the text; copies of a
+    text count once, and rows without a language are left out.  The number of languages is taken to be
+    small, as languages are.
     """
     labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    counts = distinct_texts(labelled, "lang")
     if not counts:
         return {}
     share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, sample / n))])
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_003)) / 1_000_003
     family = {lang: FAMILY_OF.get(lang, lang) for lang in counts}
     pairs = [("family", a, b) for a, b in combinations(sorted(set(family.values())), 2)]
     pairs += [("language", a, b) for a, b in combinations(sorted(counts), 2) if family[a] == family[b]]
@@ -84,8 +84,8 @@ def train(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, seed: int = 0)
     tasks = [(i, lang, side) for i, (level, a, b) in enumerate(pairs) for lang in counts
              for side, name in ((-1, a), (1, b)) if (family[lang] if level == "family" else lang) == name]
     spark = labelled.sparkSession
-    sampled = store(labelled.filter(draw < share[F.col("lang")]).mapInArrow(_feature_batches, "lang string, features binary"),
-                    "language-sample")
+    sampled = store(draw_texts(labelled, "lang", share[F.col("lang")], seed)
+                    .mapInArrow(_feature_batches, "lang string, features binary"), "language-sample")
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         x = np.frombuffer(b"".join(group["features"]), np.float32).reshape(len(group), -1)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.language import held_out
-from stratum.llm.shared import documents
+from stratum.llm.shared import distinct_texts, documents, draw_texts
 from stratum.llm.words import byte_gram_counts, text_bytes
 from stratum.sources.tables import read_table
 
@@ -102,17 +102,16 @@ class AttentionModel:
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, seed: int = 0) -> AttentionModel | None:
-    """Learn from ``text`` and ``label`` (0 or 1) of about ``sample`` rows, drawn by a seeded hash.
+    """Learn from ``text`` and ``label`` (0 or 1) of about ``sample`` different texts, drawn by a seeded hash.
 
     Of a sampled text, at most ``SAMPLE_PASSAGES`` passages, spread over all of it, are used in training.
     Without rows of both labels nothing can be learned and None is returned.
     """
     labelled = labelled.filter("label IN (0, 1)").select("text", F.col("label").cast("int"))
     # Both labels get half of the sample where they can fill it.
-    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    counts = distinct_texts(labelled, "label")
     if len(counts) < 2:
         return None
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_003)) / 1_000_003
     share = F.when(F.col("label") == 1, sample / 2 / counts[1]).otherwise(sample / 2 / counts[0])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +133,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, seed: int = 0) ->
         return pd.DataFrame({"name": list(model.weights), "shape": [list(v.shape) for v in model.weights.values()],
                              "value": [v.astype(np.float64).tobytes() for v in model.weights.values()]})
 
-    rows = (labelled.filter(draw < share).mapInArrow(encode, "passages binary, label int")
+    rows = (draw_texts(labelled, "label", share, seed).mapInArrow(encode, "passages binary, label int")
             .withColumn("task", F.lit(0)).groupBy("task").applyInPandas(fit, "name string, shape array<int>, value binary").collect())
     return AttentionModel({r["name"]: np.frombuffer(r["value"]).reshape(r["shape"]) for r in rows}) if rows else None
 

@@ -45,6 +45,19 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, UPPER, UPPER.lower())
 
 
+def distinct_texts(rows: DataFrame, group: str) -> dict:
+    """Number of different values of ``text`` by value of ``group``, a column with few values."""
+    counts = rows.select(group, F.xxhash64("text").alias("hash")).distinct().groupBy(group).count()
+    return {r[group]: r["count"] for r in counts.collect()}
+
+
+def draw_texts(rows: DataFrame, group: str, share: Column, seed: int) -> DataFrame:
+    """``rows`` of a share of the different texts, drawn by a seeded hash; copies within a group come once."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_003)) / 1_000_003
+    return (rows.filter(draw < share).withColumn("_hash", F.xxhash64("text"))
+            .dropDuplicates([group, "_hash"]).drop("_hash"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (src, dst); a component is named by its
     smallest node.

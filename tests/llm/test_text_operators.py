@@ -11,6 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stratum.llm import (
@@ -26,7 +27,7 @@ from stratum.llm import (
     sharding,
     token_files,
 )
-from stratum.llm.shared import connected_components, shared_folder
+from stratum.llm.shared import connected_components, distinct_texts, draw_texts, shared_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words long, items string"
 ODD = [None, "", " ", "\n\n", "one", "ÀÉ ß", "*** 12 ***", "word " * 3000, "a\nb\nA b\tc"]
@@ -210,6 +211,13 @@ def test_every_row_is_judged_by_its_own_text(spark):
     assert {r.text: r.lang for r in kept} == {t: "en" if i < 20 else "fr" for i, t in enumerate(texts)}
 
 
+def test_copies_of_a_text_are_drawn_once(spark):
+    texts = sentences(30, 5)
+    rows = spark.createDataFrame([(t, "en") for t in texts + texts[:1] * 500], "text string, lang string")
+    assert distinct_texts(rows, "lang") == {"en": 30}
+    assert sorted(r.text for r in draw_texts(rows, "lang", F.lit(1.0), 0).collect()) == sorted(texts)
+
+
 def test_attention_finds_the_bad_passage(spark):
     good = sentences(120, 200)
     texts = [t if i % 2 else t[:500] + " $#%& " * 40 + t[500:] for i, t in enumerate(good)]
