@@ -48,15 +48,17 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
 def phrase_starts(docs: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
     """(doc_id, phrase, start): where the two rarest terms of a phrase stand as the phrase has them.
 
-    With ``slop`` the second term may stand up to so many words away from its place.
+    With ``slop`` a term may stand up to so many words away from its place, and any two of the rarest
+    ``slop + 2`` terms are enough, as so many words of a long phrase may be others.
     """
     terms = phrase_terms(phrases)
     counts = postings(docs.select("doc_id", "text"), terms.select("term").distinct()).groupBy("term").count()
-    # A phrase with a term that occurs nowhere cannot occur.
+    # A phrase with a term that occurs nowhere cannot occur, unless that word may be another one.
     ranked = (terms.join(counts, "term", "left").groupBy("phrase")
-              .agg(F.array_sort(F.collect_list(F.struct("count", "offset", "term"))).alias("t"),
-                   F.count("count").alias("known"))
-              .filter(F.col("known") == F.size("t")))
+              .agg(F.array_sort(F.collect_list(F.when(F.col("count").isNotNull(), F.struct("count", "offset", "term")))).alias("t"))
+              .filter(F.size("t") >= F.greatest(F.size("phrase") - other_words("phrase", slop), F.lit(1))))
+    if slop:
+        return near_starts(docs, ranked.select("phrase", F.slice("t", 1, slop + 2).alias("t")), slop)
     keys = store(ranked.select("phrase", F.col("t")[0].alias("a"),
                                F.coalesce(F.get("t", F.lit(1)), F.col("t")[0]).alias("b")), "phrase-keys")
     wanted = keys.select(F.explode(F.array("a.term", "b.term")).alias("term")).distinct()
@@ -68,9 +70,24 @@ def phrase_starts(docs: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
                 .select("doc_id", "phrase", F.explode(shifts).alias("start")).filter("start >= 0"))
 
     exact = F.array(F.col("position") - F.col("offset"))
-    near = F.sequence(F.col("position") - F.col("offset") - slop, F.col("position") - F.col("offset") + slop)
-    return starts("a", exact).join(starts("b", near if slop else exact).distinct(),
-                                   ["doc_id", "phrase", "start"], "left_semi")
+    return starts("a", exact).join(starts("b", exact).distinct(), ["doc_id", "phrase", "start"], "left_semi")
+
+
+def other_words(phrase: Column | str, slop: int) -> Column:
+    """How many words of a phrase a near match may lack: none of a phrase that is short as a whole."""
+    return F.when(F.size(phrase) >= PHRASE_WORDS, slop).otherwise(0)
+
+
+def near_starts(docs: DataFrame, keys: DataFrame, slop: int) -> DataFrame:
+    """(doc_id, phrase, start): where two of a phrase's terms ``t`` stand within ``slop`` words of their places."""
+    keys = store(keys.select("phrase", F.size("t").alias("terms"), F.posexplode("t").alias("seed", "t"))
+                 .select("phrase", "terms", "seed", "t.term", "t.offset"), "phrase-keys")
+    start = F.col("position") - F.col("offset")
+    return (postings(docs.select("doc_id", "text"), keys.select("term").distinct()).join(keys, "term")
+            .select("doc_id", "phrase", "terms", "seed", F.explode(F.sequence(start - slop, start + slop)).alias("start"))
+            .filter("start >= 0").groupBy("doc_id", "phrase", "start")
+            .agg(F.bit_count(F.bit_or(F.expr("shiftleft(1, seed)"))).alias("found"), F.max("terms").alias("terms"))
+            .filter(F.col("found") >= F.least(F.lit(2), "terms")).select("doc_id", "phrase", "start"))
 
 
 def match_phrases(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS, slop: int = 0,
@@ -78,8 +95,9 @@ def match_phrases(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS, s
     """Add to every document what it shares with the test items.
 
     ``n_words``; ``n_hit``, the words inside any exact occurrence of a phrase; ``items``, the sorted
-    ids of the items with exact phrases; ``near_items``, ids of items of which all words of a phrase
-    stand within ``slop`` words of their place (equal to ``items`` without slop).  Items with fewer
+    ids of the items with exact phrases; ``near_items``, ids of items of which the words of a phrase
+    stand within ``slop`` words of their place, where ``slop`` words of a phrase of ten may be others
+    (equal to ``items`` without slop).  Items with fewer
     than ``min_words`` words are not searched.  All input columns stay.  Null and empty texts have no
     words and no hits; documents without an id are kept and never matched; repeated rows of an id
     need equal texts.
@@ -98,7 +116,7 @@ def match_phrases(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS, s
     def near(c: Column) -> Column:
         low = F.greatest(c["start"] + 1 - slop, F.lit(1))
         around = F.slice("_words", low, c["start"] + 1 + slop + F.size(c["phrase"]) - low)
-        return F.size(F.array_except(c["phrase"], around)) == 0
+        return F.size(F.array_except(c["phrase"], around)) <= other_words(c["phrase"], slop)
 
     def ids(matches: Column) -> Column:
         return F.array_sort(F.array_distinct(F.flatten(F.transform(matches, lambda c: c["items"]))))
@@ -115,10 +133,13 @@ def match_phrases(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS, s
 
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which documents hold ten-word phrases of the benchmark, and how many of their words."""
+    """Which documents hold ten-word phrases of the benchmark, and how many of their words.
+
+    ``near_items`` also names items of which a phrase occurs with a word added, left out or changed.
+    """
     docs = documents(spark, tables_dir).select("doc_id", "text")
-    found = match_phrases(docs, read_table(spark, tables_dir, "benchmark"))
+    found = match_phrases(docs, read_table(spark, tables_dir, "benchmark"), slop=1)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
-        (F.col("n_hit") > 0).alias("contaminated"))
+        (F.col("n_hit") > 0).alias("contaminated"), "near_items")

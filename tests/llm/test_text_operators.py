@@ -127,6 +127,19 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
     assert all(rows[i].text == texts[i] for i in range(5, len(texts)))
 
 
+def test_passages_changed_every_few_words_are_leaks(spark):
+    item = sentences(1, 40)[0].split()
+    changed = " ".join("other" if i % 9 == 4 else w for i, w in enumerate(item))
+    longer = " ".join(w + " more" if i % 9 == 4 else w for i, w in enumerate(item))
+    docs = frame(spark, [changed, longer, *sentences(3, 40, 1), " ".join(item)]).drop("n_words", "items")
+    folder = shared_folder(spark, "leaks")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(7, " ".join(item))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    found = {r.doc_id: (r.contaminated, r.near_items) for r in phrase_index.contamination_report(spark, folder).collect()}
+    assert found == {0: (False, ["7"]), 1: (False, ["7"]), **{i: (False, []) for i in (2, 3, 4)}, 5: (True, ["7"])}
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, folder).collect()} == {2, 3, 4}
+
+
 def left_over(spark, *texts):
     return [r.text for r in line_templates.drop_recurring_lines(frame(spark, texts)).orderBy("doc_id").collect()]
 
