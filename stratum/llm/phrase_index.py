@@ -81,13 +81,14 @@ def other_words(phrase: Column | str, slop: int) -> Column:
 def near_starts(docs: DataFrame, keys: DataFrame, slop: int) -> DataFrame:
     """(doc_id, phrase, start): where two of a phrase's terms ``t`` stand within ``slop`` words of their places."""
     keys = store(keys.select("phrase", F.size("t").alias("terms"), F.posexplode("t").alias("seed", "t"))
-                 .select("phrase", "terms", "seed", "t.term", "t.offset"), "phrase-keys")
+                 .select("phrase", F.xxhash64("phrase").alias("hash"), "terms", "seed", "t.term", "t.offset"), "phrase-keys")
     start = F.col("position") - F.col("offset")
-    return (postings(docs.select("doc_id", "text"), keys.select("term").distinct()).join(keys, "term")
-            .select("doc_id", "phrase", "terms", "seed", F.explode(F.sequence(start - slop, start + slop)).alias("start"))
-            .filter("start >= 0").groupBy("doc_id", "phrase", "start")
+    return (postings(docs.select("doc_id", "text"), keys.select("term").distinct()).join(keys.drop("phrase"), "term")
+            .select("doc_id", "hash", "terms", "seed", F.explode(F.sequence(start - slop, start + slop)).alias("start"))
+            .filter("start >= 0").groupBy("doc_id", "hash", "start")
             .agg(F.bit_count(F.bit_or(F.expr("shiftleft(1, seed)"))).alias("found"), F.max("terms").alias("terms"))
-            .filter(F.col("found") >= F.least(F.lit(2), "terms")).select("doc_id", "phrase", "start"))
+            .filter(F.col("found") >= F.least(F.lit(2), "terms"))
+            .join(keys.filter("seed = 0").select("hash", "phrase"), "hash").select("doc_id", "phrase", "start"))
 
 
 def match_phrases(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS, slop: int = 0,
