@@ -13,6 +13,7 @@ from stratum.sources.tables import read_table
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Rows per Arrow batch for operators on texts: whole documents are large rows.
 TEXT_BATCH_ROWS = 2000
+LARGE_GROUPS = 1000
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,6 +59,17 @@ def draw_texts(rows: DataFrame, group: str, share: Column, seed: int) -> DataFra
             .dropDuplicates([group, "_hash"]).drop("_hash"))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """Left join of ``rows`` with ``groups``, one row per ``key`` whose ``size`` counts its rows among ``total``.
+
+    A group of more than a thousandth of all rows is joined by broadcast, as there are fewer than a thousand of
+    them; so no group, however large, lands in one task.
+    """
+    large = F.col(size) * LARGE_GROUPS > total
+    hot, others = F.broadcast(groups.filter(large)), groups.filter(~large)
+    return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(others, key, "left"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (src, dst); a component is named by its
     smallest node.
