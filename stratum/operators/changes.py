@@ -33,6 +33,18 @@ def set_where(df: DataFrame, condition: Column, values: Mapping[str, Column]) ->
                        for c in df.columns])
 
 
+def version_difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that only one of two versions of a table has: ``change`` ('removed' or 'added') and the row.
+
+    A row that stands m times in one version and n times in the other comes |m - n| times.  NULL equals NULL.
+    """
+    columns = old.columns
+    both = old.withColumn("_n", F.lit(-1)).unionByName(new.withColumn("_n", F.lit(1)))
+    changed = both.groupBy(*columns).agg(F.sum("_n").alias("_n")).filter("_n != 0")
+    times = F.explode(F.sequence(F.lit(1).cast("long"), F.abs("_n")))
+    return changed.withColumn("_copy", times).select(F.when(F.col("_n") < 0, "removed").otherwise("added").alias("change"), *columns)
+
+
 def update_from_lookup(df: DataFrame, lookup: DataFrame, key: str, column: str,
                        new_value: str) -> DataFrame:
     """Set ``column`` from ``lookup.new_value`` where the key matches and the value is not NULL.

@@ -1,4 +1,4 @@
-"""Trees stored as (node, parent) adjacency lists: depth, root and subtree sizes.
+"""Trees stored as (node, parent) adjacency lists: depth, root, subtree sizes and number ranges.
 
 ``tree_levels`` uses pointer doubling: every node keeps a pointer to an
 ancestor and the distance to it, and each round replaces the pointer with the
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratum.operators.keys import running_total
 from stratum.session import reliable_checkpoint
 
 
@@ -71,3 +72,28 @@ def subtree_totals(levels: DataFrame, node: str, parent: str) -> DataFrame:
     return state.join(direct, state["_n"] == direct["_of"], "left").select(
         F.col("_n").alias(node), F.coalesce("direct_reports", F.lit(0)).alias("direct_reports"),
         (F.col("_size") - 1).alias("all_reports"), F.col("_height").cast("int").alias("max_depth_below"))
+
+
+def tree_intervals(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+    """``(node, first_number, last_number, members)`` for every node whose parent chain reaches a root.
+
+    Numbers run from 1 without gaps, and a node's members are exactly those with numbers from its first to its last:
+    a subtree is found by a range filter instead of a walk.  A node's first number follows its parent's after the
+    members of its earlier siblings, so it is a sum over the way to the root.  Adding the sums of ancestors doubles
+    the way covered in each round.  A parent may have any number of children, as they are summed in ranges.
+    """
+    levels = reliable_checkpoint(tree_levels(nodes, node, parent))
+    members = subtree_totals(levels, node, parent).select(F.col(node).alias("_n"), (F.col("all_reports") + 1).alias("_members"))
+    sized = levels.select(F.col(node).alias("_n"), F.col(parent).alias("_up")).join(members, "_n")
+    summed = running_total(sized, ["_up", "_n"], "_members", "_upto").withColumn("_before", F.col("_upto") - F.col("_members"))
+    # Roots come first in this order, so their sums start at 0.
+    starts = summed.filter("_up IS NOT NULL").groupBy(F.col("_up").alias("_of")).agg(F.min("_before").alias("_start"))
+    state = summed.join(starts, F.col("_up") == F.col("_of"), "left").select(
+        "_n", "_up", "_members", (F.col("_before") - F.coalesce("_start", F.lit(0)) + 1).alias("_first"))
+    state = reliable_checkpoint(state)
+    while not state.filter("_up IS NOT NULL").isEmpty():
+        above = state.select(F.col("_n").alias("_mid"), F.col("_up").alias("_next"), F.col("_first").alias("_add"))
+        state = reliable_checkpoint(state.join(above, F.col("_up") == F.col("_mid"), "left").select(
+            "_n", F.col("_next").alias("_up"), "_members", (F.col("_first") + F.coalesce("_add", F.lit(0))).alias("_first")))
+    return state.select(F.col("_n").alias(node), F.col("_first").alias("first_number"),
+                        (F.col("_first") + F.col("_members") - 1).alias("last_number"), F.col("_members").alias("members"))

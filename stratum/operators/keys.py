@@ -1,4 +1,4 @@
-"""Gap-free surrogate keys and next-free business numbers."""
+"""Gap-free surrogate keys, running totals over whole tables and next-free business numbers."""
 
 from __future__ import annotations
 
@@ -49,6 +49,22 @@ def surrogate_key(df: DataFrame, order: Sequence[Column | str], name: str,
             .drop("_part", "_pos", "_offset"))
 
 
+def running_total(df: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the row and all rows before it in ``order``.
+
+    The rows are cut into ranges of ``order``.  Each range is summed on its own, and the totals of all earlier
+    ranges, one row per range, are added.  ``order`` must be unique over the rows; NULL values count as 0.
+    """
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = reliable_checkpoint(df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id()))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part").agg(F.sum(value).alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.withColumn(name, F.coalesce(F.sum(value).over(within), F.lit(0)))
+            .join(F.broadcast(offsets), "_part").withColumn(name, F.col(name) + F.col("_before")).drop("_part", "_before"))
+
+
 def next_numbers(existing_max: Column, position: Column, prefix: str, digits: int) -> Column:
     """Business numbers ``prefix`` + (max + position), zero-padded to ``digits``."""
     value = (existing_max + position).cast("string")

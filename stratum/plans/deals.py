@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.expressions import ratio
+from stratum.operators.fuzzy import fold_name, similar_names
 from stratum.sources.tables import read_table
 
 MONTH_COLUMNS = ("jan", "feb", "mar", "apr", "may", "jun",
@@ -265,13 +266,6 @@ def lead_to_deal_days(spark: SparkSession, tables_dir: str, max_days: int = 30)
                              read_table(spark, tables_dir, "won_deals"), max_days)
 
 
-__all__ = [
-    "region_state_sales_rollup", "leads_monthly_trend", "monthly_leads_sales_report",
-    "quota_attainment", "persons_without_sale", "city_sales_by_month",
-    "region_sales_by_month", "category_sales_by_month_name", "lead_to_deal_days",
-]
-
-
 # ---------------------------------------------------------------- people and follow-up
 
 def sales_person_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,3 +305,17 @@ def deal_amount_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         amount_text(F.col("sales")).alias("sales_text"),
         F.when(share.isNotNull(), F.concat(F.format_string("%.1f", share), F.lit("%"))).alias("share_text"),
         F.rpad(F.coalesce("sales_person", F.lit("(none)")), 20, ".").alias("label"))
+
+
+def match_customer_names(typed: DataFrame, leads: DataFrame) -> DataFrame:
+    """``(typed_name, cust_id, edit_distance)``: the leads whose names are closest to names typed by hand.
+
+    Names may be two typing errors apart; outer spaces, case and accents do not count.  All leads at the smallest
+    distance are listed, and a name without a lead that close has one row with NULLs.  ``typed`` has the column
+    ``typed_name``; names that are equal as they stand are listed once.
+    """
+    wanted = typed.select("typed_name").distinct().withColumn("_typed", fold_name("typed_name"))
+    known = leads.select("cust_id", fold_name("cust_name").alias("_name")).distinct()
+    close = similar_names(wanted.select("_typed"), known.select("_name"))
+    found = close.join(known, F.col("name") == F.col("_name")).select("typed", "cust_id", "edit_distance")
+    return wanted.join(found, F.col("_typed") == F.col("typed"), "left").select("typed_name", "cust_id", "edit_distance").distinct()

@@ -8,12 +8,15 @@ per term) instead of joining terms to a calendar table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.expressions import age_years, ratio
 from stratum.operators.cohorts import retention, with_first_seen, year_end_periods
 from stratum.operators.sequences import break_ids, chunked_runs, sandwiches
+from stratum.operators.survival import survival_table
 from stratum.sources.tables import read_table
 
 ID = "id_bioguide"
@@ -145,3 +148,19 @@ def latest_term_party(spark: SparkSession, tables_dir: str, party: str = "Harbor
         F.max(F.struct(*TERM_ORDER, "party", "state")).alias("_l"))
     return latest.filter(F.col("_l.party") == party).select(
         ID, F.col("_l.term_start").alias("last_term_start"), F.col("_l.state").alias("state"))
+
+
+def legislator_service_survival(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Share of legislators still in service after each number of whole years.
+
+    Service runs from the first term's start to the last term's end.  If that end is after ``as_of``, missing or before
+    its start, the service is unfinished and counts for as long as it is known.
+    """
+    day = F.lit(as_of)
+    last = F.max(F.struct("term_start", "term_number", "term_end"))
+    served = read_table(spark, tables_dir, "legislator_terms").filter(F.col("term_start") <= day).groupBy("id_bioguide").agg(
+        F.min("term_start").alias("first"), last.alias("last")).select("first", "last.term_start", "last.term_end")
+    unknown = F.col("term_end").isNull() | (F.col("term_end") < F.col("term_start"))
+    until = F.when(unknown, F.col("term_start")).otherwise(F.least("term_end", day))
+    spells = served.select(age_years("first", until).alias("years"), (~unknown & (F.col("term_end") <= day)).alias("over"))
+    return survival_table(spells, "years", F.col("over")).withColumnRenamed("ended", "left_office")

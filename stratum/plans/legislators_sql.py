@@ -121,3 +121,20 @@ WITH l AS (
   FROM {_TERMS} x)
 SELECT id_bioguide, term_start AS last_term_start, state FROM l WHERE rn = 1 AND party = 'Harbor'
 """
+
+LEGISLATOR_SERVICE_SURVIVAL_SQL = """
+WITH served AS (
+  SELECT id_bioguide, min(term_start) AS first, max((term_start, term_number, term_end)) AS last
+  FROM legislator_terms WHERE term_start <= DATE '2025-01-01' GROUP BY 1),
+ends AS (SELECT first, last[1] AS s, last[3] AS e FROM served),
+known AS (
+  SELECT first, coalesce(e >= s AND e <= DATE '2025-01-01', false) AS over,
+         CASE WHEN e >= s THEN least(e, DATE '2025-01-01') ELSE s END AS until FROM ends),
+spells AS (
+  SELECT year(until) - year(first) - ((month(until), day(until)) < (month(first), day(first)))::INT AS years, over FROM known),
+counts AS (
+  SELECT years, count(*) FILTER (over) AS left_office, count(*) FILTER (NOT over) AS unfinished FROM spells GROUP BY 1),
+risk AS (SELECT *, sum(left_office + unfinished) OVER (ORDER BY years DESC) AS at_risk FROM counts)
+SELECT years, at_risk::BIGINT AS at_risk, left_office, unfinished,
+       (SELECT product(1 - r.left_office / r.at_risk) FROM risk r WHERE r.years <= risk.years) AS share_remaining
+FROM risk"""

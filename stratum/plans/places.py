@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.operators.spatial import count_within
 from stratum.sources.tables import read_table
 
 _NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
@@ -45,3 +46,9 @@ def accident_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
             .filter("cell_lat IS NOT NULL").groupBy("cell_lat", "cell_lon")
             .agg(F.count(F.lit(1)).alias("accidents"), F.count_if("fatal").alias("fatal_accidents"),
                  F.coalesce(F.sum("casualty_count"), F.lit(0)).cast("long").alias("casualties")))
+
+
+def accident_neighbours(spark: SparkSession, tables_dir: str, metres: float = 250.0) -> DataFrame:
+    """How many other accidents happened within ``metres`` of each accident; NULL for one without a point."""
+    return count_within(accident_points(spark, tables_dir), "latitude", "longitude", metres, "neighbours").select(
+        "accident_id", "neighbours")

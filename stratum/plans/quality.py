@@ -16,6 +16,8 @@ from stratum.operators.quality import (
     value_domains,
 )
 from stratum.plans.warehouse import DEFAULT_AS_OF, silver_erp_customers, silver_erp_locations
+from stratum.operators.profiles import merge_profiles, profile_columns
+from stratum.sources.store import TableStore
 from stratum.sources.tables import PROJECT_TABLES, WAREHOUSE_SOURCES, Tables
 
 # Business keys of the raw sources.
@@ -126,3 +128,13 @@ def reconcile_customer_sources(spark: SparkSession, tables_dir: str) -> DataFram
     flags = found.filter("customer_number IS NOT NULL").groupBy("customer_number").agg(
         *[F.max(flag).alias(flag) for flag in sources])
     return flags.filter("NOT (in_crm AND in_erp_customers AND in_erp_locations)")
+
+
+def store_profile(store: TableStore, delivery: DataFrame, batch: str) -> None:
+    """Profile the columns of one delivery of a table; profiling it again replaces its profile."""
+    store.replace_batches("column_profiles", profile_columns(delivery).withColumn("batch", F.lit(batch)))
+
+
+def merged_profile(store: TableStore) -> DataFrame:
+    """The profile of a whole table from the stored profiles of its deliveries; no delivery is read."""
+    return merge_profiles(store.read("column_profiles"))

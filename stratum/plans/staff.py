@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.expressions import months_between_whole, ratio
-from stratum.operators.hierarchy import subtree_totals, tree_levels
+from stratum.operators.hierarchy import subtree_totals, tree_intervals, tree_levels
 from stratum.operators.keys import global_rank
 from stratum.operators.sequences import break_ids
 from stratum.operators.statistics import exact_median_by
@@ -41,6 +41,11 @@ def staff_top_manager(spark: SparkSession, tables_dir: str) -> DataFrame:
         "emp_id", F.col("root").alias("root_id"), "root_name", "level")
 
 
+def staff_tree_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbers of all employees, such that everyone below a manager is in the range of the manager's numbers."""
+    return tree_intervals(read_table(spark, tables_dir, "staff"), "emp_id", "mgr_id")
+
+
 def staff_span_of_control(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct reports, all reports and deepest level below, for every manager."""
     totals = subtree_totals(_levels(spark, tables_dir), "emp_id", "mgr_id")

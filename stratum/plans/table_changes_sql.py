@@ -22,3 +22,12 @@ WITH l AS (SELECT DISTINCT cust_id, strip_accents(lower(trim(cust_name, ' '))) A
 SELECT l.cust_id, d.cust_name, d.sp_assigned, d.category, d.order_date, d.sales_amt
 FROM won_deals d JOIN l ON strip_accents(lower(trim(d.cust_name, ' '))) = l.name
 """
+
+DEAL_CHANGE_LOG_SQL = """
+WITH owners AS (SELECT DISTINCT cust_id, sp_assigned AS owner FROM leads WHERE sp_assigned IS NOT NULL),
+new_deals AS (
+  SELECT cust_id, cust_name, coalesce(owner, sp_assigned) AS sp_assigned, category, order_date, sales_amt
+  FROM won_deals LEFT JOIN owners USING (cust_id) WHERE sales_amt IS NULL OR sales_amt >= 0),
+old_deals AS (SELECT cust_id, cust_name, sp_assigned, category, order_date, sales_amt FROM won_deals)
+SELECT 'removed' AS change, * FROM (SELECT * FROM old_deals EXCEPT ALL SELECT * FROM new_deals)
+UNION ALL SELECT 'added', * FROM (SELECT * FROM new_deals EXCEPT ALL SELECT * FROM old_deals)"""

@@ -29,7 +29,7 @@ from stratum.operators.cleansing import (
     repair_sales_and_price,
 )
 from stratum.operators.keys import surrogate_key
-from stratum.sources.tables import Tables
+from stratum.sources.tables import Tables, table_path
 
 # Defaults for the load time stamped on silver rows and the date against which
 # birth dates are judged; callers pass their own for a real load.
@@ -363,6 +363,51 @@ class Warehouse:
         return gold_fact_sales(sales, self.dim_products, self.dim_customers, PRODUCT_ATTRIBUTES)
 
 
+class StoredGold(Warehouse):
+    """The gold layer read from its stored tables, for reports that need not cleanse and number everything again.
+
+    Reports on silver or raw tables need a folder of raw tables and fail here.
+    """
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        return self.raw.dim_customers
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return self.raw.dim_products
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        return self.raw.fact_sales
+
+    def fact_sales_between(self, ranges: Sequence[tuple[dt.date, dt.date]]) -> DataFrame:
+        inside = F.lit(False)
+        for start, end in ranges:
+            inside = inside | F.col("order_date").between(F.lit(start), F.lit(end))
+        return self.fact_sales.filter(inside)
+
+    def sales_lines(self, ranges: Sequence[tuple[dt.date, dt.date]] | None = None,
+                    attributes: tuple[str, ...] = PRODUCT_ATTRIBUTES, customer_id: bool = False) -> DataFrame:
+        """Fact lines with product attributes; ``customer_id`` is NULL for customers without a gold row."""
+        lines = self.fact_with_products(ranges, attributes)
+        if customer_id:
+            lines = lines.join(self.dim_customers.select("customer_key", "customer_id"), "customer_key", "left")
+        return lines.drop("customer_key")
+
+    def fact_with_products(self, ranges: Sequence[tuple[dt.date, dt.date]] | None = None,
+                           attributes: tuple[str, ...] = PRODUCT_ATTRIBUTES) -> DataFrame:
+        lines = self.fact_sales if ranges is None else self.fact_sales_between(ranges)
+        return lines.join(self.dim_products.select("product_key", *attributes), "product_key", "left") if attributes else lines
+
+
+def warehouse_of(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """The warehouse in a folder: its stored gold tables if it holds any, or else built from its raw tables."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, "fact_sales"))
+    stored = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    return (StoredGold if stored else Warehouse)(spark, tables_dir)
+
+
 def _yyyymmdd(d: dt.date) -> int:
     return d.year * 10000 + d.month * 100 + d.day
 

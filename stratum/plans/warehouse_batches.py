@@ -21,6 +21,7 @@ from stratum.plans.warehouse import (
     silver_crm_sales,
 )
 from stratum.plans.warehouse_build import in_parallel, merge_customers
+from stratum.session import reliable_checkpoint
 from stratum.sources.store import TableStore
 
 REFERENCE_TABLES = ("crm_prd_info", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2")
@@ -43,18 +44,13 @@ def keep_customer_keys(customers: DataFrame, stored: DataFrame | None) -> DataFr
     return customers.join(keys, "customer_id").unionByName(new.withColumn("customer_key", F.col("customer_key") + last))
 
 
-def _write_batches(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
-    """Replace the batches that ``rows`` holds, and no others; returns the whole stored table."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(store.path(name)))
-    return store.spark.read.schema(rows.schema).parquet(store.path(name))
-
-
-def _batches_to_write(lines: DataFrame, fact: DataFrame, customers: DataFrame) -> list[str]:
-    """Batches without facts, and those with lines whose customer has become known since."""
+def _batches_to_write(lines: DataFrame, fact: DataFrame, customers: DataFrame, batch: str) -> DataFrame:
+    """The new batch, batches without facts, and those with lines whose customer has become known since."""
     missing = lines.select("batch").distinct().join(fact.select("batch").distinct(), "batch", "left_anti")
-    now_known = (fact.filter("customer_key IS NULL").join(customers, "customer_id", "left_semi").select("batch"))
-    return [r.batch for r in missing.unionByName(now_known).distinct().collect()]
+    now_known = fact.filter("customer_key IS NULL").join(customers, "customer_id", "left_semi").select("batch")
+    new = lines.sparkSession.range(1).select(F.lit(batch).alias("batch"))
+    # Stored first, as the facts that it is read from are replaced.
+    return reliable_checkpoint(missing.unionByName(now_known).unionByName(new).distinct())
 
 
 def load_batch(silver: TableStore, gold: TableStore, customers: DataFrame, sales: DataFrame, batch: str,
@@ -67,8 +63,7 @@ def load_batch(silver: TableStore, gold: TableStore, customers: DataFrame, sales
     if silver.exists("crm_cust_info"):
         people = merge_customers(silver.read("crm_cust_info"), people)
     people = silver.replace("crm_cust_info", people)
-    lines = _write_batches(silver, "crm_sales_details",
-                           silver_crm_sales(sales, load_ts).withColumn("batch", F.lit(batch)))
+    lines = silver.replace_batches("crm_sales_details", silver_crm_sales(sales, load_ts).withColumn("batch", F.lit(batch)))
     attributes = customer_attributes(people, silver.read("erp_cust_az12"), silver.read("erp_loc_a101"))
     stored = gold.read("dim_customers") if gold.exists("dim_customers") else None
     dim_customers = gold.replace("dim_customers", keep_customer_keys(attributes, stored))
@@ -79,6 +74,5 @@ def load_batch(silver: TableStore, gold: TableStore, customers: DataFrame, sales
 
     if gold.exists("fact_sales"):
         fact = gold.spark.read.schema(facts(lines).schema).parquet(gold.path("fact_sales"))
-        batches = _batches_to_write(lines, fact, dim_customers.select("customer_id"))
-        lines = lines.filter(F.col("batch").isin([batch, *batches]))
-    return _write_batches(gold, "fact_sales", facts(lines)).select(*FACT_COLUMNS)
+        lines = lines.join(_batches_to_write(lines, fact, dim_customers.select("customer_id"), batch), "batch", "left_semi")
+    return gold.replace_batches("fact_sales", facts(lines)).select(*FACT_COLUMNS)

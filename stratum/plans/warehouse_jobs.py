@@ -2,7 +2,8 @@
 
 Each job takes ``(spark, tables_dir, **parameters)`` where ``tables_dir`` holds
 the raw source tables; the silver and gold layers are derived from them by
-``stratum.plans.warehouse.Warehouse``.  Parameters have defaults so a job can
+``stratum.plans.warehouse.Warehouse``.  Reports on the gold layer also take a folder of
+stored gold tables, and then read nothing else.  Parameters have defaults so a job can
 run as is; callers pass their own years, dates and categories.
 """
 
@@ -26,7 +27,7 @@ from stratum.operators.changes import set_where
 from stratum.operators.statistics import exact_median_by
 from stratum.plans.deals import MONTH_COLUMNS
 from stratum.plans import warehouse
-from stratum.plans.warehouse import DEFAULT_AS_OF, Warehouse, year_range
+from stratum.plans.warehouse import DEFAULT_AS_OF, Warehouse, warehouse_of, year_range
 from stratum.session import scratch_path
 from stratum.sources.store import TableStore
 
@@ -34,8 +35,7 @@ DEFAULT_YEAR = 2023
 DEFAULT_YEARS = (2023, 2024)
 
 
-def _wh(spark: SparkSession, tables_dir: str) -> Warehouse:
-    return Warehouse(spark, tables_dir)
+_wh = warehouse_of
 
 
 def _stored(spark: SparkSession, store_dir: str | None, name: str, table: DataFrame) -> DataFrame:

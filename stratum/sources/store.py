@@ -86,6 +86,15 @@ class TableStore:
         df.write.mode("append").parquet(self.path(name))
         return self.read(name)
 
+    def replace_batches(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows``, whose column ``batch`` names their deliveries, in place of the same deliveries' earlier rows.
+
+        Other batches stay, so writing a batch again does no harm.  Returns the whole stored table.
+        """
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(self.path(name)))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
     def ensure(self, name: str, source: DataFrame) -> DataFrame:
         """The stored table ``name``, first copied from ``source`` if the store lacks it."""
         if not self.exists(name):

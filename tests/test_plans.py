@@ -4,10 +4,10 @@ import inspect
 
 import pytest
 
-from stratum.plans import deals, events, legislators, quality, retail, staff, warehouse_jobs
+from stratum.plans import deals, events, legislators, places, quality, retail, sales_insights, staff, warehouse_jobs
 from tests.conftest import _key, _norm
 
-MODULES = [deals, events, legislators, quality, retail, staff, warehouse_jobs]
+MODULES = [deals, events, legislators, places, quality, retail, sales_insights, staff, warehouse_jobs]
 # Operators that would mean per-row Python or a product of two inputs.
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
              "BroadcastNestedLoopJoin")
