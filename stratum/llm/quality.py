@@ -14,11 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.llm.language import held_out
-from stratum.llm.shared import distinct_texts, documents, draw_texts
+from stratum.llm.shared import distinct_texts, documents, draw_texts, store
 from stratum.llm.words import byte_gram_counts, text_bytes
 from stratum.sources.tables import read_table
 
@@ -26,7 +26,7 @@ PASSAGE_BYTES = 512
 GRAM_BITS = 9
 ENCODED, ATTENTION = 24, 12
 SAMPLE_DOCUMENTS = 3000
-SAMPLE_PASSAGES = 64
+SAMPLE_PASSAGES = 60_000
 GOOD = 0.7
 
 
@@ -101,31 +101,41 @@ class AttentionModel:
                     self.weights[k] -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, seed: int = 0) -> AttentionModel | None:
-    """Learn from ``text`` and ``label`` (0 or 1) of about ``sample`` different texts, drawn by a seeded hash.
+def draw_labelled(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS, seed: int = 0) -> DataFrame:
+    """``text`` and ``label`` (0 or 1) of about ``sample`` different texts, drawn by a seeded hash.
 
-    Of a sampled text, at most ``SAMPLE_PASSAGES`` passages, spread over all of it, are used in training.
-    Without rows of both labels nothing can be learned and None is returned.
+    ``labels`` has ``doc_id`` and ``label``.  The draw is made from ids, hashes and lengths; only the texts drawn are
+    read in full.  Both labels get half of the sample where they can fill it.  Texts are taken, in the order of their
+    hashes, until they have ``SAMPLE_PASSAGES`` passages together.
     """
-    labelled = labelled.filter("label IN (0, 1)").select("text", F.col("label").cast("int"))
-    # Both labels get half of the sample where they can fill it.
+    size = F.ceil(F.octet_length(F.coalesce("text", F.lit(""))) / PASSAGE_BYTES)
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text"), size.alias("passages"))
+    labelled = store(hashed.join(labels.filter("label IN (0, 1)").select("doc_id", F.col("label").cast("int")), "doc_id"),
+                     "labelled-hashes")
     counts = distinct_texts(labelled, "label")
-    if len(counts) < 2:
-        return None
-    share = F.when(F.col("label") == 1, sample / 2 / counts[1]).otherwise(sample / 2 / counts[0])
+    share = F.when(F.col("label") == 1, sample / 2 / max(counts.get(1, 1), 1)).otherwise(sample / 2 / max(counts.get(0, 1), 1))
+    # The sample is small, so one task can add up its passages.
+    upto = F.sum("passages").over(Window.orderBy(F.xxhash64("text"), "doc_id"))
+    drawn = draw_texts(labelled, "label", share, seed).withColumn("upto", upto).filter(F.col("upto") <= SAMPLE_PASSAGES)
+    return docs.select("doc_id", "text").join(F.broadcast(drawn.select("doc_id", "label")), "doc_id").select("text", "label")
+
+
+def train(labelled: DataFrame, seed: int = 0) -> AttentionModel | None:
+    """Learn from every row of ``labelled``, which has ``text`` and ``label`` (0 or 1); one task fits the model.
 
+    Without rows of both labels nothing can be learned and None is returned.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
                 x, first = passages(part.column(0))
-                rows = []
-                for a, b in zip(first[:-1], first[1:], strict=True):
-                    chosen = np.unique(np.linspace(a, b - 1, min(b - a, SAMPLE_PASSAGES)).astype(int))
-                    rows.append(x[chosen].astype(np.float16).tobytes())
+                rows = [x[a:b].astype(np.float16).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
                 yield pa.record_batch([pa.array(rows, pa.binary()), part.column(1)], names=["passages", "label"])
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
+        if group["label"].nunique() < 2:
+            return pd.DataFrame({"name": [], "shape": [], "value": []}, dtype=object)
         bags = [np.frombuffer(b, np.float16).reshape(-1, 1 << GRAM_BITS) for b in group["passages"]]
         model = AttentionModel.new(seed)
         model.fit(np.concatenate(bags).astype(np.float32), np.append(0, np.cumsum([len(b) for b in bags])),
@@ -133,7 +143,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, seed: int = 0) ->
         return pd.DataFrame({"name": list(model.weights), "shape": [list(v.shape) for v in model.weights.values()],
                              "value": [v.astype(np.float64).tobytes() for v in model.weights.values()]})
 
-    rows = (draw_texts(labelled, "label", share, seed).mapInArrow(encode, "passages binary, label int")
+    rows = (labelled.select(F.col("text").cast("string"), F.col("label").cast("int")).mapInArrow(encode, "passages binary, label int")
             .withColumn("task", F.lit(0)).groupBy("task").applyInPandas(fit, "name string, shape array<int>, value binary").collect())
     return AttentionModel({r["name"]: np.frombuffer(r["value"]).reshape(r["shape"]) for r in rows}) if rows else None
 
@@ -158,6 +168,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document, learned from three quarters of the labelled ones."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = train(docs.join(labels, "doc_id").filter(~held_out(4, 2)))
+    model = train(draw_labelled(docs.filter(~held_out(4, 2)), labels))
     return score_quality(docs, model).select(
         "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
