@@ -10,9 +10,12 @@ links count once for every row that has it, and the measures are joined back to
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +24,15 @@ from pyspark.sql import functions as F
 
 from stratum.llm.shared import documents, join_groups, store
 
-PIECE_CHARS = 50_000  # longer texts are tokenised in pieces, as tokenizers need much memory per token
-BATCH_CHARS = 500_000
-ALIGNED = ("key binary, copies long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary")
+BLOCK_CHARS = 1_000_000
+KNOWN_WORDS = 300_000
+LONG_WORD = 100
+ALIGNED = "key binary, copies long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
+# A single space between other characters.  Both tokenizers begin a token there.
+WORD_BREAK = re.compile(r" (?=\S)(?<=\S )")
+
+# How byte-level tokenizers of this kind cut texts before they look for tokens.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -34,19 +43,12 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Vocabulary:
-    """The bytes, their number, and the decimal id of every token, for lookups by id."""
-
-    def __init__(self, tokens: list[bytes]):
-        self.tokens = tokens
-        self.sizes = np.array([len(t) for t in tokens], np.int64)
-
-    def spells(self, ids: np.ndarray, text: bytes) -> bool:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist())) == text
-
-
 class TokenizerPair:
-    """A byte-level BPE tokenizer (A) and a sentence-piece one (B), which puts a space before every text."""
+    """A byte-level BPE tokenizer (A) and a sentence-piece one (B), which puts a space before every text.
+
+    As tokens of both begin at every single space, a text is aligned word by word.  Each distinct word is tokenised
+    and aligned once; the table starts anew when it holds ``KNOWN_WORDS``.
+    """
 
     def __init__(self, path_a: str, path_b: str):
         from sentencepiece import SentencePieceProcessor
@@ -55,66 +57,88 @@ class TokenizerPair:
         self.a, self.b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
         self.a.encode_special_tokens = True  # their strings inside a text are plain text
         alphabet = _byte_alphabet()
-        by_id = {i: token for token, i in self.a.get_vocab().items()}
-        self.vocab_a = Vocabulary([bytes(alphabet.get(c, 32) for c in by_id.get(i, "")) for i in range(max(by_id) + 1)])
+        spelt = {i: bytes(alphabet[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items()}
         pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.get_piece_size())]
-        self.vocab_b = Vocabulary([bytes([int(p[3:5], 16)]) if byte else p.replace("▁", " ").encode()
-                                   for p, byte in pieces])
-        sizes = len(self.vocab_a.tokens), len(self.vocab_b.tokens)
+        self.bytes_a = [spelt.get(i, b"") for i in range(max(spelt) + 1)]
+        self.bytes_b = [bytes([int(p[3:5], 16)]) if byte else p.replace("▁", " ").encode() for p, byte in pieces]
+        sizes = len(self.bytes_a), len(self.bytes_b)
         if sizes[0] * sizes[1] > 2**32:
             raise ValueError("the vocabularies are too large for links of 32 bits")
-        # What follows a token in the description of the groups: "," or "|" after A, "," or ";" after B.
-        self.written = [f"{i}{mark}".encode() for n, marks in zip(sizes, (",|", ",;"), strict=True)
-                        for mark in marks for i in range(n)]
-        self.first_written = np.cumsum([0, sizes[0], sizes[0], sizes[1]])
-
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Ids of A for a space and the text, and ids of B for the text."""
-        pieces = [pieces_of(text) for text in texts]
-        flat = [p for own in pieces for p in own]
-        coded_a = [e.ids for e in self.a.encode_batch_fast([" " + p for p in flat], add_special_tokens=False)]
-        coded_b = self.b.encode(flat, num_threads=1)
-        out, at = [], 0
-        for own in pieces:
-            out.append(tuple(np.array([i for ids in coded[at:at + len(own)] for i in ids], np.int64)
-                             for coded in (coded_a, coded_b)))
-            at += len(own)
+        if any(b" " in piece.lstrip(b" ") for piece in self.bytes_b):
+            raise ValueError("a token of the second vocabulary reaches over a space")
+        self.plain = self._plain_words(spelt)
+        # Every id with what may follow it in the description of the groups.
+        self.written = [f"{i}{mark}" for n, marks in zip(sizes, (",|", ",;"), strict=True) for mark in marks for i in range(n)]
+        self.known: dict[str, tuple | None] = {}
+
+    def _plain_words(self, spelt: dict[int, bytes]) -> Callable[[str], list[int]]:
+        """Ids of A for a short word.  If A's ids follow the order of its merges, they serve as ranks for a library
+        that is several times faster on single words."""
+        from tiktoken import Encoding
+
+        merges = json.loads(self.a.to_str())["model"]["merges"]
+        ids = [self.a.token_to_id("".join(m) if isinstance(m, list) else m.replace(" ", "")) for m in merges]
+        if ids != sorted(ids):
+            return lambda word: self.a.encode(word, add_special_tokens=False).ids
+        ranks = {token: i for i, token in spelt.items()}
+        return Encoding("plain words", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def align(self, texts: list[str]) -> list[tuple[int, int, int, str, bytes]]:
+        """Per text: numbers of tokens of A and B and of groups, the groups' digest, and the links."""
+        words = [WORD_BREAK.split(text) for text in texts]
+        new = set().union(*words) - self.known.keys()
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known, new = {}, set().union(*words)
+        self._learn(list(new))
+        out = [self._text(text, own) for text, own in zip(texts, words, strict=True)]
+        for word in new:
+            if len(word) > LONG_WORD:
+                del self.known[word]
         return out
 
-    def align(self, text: str, a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, str, np.ndarray]:
-        """Numbers of tokens and groups, the groups' digest, and linked ids as ``a * size of B + b``."""
-        whole = b" " + text.encode()
-        if not (text and self.vocab_a.spells(a, whole) and self.vocab_b.spells(b, whole)):
-            return 0, 0, 0, "", np.zeros(0, np.int64)
-        ends_a, ends_b = np.cumsum(self.vocab_a.sizes[a]), np.cumsum(self.vocab_b.sizes[b])
-        _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+    def _text(self, text: str, words: list[str]) -> tuple[int, int, int, str, bytes]:
+        parts = list(map(self.known.__getitem__, words))
+        if not text or None in parts:
+            return 0, 0, 0, "", b""
+        n_a, n_b, groups, links = zip(*parts, strict=True)
+        joined = b"".join(links)
+        return sum(n_a), sum(n_b), len(joined) // 4, hashlib.sha256("".join(groups)[:-1].encode()).hexdigest(), joined
+
+    def _learn(self, words: list[str]) -> None:
+        """Put numbers of tokens, groups and links (``a * size of B + b``) of ``words`` into the table, or None if
+        their tokens spell something else."""
+        coded_a = [self.plain(" " + w) if len(w) <= LONG_WORD else self.a.encode(" " + w, add_special_tokens=False).ids
+                   for w in words]
+        coded_b = self.b.encode(words, num_threads=1)
+        if not self._spell(words, coded_a, coded_b):
+            good = [self._spell([w], [a], [b]) for w, a, b in zip(words, coded_a, coded_b, strict=True)]
+            self.known |= {w: None for w, fits in zip(words, good, strict=True) if not fits}
+            words, coded_a, coded_b = (list(compress(x, good)) for x in (words, coded_a, coded_b))
+        if not words:
+            return
+        # All words at once, as if they were one text: tokens of both end where a word ends.
+        a, b = (np.fromiter(chain.from_iterable(coded), np.int64) for coded in (coded_a, coded_b))
+        size_a, size_b = np.array([len(t) for t in self.bytes_a]), np.array([len(t) for t in self.bytes_b])
+        _, last_a, last_b = np.intersect1d(np.cumsum(size_a[a]), np.cumsum(size_b[b]), assume_unique=True, return_indices=True)
         # Tokens in the order in which the groups list them: A's of the first group, B's of it, and so on.
-        group_a = np.searchsorted(last_a, np.arange(len(a)))
-        group_b = np.searchsorted(last_b, np.arange(len(b)))
-        codes = np.empty(len(a) + len(b), np.int64)
+        listed = np.empty(len(a) + len(b), np.int64)
         closes_a, closes_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-        closes_a[last_a], closes_b[last_b] = 1, 1
-        codes[np.arange(len(a)) + np.append(0, last_b + 1)[group_a]] = a + self.first_written[closes_a]
-        codes[np.arange(len(b)) + last_a[group_b] + 1] = b + self.first_written[2 + closes_b]
-        listed = b"".join(map(self.written.__getitem__, codes.tolist()))[:-1]
-        return len(a), len(b), len(last_a), hashlib.sha256(listed).hexdigest(), a[last_a] * len(self.vocab_b.tokens) + b[last_b]
-
-
-def pieces_of(text: str) -> list[str]:
-    """Cut a long text before words, leaving out the space there, which both tokenizers add again.
-
-    No token reaches over the space between two letters, so the pieces' tokens are the text's.
-    """
-    out, at = [], 0
-    while len(text) - at > PIECE_CHARS:
-        cut = text.find(" ", at + PIECE_CHARS)
-        while 0 <= cut < len(text) - 1 and not (text[cut - 1].isalpha() and text[cut + 1].isalpha()):
-            cut = text.find(" ", cut + 1)
-        if not 0 <= cut < len(text) - 1:
-            break
-        out.append(text[at:cut])
-        at = cut + 1
-    return [*out, text[at:]]
+        closes_a[last_a], closes_b[last_b] = len(size_a), len(size_b)
+        listed[np.arange(len(a)) + np.append(0, last_b + 1)[np.searchsorted(last_a, np.arange(len(a)))]] = a + closes_a
+        listed[np.arange(len(b)) + last_a[np.searchsorted(last_b, np.arange(len(b)))] + 1] = b + closes_b + 2 * len(size_a)
+        written = list(map(self.written.__getitem__, listed.tolist()))
+        links = (a[last_a] * len(size_b) + b[last_b]).astype(np.uint32).tobytes()
+        counts = [np.cumsum([0, *map(len, coded)]) for coded in (coded_a, coded_b)]
+        link_ends = (4 * np.searchsorted(last_a, counts[0])).tolist()
+        ends, counts = (counts[0] + counts[1]).tolist(), [c.tolist() for c in counts]
+        for i, word in enumerate(words):
+            self.known[word] = (counts[0][i + 1] - counts[0][i], counts[1][i + 1] - counts[1][i],
+                                "".join(written[ends[i]:ends[i + 1]]), links[link_ends[i]:link_ends[i + 1]])
+
+    def _spell(self, words: list[str], *coded: list[list[int]]) -> bool:
+        spelt = "".join([f" {w}" for w in words]).encode()
+        return all(b"".join(map(tokens.__getitem__, chain.from_iterable(ids))) == spelt
+                   for tokens, ids in zip((self.bytes_a, self.bytes_b), coded, strict=True))
 
 
 @lru_cache(1)
@@ -135,13 +159,14 @@ def align_texts(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
             at = 0
             while at < whole.num_rows:
                 texts: list[str] = []
-                while at + len(texts) < whole.num_rows and (not texts or sum(map(len, texts)) < BATCH_CHARS):
+                size = 0
+                while at + len(texts) < whole.num_rows and size < BLOCK_CHARS:
                     texts.append(whole.column(2)[at + len(texts)].as_py())
-                rows = [pair.align(t, *ids) for t, ids in zip(texts, pair.encode(texts), strict=True)]
-                columns = list(zip(*rows, strict=True))
+                    size += len(texts[-1])
+                columns = list(zip(*pair.align(texts), strict=True))
                 yield pa.record_batch([
                     *(whole.column(i).slice(at, len(texts)) for i in range(2)), *(pa.array(c, pa.int64()) for c in columns[:3]),
-                    pa.array(columns[3]), pa.array([links.astype(np.uint32).tobytes() for links in columns[4]], pa.binary())],
+                    pa.array(columns[3]), pa.array(columns[4], pa.binary())],
                     names=["key", "copies", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
                 at += len(texts)
 
@@ -200,7 +225,7 @@ def align_tokenizers(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     ``path_a`` and ``path_b`` must be readable on the driver and every worker.
     """
     aligned = store(align_texts(docs, path_a, path_b), "aligned-texts")
-    measures = store(measure_links(aligned, *link_counts(aligned), len(_worker_pair(path_a, path_b).vocab_b.tokens)), "alignment")
+    measures = store(measure_links(aligned, *link_counts(aligned), len(_worker_pair(path_a, path_b).bytes_b)), "alignment")
     rows = docs.select("doc_id", _key(F.col("text").cast("string")).alias("key"))
     return join_groups(rows, measures, "key", "copies", docs.count()).select(
         F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

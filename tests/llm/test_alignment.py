@@ -4,8 +4,6 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
-import pytest
-
 from stratum.llm import alignment
 
 SCHEMA = "doc_id long, text string, key int, copies string"
@@ -25,7 +23,7 @@ def plain(texts):
     for text in texts:
         a = pair.a.encode(f" {text or ''}", add_special_tokens=False).ids
         b = pair.b.encode(text or "")
-        spelt = [b"".join(v.tokens[i] for i in ids) for v, ids in ((pair.vocab_a, a), (pair.vocab_b, b))]
+        spelt = [b"".join(v[i] for i in ids) for v, ids in ((pair.bytes_a, a), (pair.bytes_b, b))]
         if not text or spelt != [f" {text}".encode()] * 2:
             rows.append((0, 0, [], ""))
             continue
@@ -34,10 +32,10 @@ def plain(texts):
         while rest_a or rest_b:
             if size_a <= size_b:
                 left.append(rest_a.pop(0))
-                size_a += len(pair.vocab_a.tokens[left[-1]])
+                size_a += len(pair.bytes_a[left[-1]])
             else:
                 right.append(rest_b.pop(0))
-                size_b += len(pair.vocab_b.tokens[right[-1]])
+                size_b += len(pair.bytes_b[right[-1]])
             if size_a == size_b:
                 groups.append(",".join(map(str, left)) + "|" + ",".join(map(str, right)))
                 links.append((left[-1], right[-1]))
@@ -64,11 +62,18 @@ def test_no_documents_and_no_ids(spark):
     assert [(r.doc_id, r.n_links, r.count_sum) for r in rows] == [(None, 2, 4)] * 2
 
 
-@pytest.mark.parametrize("text", ["It's a text, with (many) kinds 12 of   breaks. " * 30, "naïve café\t" * 40, "nospace" * 50,
-                                  " a" * 200, "word " * 1_000_000])
-def test_pieces_of_a_long_text_have_its_tokens(monkeypatch, text):
+def test_one_very_long_text_and_one_very_long_word(spark):
+    texts = ["It's a text, (really)\nwith  12 breaks. " * 2_000, "nospace" * 2_000, "word " * 1_000_000]
+    docs = spark.createDataFrame([(i, t, 1, "") for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: tuple(r)[1:] for r in alignment.align_tokenizers(docs, *paths()).collect()}
+    assert found[2][:4] == (1_000_001, 1_000_001, 1_000_001, 1_000_001)
+    expected = plain(texts[:2])
+    assert [found[i][:4] + found[i][6:] for i in range(2)] == [expected[i][:4] + expected[i][6:] for i in range(2)]
+
+
+def test_the_table_of_known_words_may_start_anew(monkeypatch):
     pair = alignment.TokenizerPair(*paths())
-    monkeypatch.setattr(alignment, "PIECE_CHARS", max(100, len(text) // 50))
-    pieces = pair.encode([text, "x"])
-    monkeypatch.setattr(alignment, "PIECE_CHARS", len(text))
-    assert [[ids.tolist() for ids in p] for p in pieces] == [[ids.tolist() for ids in p] for p in pair.encode([text, "x"])]
+    texts = [t or "" for t in TEXTS]
+    expected = pair.align(texts)
+    monkeypatch.setattr(alignment, "KNOWN_WORDS", 3)
+    assert [pair.align([t])[0] for t in texts] == expected
