@@ -2,6 +2,8 @@
 
 warehouse        silver rules and the gold star schema
 warehouse_jobs   reports on the gold layer
+sales_insights   margins, product classes, customer scores, the calendar and the quality gate
+places           routes between places and road accidents
 warehouse_build  stored bronze, silver and gold layers, customer merges
 quality          checks on the raw sources
 deals            lead and deal book reports
