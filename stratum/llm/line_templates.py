@@ -1,273 +1,213 @@
 """Drop lines that recur across documents, also where some of their fields differ.
 
-Texts meet on stretches: eight words in a row, or twice four that another word may stand between.  A line is
-dropped when stretches that earlier documents hold cover most of it, so changed fields stay open wherever
-they are.  Stretches run on over line breaks, so a passage may be broken into lines in any way.  In lines
-mainly of words, tokens with a digit are variable fields and are skipped.  In all other lines, such as rows
-of figures, every token counts and must be covered.  A line of 8 to 15 words has few stretches, so it also
-meets others on all its words but any two, or but one run of a quarter of them.
-
-Stretches are compared as hashes.  Those of several documents are stored in sorted arrays with the first
-document of each; a second pass over the texts looks them up in these files, which tasks map into memory.
+Lines go down a template tree of fixed depth: first by their number of tokens, then by their leading tokens.
+The earliest line of a leaf is its template.  A later line follows it if they differ in fields of a few tokens
+only; a longer run of new words is text of its own, and the line stays.  As fields can stand anywhere, a line
+also enters the tree by its other parts, the later ones counted from its end, and so meets lines that begin
+differently or have a token more.  Tokens with a digit are variable fields from the start.
+
+Rows of figures and lines of few tokens have no room for fields and are compared as they are.  Short lines
+also count together with those that follow, so a passage broken into short lines is found as one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache
-from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.mapped_arrays import map_array, write_array
-from stratum.llm.shared import documents, shared_folder
+from stratum.llm.shared import documents, join_groups, store
 from stratum.llm.words import INVERSE_BASE, mix, powers, split_words, text_bytes
 
-HALF = 4  # words on each side of an open one
-FEW_WORDS = 16  # lines of fewer words are also compared as a whole
-COVERED = 0.75
+LONG_LINE = 8  # tokens from which a line can be a template
 LONG_BYTES = 40  # a line of few tokens, as in a script without spaces, is long from here on
-BUCKET_BYTES = 16_000_000  # of text; about six million keys
-TASK_KEYS, TASK_TEXTS = 4_000_000, 60_000  # sorted at once before they are sent
-KEY_BITS = 48
-SHORT = np.uint64(1)  # lowest bit of the keys of short lines
-
-
-@dataclass
-class Lines:
-    """The lines of some texts that are not blank, and the keys on which they meet.
-
-    The first keys stand for the words ``low[i]:low[i] + HALF`` and ``high[i]:high[i] + HALF``, the others for
-    the whole lines ``owner``.
-    """
-
-    text: np.ndarray  # of each line
-    at: np.ndarray  # its number in the text, from 0
-    bounds: np.ndarray  # line i holds the words bounds[i]:bounds[i + 1]
-    needed: np.ndarray  # how many of them must be covered
-    low: np.ndarray
-    high: np.ndarray
-    owner: np.ndarray
-    keys: np.ndarray
-    key_text: np.ndarray
-
-    def recurring(self, known: np.ndarray) -> np.ndarray:
-        """Which lines recur, if ``known`` tells which keys an earlier document holds."""
-        size = self.bounds[-1] + 1
-        starts = np.concatenate([x[known[:len(x)]] for x in (self.low, self.high)])
-        marks = np.bincount(starts, minlength=size) - np.bincount(starts + HALF, minlength=size)
-        covered = np.append(0, np.cumsum(np.cumsum(marks) > 0))[self.bounds]
-        out = np.diff(covered) >= self.needed
-        out[self.owner[known[len(self.low):]]] = True
-        return out
-
-
-@cache
-def _open_words(count: int) -> np.ndarray:
-    """Factors by word and pattern that hash a line of ``count`` words without its open ones."""
-    runs = [range(a, a + size) for size in range(3, -(-count // 4) + 1) for a in range(count - size + 1)]
-    patterns = [(), *combinations(range(count), 1), *combinations(range(count), 2), *runs]
-    kept = np.ones((count, len(patterns)), bool)
-    for i, chosen in enumerate(patterns):
-        kept[list(chosen), i] = False
-    return np.where(kept, powers(count + 1)[np.cumsum(kept, 0)], np.uint64(0))
-
-
-def _key(sums: np.ndarray) -> np.ndarray:
-    return mix(sums) >> np.uint64(64 - KEY_BITS) & ~SHORT
-
-
-def find_lines(texts: pa.Array, long_line: int) -> Lines:
-    """The lines of some texts with all their keys."""
+PART = 8  # least tokens of a part that makes a leaf alone; smaller parts do so in pairs
+FIELD = 3  # most tokens of an open field
+FIXED = 0.75  # least share of a line's tokens that its template holds
+LINE_ROWS = "doc long, text_hash long, at array<int>, key long, short boolean, tokens binary, leaves array<long>"
+
+
+class _Runs:
+    """Hashes of runs of tokens, from sums over all tokens."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.down = powers(len(hashes) + 1, INVERSE_BASE)
+        self.sums = np.append(np.uint64(0), np.cumsum(hashes * powers(len(hashes) + 1)[:-1]))
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.down[start] + (end - start).astype(np.uint64))
+
+
+def _layout(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Into how many parts lines of ``count`` tokens are cut, and the tokens of each part."""
+    parts = np.left_shift(1, np.log2(np.maximum(count // PART, 4)).astype(np.int64))
+    return parts, count // parts
+
+
+def _leaves(runs: _Runs, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Leaves of the lines ``start[i]:end[i]`` and the line of each, in order of lines."""
+    count = end - start
+    layouts = [_layout(count), _layout(count + 1)]  # a line with one more token may be cut in another way
+    moved = (layouts[0][0] != layouts[1][0]) | (layouts[0][1] != layouts[1][1])
+    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for (parts, size), entered in zip(layouts, (np.ones(len(count), bool), moved), strict=True):
+        for number in np.unique(parts[entered]):
+            own = np.flatnonzero(entered & (parts == number))
+            i, width = np.arange(number), size[own][:, None]
+            first = np.where(i < number // 2, start[own][:, None] + i * width, end[own][:, None] - (number - i) * width)
+            part = runs(first, first + width) + (i + number).astype(np.uint64)
+            alone = size[own] >= PART
+            a, b = np.triu_indices(number, 1)
+            for chosen, leaf in ((alone, mix(part[alone])), (~alone, mix(mix(part[~alone][:, a]) + part[~alone][:, b]))):
+                keys.append(leaf.ravel())
+                owners.append(np.repeat(own[chosen], leaf.shape[1]))
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    return np.concatenate(keys)[order], owner[order]
+
+
+def _lists(values: pa.Array, owner: np.ndarray, rows: int, filled: np.ndarray) -> pa.Array:
+    """One list per row from values in order of their rows; null where not ``filled``."""
+    offsets = np.searchsorted(owner, np.arange(rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array(~filled))
+
+
+def find_lines(ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+    """A row for each line that is not blank, and one for each run of lines that begins with a short one."""
     words = split_words(texts)
     hashes = words.hashes(fold_case=False)
     digits = np.append(0, np.cumsum((words.data >= 0x30) & (words.data <= 0x39)))
     variable = digits[words.ends] > digits[words.starts]
-    breaks = np.append(0, np.cumsum(words.data == 0x0A))[words.starts]
+    breaks = np.append(0, np.cumsum(words.data == 0x0A))
     row = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    line = breaks + row  # grows with every line and every text
+    line = breaks[words.starts] + row  # grows with every line and every text
     first = np.flatnonzero(np.append(True, line[1:] != line[:-1]))[:len(line)]
     bounds = np.append(first, len(line))
     count, text = np.diff(bounds), row[first]
-    at = breaks[first] - _breaks_before(texts)[text]
-    worded = count - np.diff(np.append(0, np.cumsum(variable))[bounds])
-    worded = (worded >= long_line) & (2 * worded >= count)
-
-    # Lines of few tokens as they are.  Runs of one character do not make a line long.
-    short = np.flatnonzero(count < long_line)
-    varied = np.append(0, np.cumsum(words.data != np.append(np.zeros(3, np.uint8), words.data)[:-3]))
-    size = varied[words.ends[bounds[short + 1] - 1]] - varied[words.starts[first[short]]]
-    up, down = powers(len(line) + 1), powers(len(line) + 1, INVERSE_BASE)
-    sums = np.append(np.uint64(0), np.cumsum(hashes * up[:-1]))
-    whole = _key((sums[bounds[short + 1]] - sums[first[short]]) * down[first[short]] + np.uint64(5))
-    keys, owner = [whole | (size < LONG_BYTES)], [short]
-
-    counted = ~(variable & np.repeat(worded, count))
-    bounds = np.append(0, np.cumsum(counted))[bounds]
-    hashes, row, count = hashes[counted], row[counted], np.diff(bounds)
-    for n in range(long_line, FEW_WORDS):
-        own = np.flatnonzero(worded & (count == n))
-        factors = _open_words(n)
-        keys.append(_key((hashes[bounds[own][:, None] + np.arange(n)] @ factors).ravel() + np.uint64(9)))
-        owner.append(np.repeat(own, factors.shape[1]))
-
-    sums = np.append(np.uint64(0), np.cumsum(hashes * up[:len(hashes)]))
-    half = mix((sums[HALF:] - sums[:-HALF]) * down[:max(len(sums) - HALF, 0)])
-    low, high, stretches = [], [], []
-    for gap in (0, 1):
-        start = np.arange(max(len(half) - HALF - gap, 0))
-        start = start[row[start] == row[start + 2 * HALF + gap - 1]]
-        low.append(start)
-        high.append(start + HALF + gap)
-        stretches.append(_key(half[start] * np.uint64(3) + half[high[-1]]))
-    low, owner = np.concatenate(low), np.concatenate(owner)
-    return Lines(text, at, bounds, np.where(worded, COVERED * count, count), low, np.concatenate(high), owner,
-                 np.concatenate(stretches + keys), np.append(row[low], text[owner]))
-
-
-def _breaks_before(texts: pa.Array) -> np.ndarray:
-    """Line breaks in all texts before each one."""
-    data, offsets = text_bytes(texts)
-    return np.append(0, np.cumsum(data == 0x0A))[offsets[:-1]]
-
-
-def _bucket_bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket begins in ascending keys; buckets are equal ranges of keys."""
-    return np.searchsorted(keys, np.array([(b << KEY_BITS) // buckets for b in range(buckets + 1)], np.uint64))
-
-
-def _places(groups: np.ndarray) -> np.ndarray:
-    """Each item's place among the equal ones, for ordered items."""
-    first = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))[:len(groups)]
-    return np.arange(len(groups)) - np.repeat(first, np.diff(np.append(first, len(groups))))
-
-
-def _send_keys(batches: Iterator[pa.RecordBatch], buckets: int, long_line: int, most: int) -> Iterator[pa.RecordBatch]:
-    """Packed keys with their documents by bucket; the ``most`` smallest documents of a key tell all."""
-    keys, owners, ids = [], [], []
-
-    def rows() -> pa.RecordBatch:
-        names, place = np.unique(np.concatenate(ids), return_inverse=True)
-        pairs = np.sort(np.concatenate(keys) << np.uint64(16) | place.astype(np.uint64)[np.concatenate(owners)])
-        pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)]]
-        key = pairs >> np.uint64(16)
-        pairs = pairs[_places(key) < most]
-        key, doc = pairs >> np.uint64(16), (pairs & np.uint64(0xFFFF)).astype(np.uint16)
-        low, top = key.astype(np.uint32), (key >> np.uint64(32)).astype(np.uint16)
-        bounds = _bucket_bounds(key, buckets)
-        columns: list[list[bytes]] = [[], [], [], [], []]
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            used = np.bincount(doc[a:b], minlength=len(names)) > 0
-            inside = (np.cumsum(used) - 1)[doc[a:b]]
-            first = np.flatnonzero(_places(top[a:b]) == 0)  # ordered keys share their upper bits
-            repeats = np.diff(np.append(first, b - a))
-            for column, values in zip(columns, (low[a:b], top[a:b][first], repeats.astype(np.uint32),
-                                                inside.astype(np.uint16), names[used]), strict=True):
-                column.append(values.tobytes())
-        return pa.record_batch([pa.array(np.arange(buckets, dtype=np.int32)), *[pa.array(c, pa.binary()) for c in columns]],
-                               names=["bucket", "keys", "tops", "repeats", "docs", "names"])
-
-    for whole in batches:
-        for at in range(0, whole.num_rows, 512):
-            batch = whole.slice(at, 512)
-            lines = find_lines(batch.column(1), long_line)
-            keys.append(lines.keys)
-            owners.append(lines.key_text + sum(map(len, ids)))
-            ids.append(batch.column(0).to_numpy())
-            if sum(map(len, keys)) >= TASK_KEYS or sum(map(len, ids)) >= TASK_TEXTS:
-                yield rows()
-                keys, owners, ids = [], [], []
-    if keys:
-        yield rows()
-
-
-def _store_recurring(group: pd.DataFrame, folder: str, min_docs: int, short_min_docs: int) -> pd.DataFrame:
-    """Store the keys of one bucket that recur, in order, with the first document of each."""
-    low, top, repeats = (np.frombuffer(b"".join(group[c]), t) for c, t in (
-        ("keys", np.uint32), ("tops", np.uint16), ("repeats", np.uint32)))
-    keys = np.repeat(top.astype(np.uint64) << np.uint64(32), repeats) | low
-    docs = np.concatenate([np.frombuffer(n, np.int64)[np.frombuffer(d, np.uint16)]
-                           for n, d in zip(group["names"], group["docs"], strict=True)])
-    order = np.argsort(keys)
-    same = keys[order[1:]] == keys[order[:-1]]
-    order = order[np.append(same, False)[:len(order)] | np.append(False, same)[:len(order)]]
-    order = order[np.lexsort((docs[order], keys[order]))]
-    keys, docs = keys[order], docs[order]
-    distinct = np.append(True, (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1]))[:len(keys)]
-    keys, docs = keys[distinct], docs[distinct]
-    first = np.flatnonzero(_places(keys) == 0)
-    count = np.diff(np.append(first, len(keys)))
-    first = first[count >= np.where(keys[first] & SHORT, short_min_docs, min_docs)]
-    bucket = int(group["bucket"].iloc[0])
-    write_array(f"{folder}/{bucket}.keys", keys[first])
-    write_array(f"{folder}/{bucket}.docs", docs[first])
-    return pd.DataFrame({"stored": [len(first)]})
-
-
-def drop_recurring_lines(docs: DataFrame, min_docs: int = 2, long_line: int = 8,
-                         short_min_docs: int = 20) -> DataFrame:
+    at = (breaks[words.starts[first]] - breaks[text_bytes(texts)[1][:-1]][text]).astype(np.int32)
+    fixed = count - np.diff(np.append(0, np.cumsum(variable))[bounds])
+    worded = (fixed >= LONG_LINE) & (2 * fixed >= count)
+
+    # Every line as it is.  Runs of one character do not make a line of few tokens long.
+    whole = _Runs(hashes)
+    key = whole(bounds[:-1], bounds[1:])
+    varied = np.append(0, np.cumsum(words.data != np.append(np.zeros(3, np.uint8), words.data)[:len(words.data)]))
+    size = varied[words.ends[bounds[1:] - 1]] - varied[words.starts[first]]
+    short = (count < LONG_LINE) & (size < LONG_BYTES)
+
+    # Lines mainly of words without their variable tokens, and their leaves.
+    counted = ~variable & np.repeat(worded, count)
+    inner = np.append(0, np.cumsum(counted))[bounds]
+    runs, own = _Runs(hashes[counted]), np.flatnonzero(worded)
+    key[own] = mix(runs(inner[own], inner[own + 1]) + np.uint64(1))
+    leaves, owner = _leaves(runs, inner[own], inner[own + 1])
+
+    # Runs of lines: from a short one as far as it takes to be long.
+    begin = np.flatnonzero(count < LONG_LINE)
+    last = np.searchsorted(bounds, bounds[begin] + LONG_LINE) - 1
+    inside = last < len(count)
+    begin, last = begin[inside], last[inside]
+    begin, last = (x[text[begin] == text[last]] for x in (begin, last))
+    joined = mix(whole(bounds[begin], bounds[last + 1]) + np.uint64(2))
+
+    lines, rows = len(count), len(count) + len(begin)
+    head, length = np.append(np.arange(lines), begin), np.append(np.ones(lines, np.int64), last - begin + 1)
+    covered = np.repeat(head, length) + np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    is_worded = np.append(worded, np.zeros(len(begin), bool))
+    # Two bytes a token are enough to compare lines that already share a leaf.
+    tokens = pa.LargeBinaryArray.from_buffers(pa.large_binary(), lines, [
+        None, pa.py_buffer(2 * inner.astype(np.int64)), pa.py_buffer(hashes[counted].astype(np.uint16))])
+    tokens = pa.concat_arrays([tokens.cast(pa.binary()), pa.nulls(len(begin), pa.binary())])
+    places = pa.array(text[head])
+    return pa.record_batch({
+        "doc": ids.take(places), "text_hash": text_hashes.take(places),
+        "at": _lists(pa.array(at[covered]), np.repeat(np.arange(rows), length), rows, np.ones(rows, bool)),
+        "key": pa.array(np.append(key, joined).view(np.int64)),
+        "short": pa.array(np.append(short, np.zeros(len(begin), bool))), "tokens": tokens,
+        "leaves": _lists(pa.array(leaves.view(np.int64)), own[owner], rows, is_worded)})
+
+
+def _all_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 512):
+            yield find_lines(*batch.slice(start, 512).columns)
+
+
+def follows(line: bytes, template: bytes) -> bool:
+    """Whether two lines, of two bytes a token, differ in fields of at most ``FIELD`` tokens only."""
+    a, b = memoryview(line).cast("H").tolist(), memoryview(template).cast("H").tolist()
+    i = j = same = 0
+    steps = sorted(((x, y) for x in range(FIELD + 1) for y in range(FIELD + 1) if x + y), key=lambda s: (max(s), sum(s)))
+    while i < len(a) and j < len(b):
+        if a[i] == b[j]:
+            i, j, same = i + 1, j + 1, same + 1
+            continue
+        for x, y in steps:  # the field ends where two tokens agree again, or both lines end
+            if i + x <= len(a) and j + y <= len(b) and a[i + x:i + x + 2] == b[j + y:j + y + 2]:
+                i, j = i + x, j + y
+                break
+        else:
+            return False
+    return max(len(a) - i, len(b) - j) <= FIELD and same >= FIXED * len(a)
+
+
+def _follow_templates(groups: DataFrame) -> DataFrame:
+    """``key`` of the lines that follow a template of an earlier document."""
+    tree = store(groups.filter("leaves IS NOT NULL").select("key", "first", F.explode("leaves").alias("leaf")), "tree")
+    templates = store(tree.groupBy("leaf").agg(F.min(F.struct("first", "key")).alias("template"), F.count(F.lit(1)).alias("n"))
+                      .filter("n > 1"), "templates")
+    met = store(join_groups(tree, templates, "leaf", "n", tree.count()).filter("template.first < first")
+                .select("key", F.col("template.key").alias("other")).distinct(), "met")
+    tokens = groups.select("key", "tokens")
+    used = (met.groupBy("other").agg(F.count(F.lit(1)).alias("n"))
+            .join(tokens.select(F.col("key").alias("other"), F.col("tokens").alias("template")), "other"))
+    pairs = join_groups(met.join(tokens, "key"), store(used, "used-templates"), "other", "n", met.count())
+    alike = F.arrow_udf(lambda a, b: pa.array([follows(x.as_py(), y.as_py()) for x, y in zip(a, b, strict=True)], pa.bool_()),
+                        "boolean")
+    return pairs.filter(alike("tokens", "template")).select("key").distinct()
+
+
+def drop_recurring_lines(docs: DataFrame, short_min_docs: int = 20) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, and ``n_lines`` and ``n_dropped``.
 
-    A stretch or line recurs when ``min_docs`` documents hold it.  Lines of fewer than ``long_line`` tokens
-    and few bytes also meet by chance: outside a longer passage that recurs, ``short_min_docs`` must hold them.
+    A line recurs when a document with a smaller id holds it or its template.  Lines of few tokens and few
+    bytes also meet by chance: outside a longer passage that recurs, ``short_min_docs`` documents must hold them.
     The document with the smallest id keeps its lines, so every passage stays in the corpus once.  Lines
     within one document are never compared.  Blank lines stay.  Null texts stay null; documents without an
-    id are kept as they are; repeated rows of an id count as one document.
+    id are kept as they are; repeated rows of an id count as one document.  Input columns named ``n_lines`` or
+    ``n_dropped`` are replaced.  An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    columns = F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
-    texts = docs.filter("doc_id IS NOT NULL").select(*columns)
-    buckets = max(4, -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES))
-    folder, most = shared_folder(spark, "recurring-lines"), max(min_docs, short_min_docs)
-    stored = (texts.mapInArrow(lambda b: _send_keys(b, buckets, long_line, most),
-                               "bucket int, keys binary, tops binary, repeats binary, docs binary, names binary")
-              .groupBy("bucket").applyInPandas(lambda g: _store_recurring(g, folder, min_docs, short_min_docs), "stored long")
-              .agg(F.sum("stored")).first()[0])
-    files: dict[str, np.ndarray] = {}
-
-    def mapped(name: str, dtype: type) -> np.ndarray:
-        if name not in files:
-            files[name] = map_array(f"{folder}/{name}", dtype)
-        return files[name]
-
-    def held_earlier(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        out, order = np.zeros(len(keys), bool), np.argsort(keys)
-        keys = keys[order]
-        bounds = _bucket_bounds(keys, buckets)
-        for b in np.flatnonzero(np.diff(bounds)):
-            own, known = slice(bounds[b], bounds[b + 1]), mapped(f"{b}.keys", np.uint64)
-            at = np.searchsorted(known, keys[own])
-            hit = np.flatnonzero(at < len(known))
-            hit = hit[known[at[hit]] == keys[own][hit]]
-            rows = order[own][hit]
-            out[rows] = mapped(f"{b}.docs", np.int64)[at[hit]] < ids[rows]
-        return out
-
-    def dropped(ids: pa.Array, texts: pa.Array) -> pa.Array:
-        parts = []
-        for start in range(0, len(ids), 512):
-            lines = find_lines(texts.slice(start, 512), long_line)
-            # Nothing is earlier than a document without an id.
-            own = ids.slice(start, 512).fill_null(np.iinfo(np.int64).min).to_numpy()
-            gone = lines.recurring(held_earlier(lines.keys, own[lines.key_text]))
-            offsets = np.searchsorted(lines.text[gone], np.arange(len(own) + 1))
-            parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(lines.at[gone], pa.int32())))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-
-    found = F.arrow_udf(dropped, "array<int>")(*columns) if stored else F.array().cast("array<int>")
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("doc"), text_hash.alias("text_hash"), F.col("text").cast("string").alias("text"))
+    lines = store(texts.mapInArrow(_all_lines, LINE_ROWS), "lines")
+    groups = store(lines.groupBy("key").agg(
+        F.min("doc").alias("first"), F.count(F.lit(1)).alias("n"), F.any_value("short").alias("short"),
+        F.any_value("tokens").alias("tokens"), F.any_value("leaves").alias("leaves")), "line-groups")
+    common = (lines.filter("short").select("key", "doc").distinct().groupBy("key").count()
+              .filter(F.col("count") >= short_min_docs).select("key", F.lit(True).alias("common")))
+    followers = _follow_templates(groups).withColumn("follows", F.lit(True))
+    found = (groups.select("key", "first", "n", "short").join(common, "key", "left").join(followers, "key", "left")
+             .filter("follows OR (n > 1 AND (common OR NOT short))"))
+    dropped = (join_groups(lines.select("key", "doc", "text_hash", "at"), store(found, "recurring"), "key", "n", lines.count())
+               .filter("follows OR doc > first").select("doc", "text_hash", F.explode("at").alias("at"))
+               .groupBy("doc", "text_hash").agg(F.collect_set("at").alias("_dropped")))
+
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    marked = (docs.select(*columns, F.col("doc_id").cast("long").alias("_doc"), text_hash.alias("_hash"))
+              .join(dropped.withColumnsRenamed({"doc": "_doc", "text_hash": "_hash"}), ["_doc", "_hash"], "left"))
     all_lines = F.split("text", "\n")
     kept = F.filter(F.transform(all_lines, lambda line, i: F.struct(line.alias("line"), i.alias("i"))),
                     lambda s: ~F.array_contains("_dropped", s["i"]))
-    text = F.when(F.size("_dropped") == 0, F.col("text")).otherwise(
+    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda s: s["line"]), "\n"))
-    return docs.withColumn("_dropped", found).select(
-        *[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
-        F.coalesce(F.size(all_lines), F.lit(0)).alias("n_lines"), F.size("_dropped").alias("n_dropped"))
+    return marked.select(
+        *[text.alias(c) if c == "text" else F.col(c) for c in columns],
+        F.coalesce(F.size(all_lines), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped"))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:

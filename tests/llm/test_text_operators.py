@@ -168,6 +168,23 @@ def test_long_passages_of_few_tokens_or_short_lines_are_found(spark):
     assert left_over(spark, *texts) == [texts[0], "a", "b", *texts[3:]]
 
 
+def test_text_that_occurs_once_stays(spark):
+    one, two = (sentences(1, 20, seed)[0] for seed in (61, 62))
+    new = sentences(1, 10, 63)[0]
+    mixed, longer = f"{one} {two}", f"{one} {new}"
+    assert left_over(spark, one, two, mixed, longer, f"{one} a b") == [one, two, mixed, longer, ""]
+
+
+def test_recurring_lines_of_clashing_columns_and_long_texts(spark):
+    line = sentences(1, 12)[0]
+    long = "\n".join(sentences(20_000, 20, 5))
+    docs = frame(spark, [line, f"{long}\n{line}"]).withColumn("n_lines", F.lit("x")).withColumn("n_dropped", F.lit(-1))
+    found = line_templates.drop_recurring_lines(docs)
+    assert found.columns == docs.columns
+    rows = {r.doc_id: r for r in found.collect()}
+    assert (rows[0].n_dropped, rows[1].n_dropped, rows[1].n_lines, rows[1].text) == (0, 1, 20_001, long)
+
+
 @pytest.mark.parametrize("count", [0, 1, 127, 128, 129, 5000])
 def test_packed_integers_round_trip(count):
     r = np.random.default_rng(count)
