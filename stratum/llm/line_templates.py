@@ -27,7 +27,7 @@ LONG_BYTES = 40  # a line of few tokens, as in a script without spaces, is long
 PART = 8  # least tokens of a part that makes a leaf alone; smaller parts do so in pairs
 FIELD = 3  # most tokens of an open field
 FIXED = 0.75  # least share of a line's tokens that its template holds
-LINE_ROWS = "doc long, text_hash long, at array<int>, key long, short boolean, tokens binary, leaves array<long>"
+LINE_ROWS = "doc long, text_hash long, at array<int>, key long, short boolean, tokens binary"
 
 
 class _Runs:
@@ -69,10 +69,21 @@ def _leaves(runs: _Runs, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray
     return np.concatenate(keys)[order], owner[order]
 
 
-def _lists(values: pa.Array, owner: np.ndarray, rows: int, filled: np.ndarray) -> pa.Array:
-    """One list per row from values in order of their rows; null where not ``filled``."""
+def _lists(values: np.ndarray, owner: np.ndarray, rows: int) -> pa.Array:
+    """One list per row from values in order of their rows."""
     offsets = np.searchsorted(owner, np.arange(rows + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array(~filled))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+
+
+def leaves(lines: pa.Array) -> pa.Array:
+    """The leaves that each line enters, from its tokens of two bytes each."""
+    lines = lines.cast(pa.large_binary())
+    offsets = np.frombuffer(lines.buffers()[1], np.int64)[lines.offset:lines.offset + len(lines) + 1]
+    data = np.frombuffer(lines.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
+    runs = _Runs(mix(data.copy().view(np.uint16).astype(np.uint64) + np.uint64(1)))
+    keys, owner = _leaves(runs, offsets[:-1] // 2, offsets[1:] // 2)
+    return _lists(keys.view(np.int64), owner, len(lines))
 
 
 def find_lines(ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> pa.RecordBatch:
@@ -98,12 +109,11 @@ def find_lines(ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> pa.Reco
     size = varied[words.ends[bounds[1:] - 1]] - varied[words.starts[first]]
     short = (count < LONG_LINE) & (size < LONG_BYTES)
 
-    # Lines mainly of words without their variable tokens, and their leaves.
+    # Lines mainly of words without their variable tokens.
     counted = ~variable & np.repeat(worded, count)
     inner = np.append(0, np.cumsum(counted))[bounds]
     runs, own = _Runs(hashes[counted]), np.flatnonzero(worded)
     key[own] = mix(runs(inner[own], inner[own + 1]) + np.uint64(1))
-    leaves, owner = _leaves(runs, inner[own], inner[own + 1])
 
     # Runs of lines: from a short one as far as it takes to be long.
     begin = np.flatnonzero(count < LONG_LINE)
@@ -116,18 +126,17 @@ def find_lines(ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> pa.Reco
     lines, rows = len(count), len(count) + len(begin)
     head, length = np.append(np.arange(lines), begin), np.append(np.ones(lines, np.int64), last - begin + 1)
     covered = np.repeat(head, length) + np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    is_worded = np.append(worded, np.zeros(len(begin), bool))
-    # Two bytes a token are enough to compare lines that already share a leaf.
+    # Two bytes a token are enough to find leaves and to compare the lines that share one.
     tokens = pa.LargeBinaryArray.from_buffers(pa.large_binary(), lines, [
-        None, pa.py_buffer(2 * inner.astype(np.int64)), pa.py_buffer(hashes[counted].astype(np.uint16))])
+        pa.py_buffer(np.packbits(worded, bitorder="little")), pa.py_buffer(2 * inner.astype(np.int64)),
+        pa.py_buffer(hashes[counted].astype(np.uint16))])
     tokens = pa.concat_arrays([tokens.cast(pa.binary()), pa.nulls(len(begin), pa.binary())])
     places = pa.array(text[head])
     return pa.record_batch({
         "doc": ids.take(places), "text_hash": text_hashes.take(places),
-        "at": _lists(pa.array(at[covered]), np.repeat(np.arange(rows), length), rows, np.ones(rows, bool)),
+        "at": _lists(at[covered], np.repeat(np.arange(rows), length), rows),
         "key": pa.array(np.append(key, joined).view(np.int64)),
-        "short": pa.array(np.append(short, np.zeros(len(begin), bool))), "tokens": tokens,
-        "leaves": _lists(pa.array(leaves.view(np.int64)), own[owner], rows, is_worded)})
+        "short": pa.array(np.append(short, np.zeros(len(begin), bool))), "tokens": tokens})
 
 
 def _all_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +165,8 @@ def follows(line: bytes, template: bytes) -> bool:
 
 def _follow_templates(groups: DataFrame) -> DataFrame:
     """``key`` of the lines that follow a template of an earlier document."""
-    tree = store(groups.filter("leaves IS NOT NULL").select("key", "first", F.explode("leaves").alias("leaf")), "tree")
+    entered = F.arrow_udf(leaves, "array<long>")("tokens")
+    tree = store(groups.filter("tokens IS NOT NULL").select("key", "first", F.explode(entered).alias("leaf")), "tree")
     templates = store(tree.groupBy("leaf").agg(F.min(F.struct("first", "key")).alias("template"), F.count(F.lit(1)).alias("n"))
                       .filter("n > 1"), "templates")
     met = store(join_groups(tree, templates, "leaf", "n", tree.count()).filter("template.first < first")
@@ -186,7 +196,7 @@ def drop_recurring_lines(docs: DataFrame, short_min_docs: int = 20) -> DataFrame
     lines = store(texts.mapInArrow(_all_lines, LINE_ROWS), "lines")
     groups = store(lines.groupBy("key").agg(
         F.min("doc").alias("first"), F.count(F.lit(1)).alias("n"), F.any_value("short").alias("short"),
-        F.any_value("tokens").alias("tokens"), F.any_value("leaves").alias("leaves")), "line-groups")
+        F.any_value("tokens").alias("tokens")), "line-groups")
     common = (lines.filter("short").select("key", "doc").distinct().groupBy("key").count()
               .filter(F.col("count") >= short_min_docs).select("key", F.lit(True).alias("common")))
     followers = _follow_templates(groups).withColumn("follows", F.lit(True))
