@@ -175,6 +175,15 @@ def test_text_that_occurs_once_stays(spark):
     assert left_over(spark, one, two, mixed, longer, f"{one} a b") == [one, two, mixed, longer, ""]
 
 
+@pytest.mark.parametrize(("new", "at", "removed", "expected"), [
+    (0, 0, 0, True), (3, 5, 0, True), (3, 5, 3, True), (3, 0, 3, True), (3, 20, 0, True), (0, 5, 3, True),
+    (4, 5, 0, False), (4, 20, 0, False), (0, 5, 4, False)])
+def test_open_fields_hold_three_tokens_at_most(new, at, removed, expected):
+    template = list(range(20))
+    line = [*template[:at], *range(100, 100 + new), *template[at + removed:]]
+    assert line_templates.follows(*(np.array(x, np.uint16).tobytes() for x in (line, template))) == expected
+
+
 def test_recurring_lines_of_clashing_columns_and_long_texts(spark):
     line = sentences(1, 12)[0]
     long = "\n".join(sentences(20_000, 20, 5))
