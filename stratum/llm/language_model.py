@@ -1,15 +1,17 @@
-"""An interpolated Kneser-Ney model of word pairs, with modified discounts, to score texts.
+"""An interpolated Kneser-Ney model of three consecutive words, with modified discounts, to score texts.
 
-Pairs of consecutive words are counted in Spark: tasks send packed, pre-summed counts, and each bucket of
-pairs is summed in one task.  The model is a folder of sorted hash arrays.  Scoring tasks map these files
-into memory, so workers on one machine share them and none has to hold the model.
+Word triples are counted in Spark: tasks send packed, pre-summed counts, and each bucket of triples is summed
+in one task.  Its pairs go on to be counted the same way, and then single words.  The model is a folder of sorted
+hash arrays.  Scoring tasks map these files into memory, so workers on one machine share them and none has to hold
+the model.
 
-Words are known by 48-bit hashes.  A pair's chance is
+Words are known by 48-bit hashes.  The chance of w after u and v is
 
-    max(c(v, w) - D, 0) / c(v)  +  share left by the discounts after v  *  p(w)
+    max(c(u, v, w) - D, 0) / c(u, v)  +  share left by the discounts after u, v  *  p(w after v)
 
-where p(w) is the same kind of estimate from the number of different words seen before w, and is mixed with
-a uniform chance for words never seen.  The discount D depends on whether a count is 1, 2 or more.
+The chance of w after v is the same kind of estimate from the number of different words seen before v and w, and that
+of w alone from the number of different words seen before it, mixed with a uniform chance for words never seen.
+The discount D depends on whether a count is 1, 2 or more.
 """
 
 from __future__ import annotations
@@ -24,138 +26,205 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.language import held_out
-from stratum.llm.mapped_arrays import map_array, write_array
+from stratum.llm.mapped_arrays import map_arrays, write_arrays
 from stratum.llm.shared import documents, shared_folder
 from stratum.llm.words import mix, split_words
 
-# Reserved word ids: before a text, after it, and a row that carries counts of counts.
-START, END, COUNTS = 0, 1, 2
-BUCKET_BYTES = 24_000_000  # of training text; about four million pairs
-TASK_PAIRS = 3_000_000  # pairs summed at once before they are sent
-CONTEXT_SPLIT = 8  # buckets over which the pairs of one first word are spread
-DIRECTORY_BITS = 12
-STATISTICS = ("total", "once", "twice", "more", "before")
+# Reserved word ids: before a text, after it, and entries that carry counts of counts of pairs and of triples.
+START, END, PAIR_COUNTS, TRIPLE_COUNTS = 0, 1, 2, 3
+BUCKET_BYTES = 12_000_000  # of training text; about two million triples
+TASK_WORDS = 3_000_000  # words counted at once before they are sent
+DIRECTORY_BITS = 16
+STATISTICS = ("total", "once", "twice", "more", "before", "count")
+SUMS = ("tokens", "texts", "distinct", "pairs", "preceded",
+        *(f"{kind}_{i}" for kind in ("word", "pair", "triple") for i in (1, 2, 3, 4)))
 
 
-def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Previous word, word, and number of tokens per text; every text ends with a token of its own."""
+def word_triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The word two places before, the one before, the word itself, and the number of tokens per text.
+
+    Every text ends with a token of its own.
+    """
     words = split_words(texts)
     ids = words.hashes() >> np.uint64(16)
-    ids[ids <= COUNTS] += np.uint64(COUNTS + 1)
-    return np.insert(ids, words.first[:-1], START), np.insert(ids, words.first[1:], END), np.diff(words.first) + 1
+    ids[ids <= TRIPLE_COUNTS] += np.uint64(TRIPLE_COUNTS + 1)
+    v, w = np.insert(ids, words.first[:-1], START), np.insert(ids, words.first[1:], END)
+    size = np.diff(words.first) + 1
+    u = np.append(np.uint64(START), v[:-1])[:len(v)]
+    u[np.cumsum(size) - size] = START
+    return u, v, w, size
 
 
-def _pair_keys(v: np.ndarray, w: np.ndarray) -> np.ndarray:
-    return mix(mix(v) + w)
+def _chain(*levels: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the first word, of the first two, and so on."""
+    keys = [mix(levels[0])]
+    for level in levels[1:]:
+        keys.append(mix(keys[-1] + level))
+    return keys
 
 
-def _pair_buckets(v: np.ndarray, w: np.ndarray, buckets: int) -> np.ndarray:
-    """Pairs of a first word go to a few buckets only, so that its statistics are few rows."""
-    spread = mix(w + np.uint64(7)) % np.uint64(CONTEXT_SPLIT)
-    return (mix(v + (spread << np.uint64(50))) % np.uint64(buckets)).astype(np.int32)
+def _bucket(word: np.ndarray, other: np.ndarray, buckets: int) -> np.ndarray:
+    """Entries of a word go to an eighth of the buckets: few enough to share its id, and no hot word fills one."""
+    spread = mix(other + np.uint64(7)) % np.uint64(max(8, buckets // 8))
+    return (mix(mix(word) + spread) % np.uint64(buckets)).astype(np.int32)
 
 
-def _sum_pairs(v: np.ndarray, w: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray, ...]:
-    """Distinct pairs in the order of their keys: keys, first words, second words, counts."""
-    keys = _pair_keys(v, w)
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    sums = np.diff(np.append(first, len(keys))) if counts is None else (
-        np.add.reduceat(counts[order].astype(np.int64), first) if len(first) else first)
-    return keys[first], v[order[first]], w[order[first]], sums
+def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
+    """Whether a row differs from the one before it."""
+    new = np.ones(len(sorted_columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in sorted_columns], axis=0)
+    return new
 
 
-def _pack_ids(ids: np.ndarray) -> bytes:
-    return np.ascontiguousarray(ids.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+def _pack(values: np.ndarray, width: int = 8) -> bytes:
+    """Byte by byte of all values, so that the zeros of small numbers lie together and compress well."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
 
 
-def _unpack_ids(parts: list[bytes]) -> np.ndarray:
-    packed = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, 6)
-    out = np.zeros((len(packed), 8), np.uint8)
-    out[:, :6] = packed
+def _unpack(parts: pd.Series, width: int = 8) -> np.ndarray:
+    columns = [np.frombuffer(p, np.uint8).reshape(width, -1) for p in parts]
+    out = np.zeros((sum(c.shape[1] for c in columns), 8), np.uint8)
+    out[:, :width] = np.concatenate(columns, axis=1).T
     return out.view("<u8").ravel()
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    pending: list[tuple[np.ndarray, np.ndarray]] = []
+def _schema(levels: int, values: int) -> str:
+    names = ["levels", *(f"id_{i}" for i in range(levels)), *(f"value_{i}" for i in range(values))]
+    return ", ".join(["bucket int", *(f"{name} binary" for name in names)])
+
+
+def _deal(bucket: np.ndarray, levels: list[np.ndarray], values: list[np.ndarray]) -> dict[str, list]:
+    """One row per bucket with the sums of equal entries; ids that neighbours share are written once.
+
+    ``levels`` says for each entry how many of its ids are written.
+    """
+    bits = np.uint64(64 // len(levels))
+    order_key = np.zeros(len(bucket), np.uint64)
+    for key in _chain(*levels):
+        order_key = (order_key << bits % np.uint64(64)) | (key >> np.uint64(64) - bits)
+    order = np.argsort(order_key)
+    order = order[np.argsort(bucket[order], kind="stable")]
+    bucket, levels = bucket[order], [level[order] for level in levels]
+    first = np.flatnonzero(_starts(bucket, *levels))
+    values = [np.add.reduceat(v[order], first) for v in values]
+    bucket, levels = bucket[first], [level[first] for level in levels]
+    new = [_starts(bucket, *levels[:i + 1]) for i in range(len(levels))]
+    written = np.sum(new, axis=0).astype(np.uint8)
+    bounds = np.append(np.flatnonzero(_starts(bucket)), len(bucket))
+    spans = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return {"bucket": [int(bucket[s.start]) for s in spans], "levels": [written[s].tobytes() for s in spans],
+            **{f"id_{i}": [_pack(level[s][new[i][s]], 6) for s in spans] for i, level in enumerate(levels)},
+            **{f"value_{i}": [_pack(v[s]) for s in spans] for i, v in enumerate(values)}}
+
+
+def _dealt(group: pd.DataFrame, levels: int, values: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The entries that ``_deal`` packed into the rows of one bucket."""
+    written = np.frombuffer(b"".join(group["levels"]), np.uint8)
+    return ([_unpack(group[f"id_{i}"], 6)[np.cumsum(written >= levels - i) - 1] for i in range(levels)],
+            [_unpack(group[f"value_{i}"]).astype(np.int64) for i in range(values)])
+
+
+def _count_triples(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    pending: list[tuple[np.ndarray, ...]] = []
 
     def rows() -> pa.RecordBatch:
-        _, v, w, counts = _sum_pairs(*map(np.concatenate, zip(*pending, strict=True)), None)
-        bucket = _pair_buckets(v, w, buckets)
-        order = np.argsort(bucket, kind="stable")
-        bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        parts = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        return pa.record_batch([
-            pa.array(np.arange(buckets, dtype=np.int32)), pa.array([_pack_ids(v[p]) for p in parts], pa.binary()),
-            pa.array([_pack_ids(w[p]) for p in parts], pa.binary()),
-            pa.array([counts[p].astype(np.uint32).tobytes() for p in parts], pa.binary())],
-            names=["bucket", "v", "w", "counts"])
+        u, v, w = map(np.concatenate, zip(*pending, strict=True))
+        packed = _deal(_bucket(v, u, buckets), [v, u, w], [np.ones(len(w), np.int64)])
+        return pa.record_batch([pa.array(c, pa.int32() if name == "bucket" else pa.binary())
+                                for name, c in packed.items()], names=list(packed))
 
     for whole in batches:
         for at in range(0, whole.num_rows, 512):
-            v, w, _ = word_pairs(whole.column(0).slice(at, 512))
-            pending.append((v, w))
-            if sum(len(x) for x, _ in pending) >= TASK_PAIRS:
+            pending.append(word_triples(whole.column(0).slice(at, 512))[:3])
+            if sum(len(w) for _, _, w in pending) >= TASK_WORDS:
                 yield rows()
                 pending = []
     if pending:
         yield rows()
 
 
-def _write_pairs(folder: str, bucket: int, keys: np.ndarray, counts: np.ndarray) -> None:
-    """Pairs seen once need no count, so they are an array of their own."""
-    for name, own in (("once", counts == 1), ("more", counts > 1)):
-        chosen = keys[own]
-        directory = np.searchsorted(chosen >> np.uint64(64 - DIRECTORY_BITS), np.arange((1 << DIRECTORY_BITS) + 1))
-        write_array(f"{folder}/{name}-{bucket}.directory", directory.astype(np.int64))
-        write_array(f"{folder}/{name}-{bucket}.hashes", (chosen >> np.uint64(32 - DIRECTORY_BITS)).astype(np.uint32))
-    write_array(f"{folder}/more-{bucket}.counts", counts[counts > 1].astype(np.uint32))
+def _hash_table(name: str, keys: np.ndarray, **values: np.ndarray) -> dict[str, np.ndarray]:
+    """Arrays that find ascending ``keys`` by their first 48 bits, and values in the smallest type that holds them."""
+    directory = np.searchsorted(keys >> np.uint64(64 - DIRECTORY_BITS), np.arange((1 << DIRECTORY_BITS) + 1))
+    arrays = {"directory": directory.astype(np.uint32), "hashes": (keys >> np.uint64(32 - DIRECTORY_BITS)).astype(np.uint32),
+              **{k: v.astype(np.min_scalar_type(int(v.max(initial=0)))) for k, v in values.items()}}
+    return {f"{name}.{k}": a for k, a in arrays.items()}
+
+
+def _count_table(name: str, keys: np.ndarray, total: np.ndarray, **values: np.ndarray) -> dict[str, np.ndarray]:
+    """What was seen once needs no numbers, so it is a table of its own."""
+    more = total > 1
+    return (_hash_table(f"{name}-once", keys[~more])
+            | _hash_table(f"{name}-more", keys[more], total=total[more], **{k: v[more] for k, v in values.items()}))
 
 
 def _count_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
 
-def _sum_bucket(group: pd.DataFrame, folder: str, buckets: int) -> pd.DataFrame:
-    """Store the pairs of one bucket and return statistics of their words, dealt by word."""
-    keys, v, w, counts = _sum_pairs(_unpack_ids(list(group["v"])), _unpack_ids(list(group["w"])),
-                                    np.frombuffer(b"".join(group["counts"]), np.uint32))
-    _write_pairs(folder, int(group["bucket"].iloc[0]), keys, counts)
-    words, place = np.unique(np.concatenate([v, w, [np.uint64(COUNTS)]]), return_inverse=True)
+def _sum_triples(group: pd.DataFrame, folder: str, buckets: int) -> pd.DataFrame:
+    """Store one bucket's triples and what follows each of its pairs; return the pairs that end them.
+
+    A pair carries the number of different words before it and its count.
+    """
+    (v, u, w), (counts,) = _dealt(group, 3, 1)
+    _, contexts, keys = _chain(v, u, w)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(_starts(keys))
+    counts, order = np.add.reduceat(counts[order], first), order[first]
+    arrays = _count_table("triples", keys[first], counts)
+    v, w, contexts = v[order], w[order], contexts[order]
+    order = np.argsort(contexts)
+    contexts, after = contexts[order], counts[order]
+    first = np.flatnonzero(_starts(contexts))
+    total, once, twice, more = (np.add.reduceat(x.astype(np.int64), first) for x in (after, after == 1, after == 2, after > 2))
+    arrays |= _count_table("contexts", contexts[first], total, once=once, twice=twice, more=more)
+    write_arrays(f"{folder}/triples-{int(group['bucket'].iloc[0])}", arrays)
+    v = np.append(v, np.full(4, TRIPLE_COUNTS, np.uint64))
+    w = np.append(w, np.arange(4, dtype=np.uint64))
+    before = np.append(np.ones(len(counts), np.int64), np.zeros(4, np.int64))
+    return pd.DataFrame(_deal(_bucket(v, w, buckets), [v, w], [before, np.append(counts, _count_of_counts(counts))]))
+
+
+def _sum_pairs(group: pd.DataFrame, folder: str, buckets: int) -> pd.DataFrame:
+    """Store the pairs of one bucket and return statistics of their words."""
+    (v, w), (before, counts) = _dealt(group, 2, 2)
+    keys = _chain(v, w)[-1]
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(_starts(keys))
+    before, counts = (np.add.reduceat(x[order], first) for x in (before, counts))
+    keys, v, w = keys[first], v[order[first]], w[order[first]]
+    of_triples = v == TRIPLE_COUNTS
+    triple_counts = np.bincount(w[of_triples].astype(np.int64), counts[of_triples], 4)
+    keys, v, w, before, counts = (x[~of_triples] for x in (keys, v, w, before, counts))
+    write_arrays(f"{folder}/pairs-{int(group['bucket'].iloc[0])}", _count_table("pairs", keys, before))
+    words, place = np.unique(np.concatenate([v, w, np.array([PAIR_COUNTS, TRIPLE_COUNTS], np.uint64)]), return_inverse=True)
+    first_at, second_at = place[:len(v)], place[len(v):-2]
     table = np.zeros((len(STATISTICS), len(words)), np.int64)
-    before, after = place[:len(v)], place[len(v):-1]
-    for row, values in enumerate((counts, counts == 1, counts == 2, counts > 2)):
-        table[row] = np.bincount(before, values, len(words))
-    table[4] = np.bincount(after, minlength=len(words))
-    table[:4, place[-1]] = _count_of_counts(counts)
-    bucket = (words % np.uint64(buckets)).astype(np.int32)
-    parts = [np.flatnonzero(bucket == b) for b in range(buckets)]
-    return pd.DataFrame({"bucket": np.arange(buckets, dtype=np.int32), "words": [_pack_ids(words[p]) for p in parts],
-                         "statistics": [table[:, p].astype(np.uint32).tobytes() for p in parts]})
+    for row, values in ((0, before), (1, before == 1), (2, before == 2), (3, before > 2), (5, counts)):
+        table[row] = np.bincount(first_at, values, len(words))
+    table[4] = np.bincount(second_at, minlength=len(words))
+    table[:4, place[-2]], table[:4, place[-1]] = _count_of_counts(before), triple_counts
+    return pd.DataFrame(_deal((words % np.uint64(buckets)).astype(np.int32), [words], list(table)))
 
 
 def _sum_words(group: pd.DataFrame, folder: str) -> pd.DataFrame:
     """Store the statistics of one bucket of words and return what the whole model needs of them."""
-    words = _unpack_ids(list(group["words"]))
-    parts = [np.frombuffer(s, np.uint32).reshape(len(STATISTICS), -1) for s in group["statistics"]]
-    table = np.concatenate(parts, axis=1).astype(np.int64)
+    (words,), table = _dealt(group, 1, len(STATISTICS))
     order = np.argsort(words)
     words = words[order]
-    first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))[:len(words)]
-    table = np.add.reduceat(table[:, order], first, axis=1) if len(first) else table
-    words = words[first]
-    special = {i: table[:, words == i].sum(1) for i in (START, COUNTS)}
-    real = words != COUNTS
+    first = np.flatnonzero(_starts(words))
+    words, table = words[first], np.stack([np.add.reduceat(row[order], first) for row in table])
+    pair_counts, triple_counts = (table[:4, words == i].sum(1) for i in (PAIR_COUNTS, TRIPLE_COUNTS))
+    real = (words != PAIR_COUNTS) & (words != TRIPLE_COUNTS)
     words, table = words[real], table[:, real]
-    bucket = int(group["bucket"].iloc[0])
-    write_array(f"{folder}/words-{bucket}.ids", words)
-    for name, values in zip(STATISTICS, table, strict=True):
-        write_array(f"{folder}/words-{bucket}.{name}", values)
-    return pd.DataFrame({"tokens": [table[0].sum()], "texts": [special[START][0]],
-                         "distinct": [int(((table[0] > 0) & (words != START)).sum())], "pairs": [table[4].sum()],
-                         "pair_counts": [special[COUNTS][:4]], "before_counts": [_count_of_counts(table[4])],
-                         "preceded": [int((table[4] > 0).sum())]})
+    write_arrays(f"{folder}/words-{int(group['bucket'].iloc[0])}", {"ids": words} | dict(zip(STATISTICS, table, strict=True)))
+    before, count = table[4], table[5]
+    sums = [count.sum(), count[words == START].sum(), ((count > 0) & (words != START)).sum(), before.sum(), (before > 0).sum(),
+            *_count_of_counts(before), *pair_counts, *triple_counts]
+    return pd.DataFrame([sums], columns=SUMS)
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:
@@ -167,8 +236,17 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return np.array([0.0, *[min(max(d, 0.1), limit) for d, limit in zip(found, (1, 2, 3), strict=True)]])
 
 
+def _discounted(counts: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    return np.maximum(counts - cut[np.minimum(counts, 3)], 0)
+
+
+def _left(total: np.ndarray, once: np.ndarray, twice: np.ndarray, more: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """Share that the discounts leave to the shorter context; all of it after a context never seen."""
+    return np.where(total > 0, (once * cut[1] + twice * cut[2] + more * cut[3]) / np.maximum(total, 1), 1.0)
+
+
 @dataclass
-class PairModel:
+class WordModel:
     """A stored model: its folder, number of buckets and the sums that every score needs."""
 
     folder: str
@@ -178,109 +256,127 @@ class PairModel:
     distinct: int = 0
     pairs: int = 0
     taken: float = 1.0
-    pair_discounts: np.ndarray = field(default_factory=lambda: discounts(np.zeros(4)))
     word_discounts: np.ndarray = field(default_factory=lambda: discounts(np.zeros(4)))
+    pair_discounts: np.ndarray = field(default_factory=lambda: discounts(np.zeros(4)))
+    triple_discounts: np.ndarray = field(default_factory=lambda: discounts(np.zeros(4)))
     _open: dict = field(default_factory=dict)
 
-    def _array(self, name: str, dtype: type) -> np.ndarray:
+    def _arrays(self, kind: str, bucket: int) -> dict[str, np.ndarray]:
+        """The arrays of a bucket; none if no training text had anything for it."""
+        name = f"{kind}-{bucket}"
         if name not in self._open:
-            self._open[name] = map_array(f"{self.folder}/{name}", dtype)
+            try:
+                self._open[name] = map_arrays(f"{self.folder}/{name}")
+            except FileNotFoundError:
+                self._open[name] = {}
         return self._open[name]
 
     def word_statistics(self, words: np.ndarray) -> np.ndarray:
         """The rows of ``STATISTICS`` for ascending word ids; zero for words never seen."""
         out = np.zeros((len(STATISTICS), len(words)), np.int64)
-        if self.tokens:
-            bucket = (words % np.uint64(self.buckets)).astype(np.int64)
-            for b in range(self.buckets):
+        bucket = words % np.uint64(self.buckets)
+        for b in np.unique(bucket) if self.tokens else ():
+            arrays = self._arrays("words", b)
+            if arrays:
                 own = np.flatnonzero(bucket == b)
-                ids = self._array(f"words-{b}.ids", np.uint64)
-                at = np.searchsorted(ids, words[own])
-                hit = at < len(ids)
-                hit[hit] = ids[at[hit]] == words[own][hit]
+                at = np.searchsorted(arrays["ids"], words[own])
+                hit = at < len(arrays["ids"])
+                hit[hit] = arrays["ids"][at[hit]] == words[own][hit]
                 for row, name in enumerate(STATISTICS):
-                    out[row, own[hit]] = self._array(f"words-{b}.{name}", np.int64)[at[hit]]
+                    out[row, own[hit]] = arrays[name][at[hit]]
         return out
 
-    def pair_counts(self, v: np.ndarray, w: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(v), np.int64)
-        if self.tokens:
-            keys, bucket = _pair_keys(v, w), _pair_buckets(v, w, self.buckets)
-            # Ordered lookups touch the mapped files from front to back.
-            order = np.argsort(keys)
-            order = order[np.argsort(bucket[order], kind="stable")]
-            bounds = np.searchsorted(bucket[order], np.arange(self.buckets + 1))
-            for b in range(self.buckets):
-                own = order[bounds[b]:bounds[b + 1]]
-                at = self._find(f"more-{b}", keys[own])
-                out[own[at >= 0]] = self._array(f"more-{b}.counts", np.uint32)[at[at >= 0]]
-                rest = own[at < 0]
-                out[rest] = self._find(f"once-{b}", keys[rest]) >= 0
+    def _look_up(self, kind: str, table: str, keys: np.ndarray, bucket: np.ndarray, *names: str) -> np.ndarray:
+        """Stored numbers of each key: its total, then ``names``; zeros for keys never seen."""
+        out = np.zeros((1 + len(names), len(keys)), np.int64)
+        # Ordered lookups touch the mapped files from front to back.
+        order = np.argsort(keys)
+        order = order[np.argsort(bucket[order], kind="stable")]
+        bounds = np.append(np.flatnonzero(_starts(bucket[order])), len(order))
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            own = order[a:b]
+            arrays = self._arrays(kind, int(bucket[own[0]]))
+            if arrays:
+                at = _find(arrays, f"{table}-more", keys[own])
+                hit = at >= 0
+                for row, name in enumerate(("total", *names)):
+                    out[row, own[hit]] = arrays[f"{table}-more.{name}"][at[hit]]
+                rest = own[~hit]
+                # Seen once: a total of one, and one word that followed once.
+                out[:2, rest] = _find(arrays, f"{table}-once", keys[rest]) >= 0
         return out
 
-    def _find(self, name: str, keys: np.ndarray) -> np.ndarray:
-        """Position of each key in a sorted hash array, or -1: binary search within its directory entry."""
-        directory, hashes = self._array(f"{name}.directory", np.int64), self._array(f"{name}.hashes", np.uint32)
-        entry = (keys >> np.uint64(64 - DIRECTORY_BITS)).astype(np.int64)
-        wanted = (keys >> np.uint64(32 - DIRECTORY_BITS)).astype(np.uint32)
-        low, high = directory[entry], directory[entry + 1]
-        end = high
-        if not len(hashes):
-            return np.full(len(keys), -1)
-        for _ in range(int((high - low).max(initial=0)).bit_length()):
-            middle = (low + high) >> 1
-            below = (hashes[np.minimum(middle, len(hashes) - 1)] < wanted) & (low < high)
-            low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
-        hit = (low < end) & (hashes[np.minimum(low, len(hashes) - 1)] == wanted)
-        return np.where(hit, low, -1)
+    def chances(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chance of each ``w`` after ``u`` and ``v``, and how often ``w`` occurs in the training texts."""
+        words, place = np.unique(np.concatenate([v, w]), return_inverse=True)
+        *after, before, count = self.word_statistics(words)
+        v_at, w_at = place[:len(v)], place[len(v):]
+        # What the discounts take from all words is shared by them and a word never seen.
+        alone = (_discounted(before, self.word_discounts) + self.taken / (self.distinct + 1)) / max(self.pairs, 1)
+        p = _left(*after, self.pair_discounts)[v_at] * alone[w_at]
+        if self.tokens:
+            (pair,) = self._look_up("pairs", "pairs", _chain(v, w)[-1], _bucket(v, w, self.buckets))
+            p += _discounted(pair, self.pair_discounts) / np.maximum(after[0], 1)[v_at]
+            _, contexts, keys = _chain(v, u, w)
+            bucket = _bucket(v, u, self.buckets)
+            context = self._look_up("triples", "contexts", contexts, bucket, "once", "twice", "more")
+            p *= _left(*context, self.triple_discounts)
+            # Only a pair that was seen can end a triple that was.
+            seen = np.flatnonzero((pair > 0) & (context[0] > 0))
+            (triple,) = self._look_up("triples", "triples", keys[seen], bucket[seen])
+            p[seen] += _discounted(triple, self.triple_discounts) / context[0, seen]
+        return p, np.where(words == END, self.texts, count)[w_at]
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and log10 chances under word counts alone and under the model."""
-        v, w, size = word_pairs(texts)
-        words, place = np.unique(np.concatenate([v, w]), return_inverse=True)
-        total, once, twice, more, before = self.word_statistics(words)
-        count = np.where(words == END, self.texts, total)
-        chance = np.maximum(before - self.word_discounts[np.minimum(before, 3)], 0)
-        # What the discounts take from all words is shared by them and a word never seen.
-        chance = (chance + self.taken / (self.distinct + 1)) / max(self.pairs, 1)
-        kept = (np.stack([once, twice, more]) * self.pair_discounts[1:, None]).sum(0) / np.maximum(total, 1)
-        kept[total == 0] = 1
-        v_at, w_at = place[:len(v)], place[len(v):]
-        pair = self.pair_counts(v, w)
-        p = np.maximum(pair - self.pair_discounts[np.minimum(pair, 3)], 0) / np.maximum(total[v_at], 1)
-        p += kept[v_at] * chance[w_at]
-        base = (count[w_at] + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
+        u, v, w, size = word_triples(texts)
+        chance, count = self.chances(u, v, w)
+        base = (count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
         first = np.cumsum(size) - size
-        return {"n_tokens": size, "n_known": np.add.reduceat((count[w_at] > 0).astype(np.int64), first),
-                "base_score": np.add.reduceat(np.log10(base), first), "score": np.add.reduceat(np.log10(p), first)}
-
-
-def train(docs: DataFrame, folder: str) -> PairModel:
-    """Count all word pairs of ``text`` and store the model in ``folder``, a new shared folder.
+        return {"n_tokens": size, "n_known": np.add.reduceat((count > 0).astype(np.int64), first),
+                "base_score": np.add.reduceat(np.log10(base), first), "score": np.add.reduceat(np.log10(chance), first)}
+
+
+def _find(arrays: dict[str, np.ndarray], name: str, keys: np.ndarray) -> np.ndarray:
+    """Position of each key in a table, or -1: binary search within its directory entry."""
+    directory, hashes = arrays[f"{name}.directory"], arrays[f"{name}.hashes"]
+    if not len(hashes):
+        return np.full(len(keys), -1)
+    entry = (keys >> np.uint64(64 - DIRECTORY_BITS)).astype(np.int64)
+    wanted = (keys >> np.uint64(32 - DIRECTORY_BITS)).astype(np.uint32)
+    low, end = directory[entry].astype(np.int64), directory[entry + 1].astype(np.int64)
+    high = end
+    for _ in range(int((high - low).max(initial=0)).bit_length()):
+        middle = (low + high) >> 1
+        below = (hashes[np.minimum(middle, len(hashes) - 1)] < wanted) & (low < high)
+        low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
+    hit = (low < end) & (hashes[np.minimum(low, len(hashes) - 1)] == wanted)
+    return np.where(hit, low, -1)
+
+
+def train(docs: DataFrame, folder: str) -> WordModel:
+    """Count all word triples of ``text`` and store the model in ``folder``, a new shared folder.
 
     Null texts count as empty: only their end is a token.  Without rows the model knows nothing.
     """
     texts = docs.select(F.col("text").cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(4, -(-size // BUCKET_BYTES))
-    sums = (texts.mapInArrow(lambda b: _count_pairs(b, buckets), "bucket int, v binary, w binary, counts binary")
-            .groupBy("bucket").applyInPandas(lambda g: _sum_bucket(g, folder, buckets),
-                                             "bucket int, words binary, statistics binary")
-            .groupBy("bucket").applyInPandas(
-                lambda g: _sum_words(g, folder), "tokens long, texts long, distinct long, pairs long, "
-                "pair_counts array<long>, before_counts array<long>, preceded long").toPandas())
-    if not len(sums):
-        return PairModel(folder, buckets)
-    before_counts, pair_counts = (np.sum(sums[c].to_list(), axis=0) for c in ("before_counts", "pair_counts"))
-    whole = {c: int(sums[c].sum()) for c in ("tokens", "texts", "distinct", "pairs", "preceded")}
-    cut = discounts(before_counts)
-    seen = np.array([*before_counts[:2], whole.pop("preceded") - before_counts[:2].sum()])
-    whole["distinct"] += 1  # the end of a text
-    return PairModel(folder, buckets, **whole, taken=float((seen * cut[1:]).sum()),
-                     pair_discounts=discounts(pair_counts), word_discounts=cut)
-
-
-def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
+    sums = (texts.mapInArrow(lambda b: _count_triples(b, buckets), _schema(3, 1))
+            .groupBy("bucket").applyInPandas(lambda g: _sum_triples(g, folder, buckets), _schema(2, 2))
+            .groupBy("bucket").applyInPandas(lambda g: _sum_pairs(g, folder, buckets), _schema(1, len(STATISTICS)))
+            .groupBy("bucket").applyInPandas(lambda g: _sum_words(g, folder), ", ".join(f"{name} long" for name in SUMS))
+            .agg(*(F.sum(name).alias(name) for name in SUMS)).first())
+    if sums.tokens is None:
+        return WordModel(folder, buckets)
+    by_count = {kind: np.array([sums[f"{kind}_{i}"] for i in (1, 2, 3, 4)]) for kind in ("word", "pair", "triple")}
+    cut = {f"{kind}_discounts": discounts(counts) for kind, counts in by_count.items()}
+    seen = np.array([*by_count["word"][:2], sums.preceded - by_count["word"][:2].sum()])
+    return WordModel(folder, buckets, sums.tokens, sums.texts, sums.distinct + 1,  # and the end of a text
+                     sums.pairs, float((seen * cut["word_discounts"][1:]).sum()), **cut)
+
+
+def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` and ``perplexity`` of every whole text."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -297,7 +393,7 @@ def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is under a model of four fifths of them."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
-    model = train(docs.filter(~held_out(5, 1)), shared_folder(spark, "pair-model"))
+    model = train(docs.filter(~held_out(5, 1)), shared_folder(spark, "word-model"))
     return score_texts(docs, model).select(
         "doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score", "perplexity")

@@ -1,7 +1,13 @@
-"""Arrays that tasks write to a shared folder and other tasks map into memory."""
+"""Files of named arrays that tasks write to a shared folder and other tasks map into memory.
+
+A file starts with the length of its description (8 bytes) and the description itself: a JSON list of name,
+type, length and place of each array.  Places are counted from the end of the description, in steps of 8 bytes.
+"""
 
 from __future__ import annotations
 
+import json
+import mmap
 import os
 import tempfile
 import uuid
@@ -16,29 +22,44 @@ def _local(uri: str) -> str | None:
     return parts.path if parts.scheme in ("", "file") else None
 
 
-def write_array(uri: str, array: np.ndarray) -> None:
-    """Write the raw values under a temporary name and rename, so that a repeated task does no harm."""
+def _padded(raw: bytes) -> bytes:
+    return raw + b" " * (-len(raw) % 8)
+
+
+def write_arrays(uri: str, arrays: dict[str, np.ndarray]) -> None:
+    """Write under a temporary name and rename, so that a repeated task does no harm."""
+    parts = [_padded(a.tobytes()) for a in arrays.values()]
+    places = np.cumsum([0, *map(len, parts)]).tolist()
+    about = _padded(json.dumps([(name, a.dtype.str, len(a), place) for (name, a), place in
+                                zip(arrays.items(), places, strict=False)]).encode())
+    parts = [len(about).to_bytes(8, "little"), about, *parts]
     draft = f"{uri}.{uuid.uuid4().hex}"
     path = _local(uri)
     if path:
         os.makedirs(os.path.dirname(path), exist_ok=True)
-        array.tofile(_local(draft))
+        with open(_local(draft), "wb") as out:
+            out.writelines(parts)
         os.replace(_local(draft), path)
         return
     from pyarrow.fs import FileSystem
 
     files, name = FileSystem.from_uri(draft)
     with files.open_output_stream(name) as out:
-        out.write(array.tobytes())
+        for part in parts:
+            out.write(part)
     files.move(name, FileSystem.from_uri(uri)[1])
 
 
-def map_array(uri: str, dtype: type) -> np.ndarray:
-    """Map an array read-only.  From a store that cannot be mapped, it is first copied to an unnamed local
-    file, which vanishes with the process."""
+def map_arrays(uri: str) -> dict[str, np.ndarray]:
+    """Map a file read-only; no file stays open for it.
+
+    From a store that cannot be mapped, the file is first copied to an unnamed local one, which vanishes with
+    the process.
+    """
     path = _local(uri)
     if path:
-        return np.memmap(path, dtype, "r") if os.path.getsize(path) else np.zeros(0, dtype)
+        with open(path, "rb") as source:
+            return _arrays(source.fileno())
     from pyarrow.fs import FileSystem
 
     files, name = FileSystem.from_uri(uri)
@@ -46,4 +67,10 @@ def map_array(uri: str, dtype: type) -> np.ndarray:
         while block := source.read(1 << 24):
             copy.write(block)
         copy.flush()
-        return np.memmap(copy, dtype, "r") if copy.tell() else np.zeros(0, dtype)
+        return _arrays(copy.fileno())
+
+
+def _arrays(descriptor: int) -> dict[str, np.ndarray]:
+    mapped = mmap.mmap(descriptor, 0, access=mmap.ACCESS_READ, trackfd=False)
+    start = 8 + int.from_bytes(mapped[:8], "little")
+    return {name: np.frombuffer(mapped, kind, size, start + place) for name, kind, size, place in json.loads(mapped[8:start])}

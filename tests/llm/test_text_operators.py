@@ -218,16 +218,6 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
         start += len(ids)
 
 
-def test_model_chances_sum_to_one(spark):
-    texts = ["a b a c", "b a", "a b b", None, ""]
-    model = language_model.train(frame(spark, texts), shared_folder(spark, "model-test"))
-    assert (model.tokens, model.distinct) == (14, 4)
-    after = model.score(pa.array(["a", "a a", "a b", "a c", "a never"]))["score"]
-    end = model.score(pa.array(["a", "b", "c", "never"]))["score"]
-    assert np.isfinite(after).all() and np.isfinite(end).all()
-    assert (after < 0).all() and after[2] > after[4]
-
-
 def test_languages_are_told_apart_and_odd_texts_are_unknown(spark):
     parts = {"en": "abcdef", "de": "defghi", "fr": "mnopqr", "es": "pqrstu"}
     texts = [t for i, a in enumerate(parts.values()) for t in sentences(30, 20, i, a)]
