@@ -26,16 +26,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.language import held_out
-from stratum.llm.mapped_arrays import map_arrays, write_arrays
+from stratum.llm.mapped_arrays import MappedArrays, map_arrays, write_arrays
 from stratum.llm.shared import documents, shared_folder
 from stratum.llm.words import mix, split_words
 
 # Reserved word ids: before a text, after it, and entries that carry counts of counts of pairs and of triples.
 START, END, PAIR_COUNTS, TRIPLE_COUNTS = 0, 1, 2, 3
 BUCKET_BYTES = 12_000_000  # of training text; about two million triples
-TASK_WORDS = 3_000_000  # words counted at once before they are sent
-DIRECTORY_BITS = 16
+TASK_WORDS = 2_000_000  # words counted at once before they are sent
+DIRECTORY_BITS = 14
+SAMPLE_BYTES = 20_000_000  # of text, to learn which words deserve short codes; results do not depend on it
+SHORT_CODES = 65_535
+# Of a word: words that follow it, those that do once, twice and more often, words before it, occurrences.
 STATISTICS = ("total", "once", "twice", "more", "before", "count")
+ZERO_IF_SEEN_ONCE = ("twice", "more")
 SUMS = ("tokens", "texts", "distinct", "pairs", "preceded",
         *(f"{kind}_{i}" for kind in ("word", "pair", "triple") for i in (1, 2, 3, 4)))
 
@@ -55,12 +59,12 @@ def word_triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return u, v, w, size
 
 
-def _chain(*levels: np.ndarray) -> list[np.ndarray]:
+def _chain(*levels: np.ndarray) -> Iterator[np.ndarray]:
     """Hashes of the first word, of the first two, and so on."""
-    keys = [mix(levels[0])]
-    for level in levels[1:]:
-        keys.append(mix(keys[-1] + level))
-    return keys
+    key = np.zeros(len(levels[0]), np.uint64)
+    for level in levels:
+        key = mix(key + level)
+        yield key
 
 
 def _bucket(word: np.ndarray, other: np.ndarray, buckets: int) -> np.ndarray:
@@ -69,6 +73,10 @@ def _bucket(word: np.ndarray, other: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(mix(word) + spread) % np.uint64(buckets)).astype(np.int32)
 
 
+def _word_bucket(words: np.ndarray, buckets: int) -> np.ndarray:
+    return (words % np.uint64(buckets)).astype(np.int32)
+
+
 def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
     """Whether a row differs from the one before it."""
     new = np.ones(len(sorted_columns[0]), bool)
@@ -81,19 +89,59 @@ def _pack(values: np.ndarray, width: int = 8) -> bytes:
     return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
 
 
-def _unpack(parts: pd.Series, width: int = 8) -> np.ndarray:
-    columns = [np.frombuffer(p, np.uint8).reshape(width, -1) for p in parts]
-    out = np.zeros((sum(c.shape[1] for c in columns), 8), np.uint8)
-    out[:, :width] = np.concatenate(columns, axis=1).T
+def _unpack(packed: bytes, width: int = 8) -> np.ndarray:
+    columns = np.frombuffer(packed, np.uint8).reshape(width, -1)
+    out = np.zeros((columns.shape[1], 8), np.uint8)
+    out[:, :width] = columns.T
     return out.view("<u8").ravel()
 
 
+class WordCodes:
+    """Word ids for the way between tasks: two bytes, then compressed, for a frequent word, six for any other.
+
+    ``frequent`` holds at most ``SHORT_CODES`` different ids, the most frequent first.
+    """
+
+    def __init__(self, frequent: np.ndarray):
+        self.by_code = np.append(frequent, np.uint64(START)).astype(np.uint64)
+        self.codes = np.argsort(self.by_code[:-1])
+        self.ids = self.by_code[self.codes]
+
+    def pack(self, ids: np.ndarray) -> bytes:
+        other = len(self.ids)
+        codes = np.full(len(ids), other)
+        if other:
+            at = np.minimum(np.searchsorted(self.ids, ids), other - 1)
+            codes = np.where(self.ids[at] == ids, self.codes[at], other)
+        short = pa.compress(_pack(codes, 2), "zstd", asbytes=True)
+        return b"".join([np.array([len(ids), len(short)], "<i8").tobytes(), short, _pack(ids[codes == other], 6)])
+
+    def unpack(self, packed: bytes) -> np.ndarray:
+        count, size = np.frombuffer(packed, "<i8", 2).tolist()
+        codes = _unpack(pa.decompress(packed[16:16 + size], 2 * count, "zstd", asbytes=True), 2).astype(np.int64)
+        ids = self.by_code[codes]
+        ids[codes == len(self.ids)] = _unpack(packed[16 + size:], 6)
+        return ids
+
+
+def _learn_codes(texts: DataFrame, size: int) -> WordCodes:
+    """Short codes for the most frequent words of a sample of the texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, counts = np.unique(word_triples(batch.column(0))[2], return_counts=True)
+            yield pa.record_batch([pa.array(ids.astype(np.int64)), pa.array(counts)], names=["id", "n"])
+
+    found = (texts.sample(min(1.0, SAMPLE_BYTES / max(size, 1)), seed=1).mapInArrow(count, "id long, n long")
+             .groupBy("id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id").limit(SHORT_CODES).toPandas())
+    return WordCodes(found["id"].to_numpy(np.uint64))
+
+
 def _schema(levels: int, values: int) -> str:
     names = ["levels", *(f"id_{i}" for i in range(levels)), *(f"value_{i}" for i in range(values))]
     return ", ".join(["bucket int", *(f"{name} binary" for name in names)])
 
 
-def _deal(bucket: np.ndarray, levels: list[np.ndarray], values: list[np.ndarray]) -> dict[str, list]:
+def _deal(codes: WordCodes, bucket: np.ndarray, levels: list[np.ndarray], values: list[np.ndarray]) -> dict[str, list]:
     """One row per bucket with the sums of equal entries; ids that neighbours share are written once.
 
     ``levels`` says for each entry how many of its ids are written.
@@ -113,23 +161,25 @@ def _deal(bucket: np.ndarray, levels: list[np.ndarray], values: list[np.ndarray]
     bounds = np.append(np.flatnonzero(_starts(bucket)), len(bucket))
     spans = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     return {"bucket": [int(bucket[s.start]) for s in spans], "levels": [written[s].tobytes() for s in spans],
-            **{f"id_{i}": [_pack(level[s][new[i][s]], 6) for s in spans] for i, level in enumerate(levels)},
+            **{f"id_{i}": [codes.pack(level[s][new[i][s]]) for s in spans] for i, level in enumerate(levels)},
             **{f"value_{i}": [_pack(v[s]) for s in spans] for i, v in enumerate(values)}}
 
 
-def _dealt(group: pd.DataFrame, levels: int, values: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+def _dealt(codes: WordCodes, group: pd.DataFrame, levels: int, values: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The entries that ``_deal`` packed into the rows of one bucket."""
     written = np.frombuffer(b"".join(group["levels"]), np.uint8)
-    return ([_unpack(group[f"id_{i}"], 6)[np.cumsum(written >= levels - i) - 1] for i in range(levels)],
-            [_unpack(group[f"value_{i}"]).astype(np.int64) for i in range(values)])
+    return ([np.concatenate([codes.unpack(p) for p in group[f"id_{i}"]])[np.cumsum(written >= levels - i) - 1]
+             for i in range(levels)],
+            [np.concatenate([_unpack(p) for p in group[f"value_{i}"]]).astype(np.int64) for i in range(values)])
 
 
-def _count_triples(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _count_triples(batches: Iterator[pa.RecordBatch], codes: WordCodes, buckets: int) -> Iterator[pa.RecordBatch]:
     pending: list[tuple[np.ndarray, ...]] = []
 
     def rows() -> pa.RecordBatch:
         u, v, w = map(np.concatenate, zip(*pending, strict=True))
-        packed = _deal(_bucket(v, u, buckets), [v, u, w], [np.ones(len(w), np.int64)])
+        pending.clear()
+        packed = _deal(codes, _bucket(v, u, buckets), [v, u, w], [np.ones(len(w), np.int64)])
         return pa.record_batch([pa.array(c, pa.int32() if name == "bucket" else pa.binary())
                                 for name, c in packed.items()], names=list(packed))
 
@@ -138,59 +188,58 @@ def _count_triples(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[
             pending.append(word_triples(whole.column(0).slice(at, 512))[:3])
             if sum(len(w) for _, _, w in pending) >= TASK_WORDS:
                 yield rows()
-                pending = []
     if pending:
         yield rows()
 
 
 def _hash_table(name: str, keys: np.ndarray, **values: np.ndarray) -> dict[str, np.ndarray]:
-    """Arrays that find ascending ``keys`` by their first 48 bits, and values in the smallest type that holds them."""
+    """Arrays that find ascending ``keys`` by their first 46 bits, and values in the smallest type that holds them."""
     directory = np.searchsorted(keys >> np.uint64(64 - DIRECTORY_BITS), np.arange((1 << DIRECTORY_BITS) + 1))
     arrays = {"directory": directory.astype(np.uint32), "hashes": (keys >> np.uint64(32 - DIRECTORY_BITS)).astype(np.uint32),
               **{k: v.astype(np.min_scalar_type(int(v.max(initial=0)))) for k, v in values.items()}}
     return {f"{name}.{k}": a for k, a in arrays.items()}
 
 
-def _count_table(name: str, keys: np.ndarray, total: np.ndarray, **values: np.ndarray) -> dict[str, np.ndarray]:
+def _count_table(name: str, keys: np.ndarray, **values: np.ndarray) -> dict[str, np.ndarray]:
     """What was seen once needs no numbers, so it is a table of its own."""
-    more = total > 1
-    return (_hash_table(f"{name}-once", keys[~more])
-            | _hash_table(f"{name}-more", keys[more], total=total[more], **{k: v[more] for k, v in values.items()}))
+    once = np.all([v == (k not in ZERO_IF_SEEN_ONCE) for k, v in values.items()], axis=0)
+    return (_hash_table(f"{name}-once", keys[once])
+            | _hash_table(f"{name}-more", keys[~once], **{k: v[~once] for k, v in values.items()}))
 
 
 def _count_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
 
-def _sum_triples(group: pd.DataFrame, folder: str, buckets: int) -> pd.DataFrame:
+def _sum_triples(group: pd.DataFrame, codes: WordCodes, folder: str, buckets: int) -> pd.DataFrame:
     """Store one bucket's triples and what follows each of its pairs; return the pairs that end them.
 
     A pair carries the number of different words before it and its count.
     """
-    (v, u, w), (counts,) = _dealt(group, 3, 1)
+    (v, u, w), (counts,) = _dealt(codes, group, 3, 1)
     _, contexts, keys = _chain(v, u, w)
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(_starts(keys))
     counts, order = np.add.reduceat(counts[order], first), order[first]
-    arrays = _count_table("triples", keys[first], counts)
+    arrays = _count_table("triples", keys[first], total=counts)
     v, w, contexts = v[order], w[order], contexts[order]
     order = np.argsort(contexts)
     contexts, after = contexts[order], counts[order]
     first = np.flatnonzero(_starts(contexts))
     total, once, twice, more = (np.add.reduceat(x.astype(np.int64), first) for x in (after, after == 1, after == 2, after > 2))
-    arrays |= _count_table("contexts", contexts[first], total, once=once, twice=twice, more=more)
+    arrays |= _count_table("contexts", contexts[first], total=total, once=once, twice=twice, more=more)
     write_arrays(f"{folder}/triples-{int(group['bucket'].iloc[0])}", arrays)
     v = np.append(v, np.full(4, TRIPLE_COUNTS, np.uint64))
     w = np.append(w, np.arange(4, dtype=np.uint64))
     before = np.append(np.ones(len(counts), np.int64), np.zeros(4, np.int64))
-    return pd.DataFrame(_deal(_bucket(v, w, buckets), [v, w], [before, np.append(counts, _count_of_counts(counts))]))
+    return pd.DataFrame(_deal(codes, _bucket(v, w, buckets), [v, w], [before, np.append(counts, _count_of_counts(counts))]))
 
 
-def _sum_pairs(group: pd.DataFrame, folder: str, buckets: int) -> pd.DataFrame:
+def _sum_pairs(group: pd.DataFrame, codes: WordCodes, folder: str, buckets: int) -> pd.DataFrame:
     """Store the pairs of one bucket and return statistics of their words."""
-    (v, w), (before, counts) = _dealt(group, 2, 2)
-    keys = _chain(v, w)[-1]
+    (v, w), (before, counts) = _dealt(codes, group, 2, 2)
+    _, keys = _chain(v, w)
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(_starts(keys))
@@ -199,7 +248,7 @@ def _sum_pairs(group: pd.DataFrame, folder: str, buckets: int) -> pd.DataFrame:
     of_triples = v == TRIPLE_COUNTS
     triple_counts = np.bincount(w[of_triples].astype(np.int64), counts[of_triples], 4)
     keys, v, w, before, counts = (x[~of_triples] for x in (keys, v, w, before, counts))
-    write_arrays(f"{folder}/pairs-{int(group['bucket'].iloc[0])}", _count_table("pairs", keys, before))
+    write_arrays(f"{folder}/pairs-{int(group['bucket'].iloc[0])}", _count_table("pairs", keys, total=before))
     words, place = np.unique(np.concatenate([v, w, np.array([PAIR_COUNTS, TRIPLE_COUNTS], np.uint64)]), return_inverse=True)
     first_at, second_at = place[:len(v)], place[len(v):-2]
     table = np.zeros((len(STATISTICS), len(words)), np.int64)
@@ -207,12 +256,12 @@ def _sum_pairs(group: pd.DataFrame, folder: str, buckets: int) -> pd.DataFrame:
         table[row] = np.bincount(first_at, values, len(words))
     table[4] = np.bincount(second_at, minlength=len(words))
     table[:4, place[-2]], table[:4, place[-1]] = _count_of_counts(before), triple_counts
-    return pd.DataFrame(_deal((words % np.uint64(buckets)).astype(np.int32), [words], list(table)))
+    return pd.DataFrame(_deal(codes, _word_bucket(words, buckets), [words], list(table)))
 
 
-def _sum_words(group: pd.DataFrame, folder: str) -> pd.DataFrame:
+def _sum_words(group: pd.DataFrame, codes: WordCodes, folder: str) -> pd.DataFrame:
     """Store the statistics of one bucket of words and return what the whole model needs of them."""
-    (words,), table = _dealt(group, 1, len(STATISTICS))
+    (words,), table = _dealt(codes, group, 1, len(STATISTICS))
     order = np.argsort(words)
     words = words[order]
     first = np.flatnonzero(_starts(words))
@@ -220,7 +269,10 @@ def _sum_words(group: pd.DataFrame, folder: str) -> pd.DataFrame:
     pair_counts, triple_counts = (table[:4, words == i].sum(1) for i in (PAIR_COUNTS, TRIPLE_COUNTS))
     real = (words != PAIR_COUNTS) & (words != TRIPLE_COUNTS)
     words, table = words[real], table[:, real]
-    write_arrays(f"{folder}/words-{int(group['bucket'].iloc[0])}", {"ids": words} | dict(zip(STATISTICS, table, strict=True)))
+    (keys,) = _chain(words)
+    order = np.argsort(keys)
+    write_arrays(f"{folder}/words-{int(group['bucket'].iloc[0])}",
+                 _count_table("words", keys[order], **dict(zip(STATISTICS, table[:, order], strict=True))))
     before, count = table[4], table[5]
     sums = [count.sum(), count[words == START].sum(), ((count > 0) & (words != START)).sum(), before.sum(), (before > 0).sum(),
             *_count_of_counts(before), *pair_counts, *triple_counts]
@@ -261,34 +313,20 @@ class WordModel:
     triple_discounts: np.ndarray = field(default_factory=lambda: discounts(np.zeros(4)))
     _open: dict = field(default_factory=dict)
 
-    def _arrays(self, kind: str, bucket: int) -> dict[str, np.ndarray]:
-        """The arrays of a bucket; none if no training text had anything for it."""
+    def _arrays(self, kind: str, bucket: int) -> MappedArrays | None:
+        """The arrays of a bucket; None if no training text had anything for it."""
         name = f"{kind}-{bucket}"
         if name not in self._open:
             try:
                 self._open[name] = map_arrays(f"{self.folder}/{name}")
             except FileNotFoundError:
-                self._open[name] = {}
+                self._open[name] = None
         return self._open[name]
 
-    def word_statistics(self, words: np.ndarray) -> np.ndarray:
-        """The rows of ``STATISTICS`` for ascending word ids; zero for words never seen."""
-        out = np.zeros((len(STATISTICS), len(words)), np.int64)
-        bucket = words % np.uint64(self.buckets)
-        for b in np.unique(bucket) if self.tokens else ():
-            arrays = self._arrays("words", b)
-            if arrays:
-                own = np.flatnonzero(bucket == b)
-                at = np.searchsorted(arrays["ids"], words[own])
-                hit = at < len(arrays["ids"])
-                hit[hit] = arrays["ids"][at[hit]] == words[own][hit]
-                for row, name in enumerate(STATISTICS):
-                    out[row, own[hit]] = arrays[name][at[hit]]
-        return out
-
-    def _look_up(self, kind: str, table: str, keys: np.ndarray, bucket: np.ndarray, *names: str) -> np.ndarray:
-        """Stored numbers of each key: its total, then ``names``; zeros for keys never seen."""
-        out = np.zeros((1 + len(names), len(keys)), np.int64)
+    def _look_up(self, kind: str, table: str, keys: np.ndarray, bucket: np.ndarray,
+                 names: tuple[str, ...] = ("total",)) -> np.ndarray:
+        """Stored numbers of each key; zeros for keys never seen."""
+        out = np.zeros((len(names), len(keys)), np.int64)
         # Ordered lookups touch the mapped files from front to back.
         order = np.argsort(keys)
         order = order[np.argsort(bucket[order], kind="stable")]
@@ -299,27 +337,30 @@ class WordModel:
             if arrays:
                 at = _find(arrays, f"{table}-more", keys[own])
                 hit = at >= 0
-                for row, name in enumerate(("total", *names)):
-                    out[row, own[hit]] = arrays[f"{table}-more.{name}"][at[hit]]
                 rest = own[~hit]
-                # Seen once: a total of one, and one word that followed once.
-                out[:2, rest] = _find(arrays, f"{table}-once", keys[rest]) >= 0
+                once = _find(arrays, f"{table}-once", keys[rest]) >= 0
+                for row, name in enumerate(names):
+                    out[row, own[hit]] = arrays[f"{table}-more.{name}"][at[hit]]
+                    out[row, rest] = once & (name not in ZERO_IF_SEEN_ONCE)
+                arrays.release()
         return out
 
     def chances(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The chance of each ``w`` after ``u`` and ``v``, and how often ``w`` occurs in the training texts."""
         words, place = np.unique(np.concatenate([v, w]), return_inverse=True)
-        *after, before, count = self.word_statistics(words)
+        (keys,) = _chain(words)
+        *after, before, count = self._look_up("words", "words", keys, _word_bucket(words, self.buckets), STATISTICS)
         v_at, w_at = place[:len(v)], place[len(v):]
         # What the discounts take from all words is shared by them and a word never seen.
         alone = (_discounted(before, self.word_discounts) + self.taken / (self.distinct + 1)) / max(self.pairs, 1)
         p = _left(*after, self.pair_discounts)[v_at] * alone[w_at]
-        if self.tokens:
-            (pair,) = self._look_up("pairs", "pairs", _chain(v, w)[-1], _bucket(v, w, self.buckets))
+        if self.tokens:  # otherwise no pair is known
+            _, keys = _chain(v, w)
+            (pair,) = self._look_up("pairs", "pairs", keys, _bucket(v, w, self.buckets))
             p += _discounted(pair, self.pair_discounts) / np.maximum(after[0], 1)[v_at]
             _, contexts, keys = _chain(v, u, w)
             bucket = _bucket(v, u, self.buckets)
-            context = self._look_up("triples", "contexts", contexts, bucket, "once", "twice", "more")
+            context = self._look_up("triples", "contexts", contexts, bucket, STATISTICS[:4])
             p *= _left(*context, self.triple_discounts)
             # Only a pair that was seen can end a triple that was.
             seen = np.flatnonzero((pair > 0) & (context[0] > 0))
@@ -362,10 +403,11 @@ def train(docs: DataFrame, folder: str) -> WordModel:
     texts = docs.select(F.col("text").cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(4, -(-size // BUCKET_BYTES))
-    sums = (texts.mapInArrow(lambda b: _count_triples(b, buckets), _schema(3, 1))
-            .groupBy("bucket").applyInPandas(lambda g: _sum_triples(g, folder, buckets), _schema(2, 2))
-            .groupBy("bucket").applyInPandas(lambda g: _sum_pairs(g, folder, buckets), _schema(1, len(STATISTICS)))
-            .groupBy("bucket").applyInPandas(lambda g: _sum_words(g, folder), ", ".join(f"{name} long" for name in SUMS))
+    codes = _learn_codes(texts, size)
+    sums = (texts.mapInArrow(lambda b: _count_triples(b, codes, buckets), _schema(3, 1))
+            .groupBy("bucket").applyInPandas(lambda g: _sum_triples(g, codes, folder, buckets), _schema(2, 2))
+            .groupBy("bucket").applyInPandas(lambda g: _sum_pairs(g, codes, folder, buckets), _schema(1, len(STATISTICS)))
+            .groupBy("bucket").applyInPandas(lambda g: _sum_words(g, codes, folder), ", ".join(f"{name} long" for name in SUMS))
             .agg(*(F.sum(name).alias(name) for name in SUMS)).first())
     if sums.tokens is None:
         return WordModel(folder, buckets)

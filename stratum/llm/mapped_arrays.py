@@ -50,8 +50,22 @@ def write_arrays(uri: str, arrays: dict[str, np.ndarray]) -> None:
     files.move(name, FileSystem.from_uri(uri)[1])
 
 
-def map_arrays(uri: str) -> dict[str, np.ndarray]:
-    """Map a file read-only; no file stays open for it.
+class MappedArrays(dict):
+    """The arrays of a mapped file by name; the file need not stay open."""
+
+    def __init__(self, descriptor: int):
+        self._map = mmap.mmap(descriptor, 0, access=mmap.ACCESS_READ, trackfd=False)
+        start = 8 + int.from_bytes(self._map[:8], "little")
+        super().__init__((name, np.frombuffer(self._map, kind, size, start + place))
+                         for name, kind, size, place in json.loads(self._map[8:start]))
+
+    def release(self) -> None:
+        """Give back the memory of pages read so far; they are mapped again when they are needed."""
+        self._map.madvise(mmap.MADV_DONTNEED)
+
+
+def map_arrays(uri: str) -> MappedArrays:
+    """Map a file read-only.
 
     From a store that cannot be mapped, the file is first copied to an unnamed local one, which vanishes with
     the process.
@@ -59,7 +73,7 @@ def map_arrays(uri: str) -> dict[str, np.ndarray]:
     path = _local(uri)
     if path:
         with open(path, "rb") as source:
-            return _arrays(source.fileno())
+            return MappedArrays(source.fileno())
     from pyarrow.fs import FileSystem
 
     files, name = FileSystem.from_uri(uri)
@@ -67,10 +81,4 @@ def map_arrays(uri: str) -> dict[str, np.ndarray]:
         while block := source.read(1 << 24):
             copy.write(block)
         copy.flush()
-        return _arrays(copy.fileno())
-
-
-def _arrays(descriptor: int) -> dict[str, np.ndarray]:
-    mapped = mmap.mmap(descriptor, 0, access=mmap.ACCESS_READ, trackfd=False)
-    start = 8 + int.from_bytes(mapped[:8], "little")
-    return {name: np.frombuffer(mapped, kind, size, start + place) for name, kind, size, place in json.loads(mapped[8:start])}
+        return MappedArrays(copy.fileno())

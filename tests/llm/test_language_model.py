@@ -82,3 +82,10 @@ def test_a_text_of_many_megabytes_is_counted_whole(spark):
     assert model.tokens == 1_200_004
     rows = {r.doc_id: r for r in language_model.score_texts(docs, model).collect()}
     assert rows[1].n_tokens == rows[1].n_known == 1_200_001 and rows[1].perplexity < 1.01
+
+
+@pytest.mark.parametrize("frequent", [[], [9], [7, 2**47, 5, 1]])
+def test_word_codes_return_the_ids(frequent):
+    codes = language_model.WordCodes(np.array(frequent, np.uint64))
+    for ids in ([], [1], [7, 7, 2**47, 2**48 - 1, 5, 0, 9, 1]):
+        assert codes.unpack(codes.pack(np.array(ids, np.uint64))).tolist() == ids
