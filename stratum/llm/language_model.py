@@ -33,7 +33,7 @@ from stratum.llm.words import mix, split_words
 # Reserved word ids: before a text, after it, and entries that carry counts of counts of pairs and of triples.
 START, END, PAIR_COUNTS, TRIPLE_COUNTS = 0, 1, 2, 3
 BUCKET_BYTES = 12_000_000  # of training text; about two million triples
-TASK_WORDS = 2_000_000  # words counted at once before they are sent
+TASK_WORDS = 1_000_000  # words counted at once before they are sent
 DIRECTORY_BITS = 14
 SAMPLE_BYTES = 20_000_000  # of text, to learn which words deserve short codes; results do not depend on it
 SHORT_CODES = 65_535
@@ -152,7 +152,9 @@ def _deal(codes: WordCodes, bucket: np.ndarray, levels: list[np.ndarray], values
         order_key = (order_key << bits % np.uint64(64)) | (key >> np.uint64(64) - bits)
     order = np.argsort(order_key)
     order = order[np.argsort(bucket[order], kind="stable")]
-    bucket, levels = bucket[order], [level[order] for level in levels]
+    bucket = bucket[order]
+    for i in range(len(levels)):  # in place, so that the unordered ids need no memory any more
+        levels[i] = levels[i][order]
     first = np.flatnonzero(_starts(bucket, *levels))
     values = [np.add.reduceat(v[order], first) for v in values]
     bucket, levels = bucket[first], [level[first] for level in levels]
@@ -177,15 +179,16 @@ def _count_triples(batches: Iterator[pa.RecordBatch], codes: WordCodes, buckets:
     pending: list[tuple[np.ndarray, ...]] = []
 
     def rows() -> pa.RecordBatch:
-        u, v, w = map(np.concatenate, zip(*pending, strict=True))
+        levels = [np.concatenate(level) for level in zip(*pending, strict=True)]
         pending.clear()
-        packed = _deal(codes, _bucket(v, u, buckets), [v, u, w], [np.ones(len(w), np.int64)])
+        packed = _deal(codes, _bucket(*levels[:2], buckets), levels, [np.ones(len(levels[0]), np.int64)])
         return pa.record_batch([pa.array(c, pa.int32() if name == "bucket" else pa.binary())
                                 for name, c in packed.items()], names=list(packed))
 
     for whole in batches:
         for at in range(0, whole.num_rows, 512):
-            pending.append(word_triples(whole.column(0).slice(at, 512))[:3])
+            u, v, w, _ = word_triples(whole.column(0).slice(at, 512))
+            pending.append((v, u, w))
             if sum(len(w) for _, _, w in pending) >= TASK_WORDS:
                 yield rows()
     if pending:
@@ -228,7 +231,10 @@ def _sum_triples(group: pd.DataFrame, codes: WordCodes, folder: str, buckets: in
     contexts, after = contexts[order], counts[order]
     first = np.flatnonzero(_starts(contexts))
     total, once, twice, more = (np.add.reduceat(x.astype(np.int64), first) for x in (after, after == 1, after == 2, after > 2))
-    arrays |= _count_table("contexts", contexts[first], total=total, once=once, twice=twice, more=more)
+    # What follows a pair seen once needs no entry: the pair itself is known.
+    often = total > 1
+    arrays |= _hash_table("contexts-more", contexts[first][often], total=total[often], once=once[often],
+                          twice=twice[often], more=more[often])
     write_arrays(f"{folder}/triples-{int(group['bucket'].iloc[0])}", arrays)
     v = np.append(v, np.full(4, TRIPLE_COUNTS, np.uint64))
     w = np.append(w, np.arange(4, dtype=np.uint64))
@@ -337,11 +343,13 @@ class WordModel:
             if arrays:
                 at = _find(arrays, f"{table}-more", keys[own])
                 hit = at >= 0
-                rest = own[~hit]
-                once = _find(arrays, f"{table}-once", keys[rest]) >= 0
                 for row, name in enumerate(names):
                     out[row, own[hit]] = arrays[f"{table}-more.{name}"][at[hit]]
-                    out[row, rest] = once & (name not in ZERO_IF_SEEN_ONCE)
+                if f"{table}-once.hashes" in arrays:
+                    rest = own[~hit]
+                    once = rest[_find(arrays, f"{table}-once", keys[rest]) >= 0]
+                    for row, name in enumerate(names):
+                        out[row, once] = name not in ZERO_IF_SEEN_ONCE
                 arrays.release()
         return out
 
@@ -361,6 +369,10 @@ class WordModel:
             _, contexts, keys = _chain(v, u, w)
             bucket = _bucket(v, u, self.buckets)
             context = self._look_up("triples", "contexts", contexts, bucket, STATISTICS[:4])
+            rare = np.flatnonzero(context[0] == 0)
+            _, keys_before = _chain(u[rare], v[rare])
+            (before_pair,) = self._look_up("pairs", "pairs", keys_before, _bucket(u[rare], v[rare], self.buckets))
+            context[:2, rare] = (before_pair > 0) | (v[rare] == START)
             p *= _left(*context, self.triple_discounts)
             # Only a pair that was seen can end a triple that was.
             seen = np.flatnonzero((pair > 0) & (context[0] > 0))
