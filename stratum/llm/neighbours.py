@@ -70,11 +70,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     asked = usable_vectors(queries).dropDuplicates(["vec_id"])
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     # Every block of queries meets every shard once; both are packed into single rows.
-    blocked = (asked.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-               .agg(F.collect_list(F.struct("vec_id", "v")).alias("asked")))
-    last = shards.agg(F.max("shard")).first()[0]
-    work = (blocked.select("asked", F.explode(F.sequence(F.lit(0), F.lit(last or 0))).alias("shard"))
-            .join(shards, "shard"))
+    # They are stored first, so that Spark knows their size and sends them to the shards as a whole only if they are few.
+    blocked = store(asked.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
+                    .agg(F.collect_list(F.struct("vec_id", "v")).alias("asked")), "query-blocks")
+    work = shards.crossJoin(blocked.select("asked"))
 
     def search(batches):
         for batch in batches:

@@ -299,6 +299,13 @@ def test_neighbours_of_clustered_vectors(spark):
     assert found[200] == [100, 101, 102, 103, 104]
 
 
+def test_queries_are_not_copied_for_each_shard(spark):
+    rows = [(i, [float(i % 7), 1.0 + i]) for i in range(50)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    plan = neighbours.nearest(table, table.filter("vec_id % 10 = 0"))._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = frame(spark, [])
     plain = docs.drop("n_words", "items")
