@@ -17,7 +17,8 @@ def join_valid_version(rows: DataFrame, key: str, at: str, versions: DataFrame,
 
     Each version becomes the span of days up to the next one, so a row meets at most one.  Spans are listed once per
     calendar month between the first and last date of ``rows``, and the join is on key and month: the rows of one
-    very common key are spread over as many tasks as there are months.
+    very common key are spread over as many tasks as there are months.  The list is many times as long as ``versions``,
+    so it is never broadcast.
     """
     following = F.lead(since).over(Window.partitionBy(version_key).orderBy(since, *order))
     spans = versions.filter(F.col(since).isNotNull()).select(
@@ -27,7 +28,7 @@ def join_valid_version(rows: DataFrame, key: str, at: str, versions: DataFrame,
     months = F.sequence(F.trunc(F.greatest("_from", first), "month"),
                         F.trunc(F.least(F.coalesce(F.date_sub("_until", 1), last), last), "month"), F.expr("INTERVAL 1 MONTH"))
     used = (F.col("_from") <= last) & (F.coalesce(F.col("_until"), F.date_add(last, 1)) > F.greatest("_from", first))
-    listed = spans.filter(used).withColumn("_month", F.explode(months))
+    listed = spans.filter(used).withColumn("_month", F.explode(months)).hint("merge")
     valid = ((rows[key] == F.col("_key")) & (F.trunc(rows[at], "month") == F.col("_month")) & (rows[at] >= F.col("_from"))
              & (F.col("_until").isNull() | (rows[at] < F.col("_until"))))
     return rows.join(listed, valid, "left").select(*[rows[c] for c in rows.columns], *[F.col(f"_version.{c}") for c in keep])

@@ -85,6 +85,13 @@ def test_rows_meet_the_version_of_their_day(spark):
     assert join_valid_version(lines.limit(0), "k", "at", versions, "k", "since", keep=["cost"]).count() == 0
 
 
+def test_listed_versions_are_not_broadcast(spark):
+    versions = spark.createDataFrame([("a", dt.date(2020, 1, 5), 10)], "k string, since date, cost int")
+    lines = spark.createDataFrame([("a", dt.date(2024, 7, 1))], "k string, at date")
+    found = join_valid_version(lines, "k", "at", versions, "k", "since", keep=["cost"])
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_running_total_over_many_ranges(spark):
     values = [(i, (i * 37) % 11 - 3 if i % 7 else None) for i in range(500)]
     found = running_total(spark.createDataFrame(values, "i int, v int").repartition(9), [F.desc("i")], "v", "total").collect()
