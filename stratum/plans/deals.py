@@ -317,5 +317,5 @@ def match_customer_names(typed: DataFrame, leads: DataFrame) -> DataFrame:
     wanted = typed.select("typed_name").distinct().withColumn("_typed", fold_name("typed_name"))
     known = leads.select("cust_id", fold_name("cust_name").alias("_name")).distinct()
     close = similar_names(wanted.select("_typed"), known.select("_name"))
-    found = close.join(known, F.col("name") == F.col("_name")).select("typed", "cust_id", "edit_distance")
+    found = close.join(known.hint("merge"), F.col("name") == F.col("_name")).select("typed", "cust_id", "edit_distance")
     return wanted.join(found, F.col("_typed") == F.col("typed"), "left").select("typed_name", "cust_id", "edit_distance").distinct()

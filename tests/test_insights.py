@@ -181,6 +181,22 @@ def test_similar_names_equal_a_comparison_of_all_pairs(spark):
     assert {tuple(x) for x in similar_names(*frames).collect()} == expected
 
 
+def test_long_names_equal_a_comparison_of_all_pairs_and_nothing_is_broadcast(spark):
+    r = random.Random(9)
+    names = ["".join(r.choices("abcde", k=r.randint(26, 36))) for _ in range(60)]
+    typed = []
+    for name in names:
+        text = list(name)
+        for _ in range(r.randint(0, 3)):
+            at = r.randrange(len(text))
+            text[at:at + 1] = r.choice([[], ["x"], [text[at], "y"]])
+        typed.append("".join(text))
+    expected = {(t, n, d) for t in typed for n in names if (d := distance(t, n)) <= 2}
+    found = similar_names(*[spark.createDataFrame([(x,) for x in s], "x string") for s in (typed, names)])
+    assert {tuple(x) for x in found.collect()} == expected
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+
+
 def test_names_without_case_accents_and_outer_spaces(spark):
     made_up = [(" ÉLODIE Nuñez ",), ("élodie nuñez",), (None,), ("  ",)]
     assert [x[0] for x in spark.createDataFrame(made_up, "n string").select(fold_name("n")).collect()] == [
