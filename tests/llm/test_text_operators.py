@@ -240,6 +240,14 @@ def test_every_row_is_judged_by_its_own_text(spark):
     assert {r.text: r.lang for r in kept} == {t: "en" if i < 20 else "fr" for i, t in enumerate(texts)}
 
 
+def test_the_pipeline_goes_on_with_texts_to_train_on(spark):
+    rows = [(1, "some words", "en"), (2, "des mots", "fr"), (3, "***", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.STAGES[0][1](spark, docs, "").collect()] == [1]
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.STAGES[0][1](spark, unnamed, "").collect()} == {1, 2}
+
+
 def test_copies_of_a_text_are_drawn_once(spark):
     texts = sentences(30, 5)
     rows = spark.createDataFrame([(t, "en") for t in texts + texts[:1] * 500], "text string, lang string")
