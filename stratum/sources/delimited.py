@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType, _parse_datatype_string
 
 REJECTED = "_rejected_record"
+FILE_ROWS = 500_000
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -61,9 +62,13 @@ def read_csv_lenient(spark: SparkSession, path: str, schema: StructType | str,
             .csv(path))
 
 
-def write_csv(df: DataFrame, path: str, line_sep: str = "\n", mode: str = "errorifexists") -> None:
-    """Write CSV with a header and RFC 4180 quoting; values are written untrimmed."""
-    (df.write.options(**_CSV_OPTIONS).option("lineSep", line_sep).mode(mode).csv(path))
+def write_csv(df: DataFrame, path: str, line_sep: str = "\n", mode: str = "errorifexists",
+              file_rows: int = FILE_ROWS) -> None:
+    """Write CSV with a header and RFC 4180 quoting; values are written untrimmed.
+
+    A file holds at most ``file_rows`` rows, so that many tasks can read the export.
+    """
+    (df.write.options(**_CSV_OPTIONS).option("lineSep", line_sep).option("maxRecordsPerFile", file_rows).mode(mode).csv(path))
 
 
 # ------------------------------------------------------------- escaped tab-separated text

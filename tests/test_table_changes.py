@@ -116,6 +116,13 @@ def test_csv_round_trip_keeps_spaces_and_returns(spark, tmp_path):
     assert _rows(read_csv_strict(spark, path, "id int, v string")) == _rows(df)
 
 
+def test_csv_exports_are_cut_into_files(spark, tmp_path):
+    df = spark.range(5).coalesce(1)
+    write_csv(df, str(tmp_path / "c"), file_rows=2)
+    assert len(list((tmp_path / "c").glob("part-*.csv"))) == 3
+    assert _rows(read_csv_strict(spark, str(tmp_path / "c"), "id bigint")) == _rows(df)
+
+
 def test_documents_both_layouts(spark, tmp_path):
     deals = spark.createDataFrame([(1, "a", None, "Software", dt.date(2024, 1, 2), Decimal("1.50"))], DEALS)
     path = str(tmp_path / "j")
