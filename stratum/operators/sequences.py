@@ -61,8 +61,9 @@ def sandwiches(df: DataFrame, by: Sequence[str], order: Sequence, value: str,
                          & (F.col("_b") != F.col("_a")) & (F.col("_c") == F.col("_a")))
 
 
-def chunked_runs(df: DataFrame, entity: str, chunk: str, order: Sequence[str], value: str) -> DataFrame:
-    """Maximal runs of equal ``value`` (NULL equal to NULL) in each entity's ordered rows.
+def chunked_runs(df: DataFrame, entity: str, chunk: str, order: Sequence[str], value: str,
+                 least: int = 1) -> DataFrame:
+    """Maximal runs of at least ``least`` equal ``value`` (NULL equal to NULL) in each entity's ordered rows.
 
     Returns ``entity, value, _first, _last, run_length`` with ``_first`` and
     ``_last`` the structs of ``order`` columns of the run's first and last row.
@@ -74,7 +75,7 @@ def chunked_runs(df: DataFrame, entity: str, chunk: str, order: Sequence[str], v
     (its first and last value and run count); a window over those summaries
     decides which border runs continue across chunks and gives every local
     run its global run number, and the pieces of a run are combined by an
-    aggregate.
+    aggregate.  Runs that end within their chunk and are too short are left out before that.
     """
     local = run_ids(df, [entity, chunk], order, value, out="_lr")
     pieces = local.groupBy(entity, chunk, "_lr").agg(
@@ -92,8 +93,11 @@ def chunked_runs(df: DataFrame, entity: str, chunk: str, order: Sequence[str], v
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     offsets = marked.select(
         entity, chunk,
-        (F.coalesce(F.sum("_runs").over(before), F.lit(0)) - F.sum("_m").over(upto)).alias("_offset"))
-    numbered = pieces.join(offsets, [entity, chunk]).withColumn("_run", F.col("_offset") + F.col("_lr"))
+        (F.coalesce(F.sum("_runs").over(before), F.lit(0)) - F.sum("_m").over(upto)).alias("_offset"),
+        (F.col("_m") == 1).alias("_from_prev"), (F.lead("_m", 1, 0).over(w) == 1).alias("_to_next"), "_runs")
+    goes_on = (F.col("_from_prev") & (F.col("_lr") == 1)) | (F.col("_to_next") & (F.col("_lr") == F.col("_runs")))
+    numbered = (pieces.join(offsets, [entity, chunk]).filter(goes_on | (F.col("_n") >= least))
+                .withColumn("_run", F.col("_offset") + F.col("_lr")))
     return numbered.groupBy(entity, "_run").agg(
         F.first(value).alias(value), F.min("_first").alias("_first"), F.max("_last").alias("_last"),
-        F.sum("_n").alias("run_length")).drop("_run")
+        F.sum("_n").alias("run_length")).filter(F.col("run_length") >= least).drop("_run")

@@ -629,13 +629,14 @@ def repeat_product_runs(spark: SparkSession, tables_dir: str, n: int = 3) -> Dat
 
     Each customer's lines are cut into one chunk per order date, so a customer
     with a large share of all lines is spread over many tasks; runs that cross
-    from one date to the next are stitched (``chunked_runs``).
+    from one date to the next are stitched (``chunked_runs``).  Lines are dealt
+    out by customer and date before repeated ones are dropped, so they move once.
     """
     lines = _wh(spark, tables_dir).silver_sales.filter(F.col("sls_order_dt").isNotNull()) \
-        .drop("dwh_create_date").distinct()
+        .drop("dwh_create_date").repartition("sls_cust_id", "sls_order_dt").distinct()
     order = ["sls_order_dt", "sls_ord_num", "sls_prd_key"]
-    runs = chunked_runs(lines, "sls_cust_id", "sls_order_dt", order, "sls_prd_key")
-    return runs.filter(F.col("run_length") >= n).select(
+    runs = chunked_runs(lines, "sls_cust_id", "sls_order_dt", order, "sls_prd_key", least=n)
+    return runs.select(
         "sls_cust_id", "sls_prd_key", F.col("_first.sls_ord_num").alias("first_order"),
         F.col("_last.sls_ord_num").alias("last_order"), F.col("_first.sls_order_dt").alias("first_date"),
         F.col("_last.sls_order_dt").alias("last_date"), "run_length")

@@ -110,6 +110,8 @@ def test_chunked_runs_equal_unchunked(spark):
     want = sorted((r.e, r.v or "", r.start, r.n) for r in plain.groupBy("e", "_run").agg(
         F.first("v").alias("v"), F.min("pos").alias("start"), F.count("*").alias("n")).collect())
     assert got == want
+    long = chunked_runs(df, "e", "day", ["day", "pos"], "v", least=3).collect()
+    assert sorted((r.e, r.v or "", r._first.pos, r.run_length) for r in long) == [x for x in want if x[3] >= 3]
 
 
 @pytest.mark.parametrize("job,query", [
