@@ -19,7 +19,7 @@ from stratum.operators.hierarchy import tree_intervals
 from stratum.operators.keys import running_total
 from stratum.operators.profiles import merge_profiles, profile_columns
 from stratum.operators.resampling import mean_ranges
-from stratum.operators.spatial import EARTH_RADIUS, count_within
+from stratum.operators.spatial import EARTH_RADIUS, count_within, cubes_around
 from stratum.operators.survival import survival_table
 from stratum.operators.temporal import join_valid_version
 from stratum.plans import (
@@ -70,6 +70,14 @@ def test_neighbours_equal_a_comparison_of_all_pairs(spark, block):
     assert sum(filter(None, expected.values())) % 2 == 0
 
 
+def test_few_points_reach_more_than_one_cube(spark):
+    r = random.Random(4)
+    points = spark.createDataFrame([(r.random() * 1e4, r.random() * 1e4, r.random() * 1e4) for _ in range(500)], "x double, y double, z double")
+    around = cubes_around(points, {f"_{c}": F.col(c) for c in "xyz"}, reach=10, edge=40)
+    assert 500 < around.count() < 4 * 500
+    assert around.filter("_x * 40 > x + 10 OR (_x + 1) * 40 < x - 10").count() == 0
+
+
 def test_rows_meet_the_version_of_their_day(spark):
     day = dt.date
     versions = spark.createDataFrame(
