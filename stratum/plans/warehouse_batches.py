@@ -35,22 +35,33 @@ def store_reference_tables(wh: Warehouse, silver: TableStore, gold: TableStore)
 
 
 def keep_customer_keys(customers: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Customers with the keys of the stored dimension; new ones get the next keys by customer id."""
+    """``customer_id, customer_key``: keys of the stored dimension stay; new ids get the next keys in ascending order."""
     if stored is None:
-        return surrogate_key(customers, ["customer_id"], "customer_key")
+        return surrogate_key(customers.select("customer_id"), ["customer_id"], "customer_key")
     keys = stored.select("customer_id", "customer_key")
     last = keys.agg(F.coalesce(F.max("customer_key"), F.lit(0))).first()[0]
-    new = surrogate_key(customers.join(keys, "customer_id", "left_anti"), ["customer_id"], "customer_key")
-    return customers.join(keys, "customer_id").unionByName(new.withColumn("customer_key", F.col("customer_key") + last))
+    new = surrogate_key(customers.select("customer_id").join(keys, "customer_id", "left_anti"), ["customer_id"], "customer_key")
+    return keys.unionByName(new.withColumn("customer_key", F.col("customer_key") + last))
 
 
 def _batches_to_write(lines: DataFrame, fact: DataFrame, customers: DataFrame, batch: str) -> DataFrame:
-    """The new batch, batches without facts, and those with lines whose customer has become known since."""
+    """Names of batches to write, and whether from their lines: the new batch and those without facts.
+
+    The others have facts whose customer has become known since.
+    """
     missing = lines.select("batch").distinct().join(fact.select("batch").distinct(), "batch", "left_anti")
-    now_known = fact.filter("customer_key IS NULL").join(customers, "customer_id", "left_semi").select("batch")
     new = lines.sparkSession.range(1).select(F.lit(batch).alias("batch"))
-    # Stored first, as the facts that it is read from are replaced.
-    return reliable_checkpoint(missing.unionByName(now_known).unionByName(new).distinct())
+    now_known = fact.filter("customer_key IS NULL").join(customers, "customer_id", "left_semi").select("batch").distinct()
+    return reliable_checkpoint(missing.unionByName(new).withColumn("from_lines", F.lit(True))
+                               .unionByName(now_known.withColumn("from_lines", F.lit(False)))
+                               .groupBy("batch").agg(F.max("from_lines").alias("from_lines")))
+
+
+def _with_known_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Stored facts with the keys of customers who were not known before; only lines without a key are joined."""
+    no_key = F.col("customer_key").isNull() & F.col("customer_id").isNotNull()
+    found = fact.filter(no_key).drop("customer_key").join(customers.select("customer_id", "customer_key"), "customer_id", "left")
+    return fact.filter(~no_key).unionByName(found)
 
 
 def load_batch(silver: TableStore, gold: TableStore, customers: DataFrame, sales: DataFrame, batch: str,
@@ -66,13 +77,18 @@ def load_batch(silver: TableStore, gold: TableStore, customers: DataFrame, sales
     lines = silver.replace_batches("crm_sales_details", silver_crm_sales(sales, load_ts).withColumn("batch", F.lit(batch)))
     attributes = customer_attributes(people, silver.read("erp_cust_az12"), silver.read("erp_loc_a101"))
     stored = gold.read("dim_customers") if gold.exists("dim_customers") else None
-    dim_customers = gold.replace("dim_customers", keep_customer_keys(attributes, stored))
+    keys = keep_customer_keys(people.select(F.col("cust_id").alias("customer_id")), stored)
+    dim_customers = gold.replace("dim_customers", attributes.join(keys, "customer_id"))
 
     def facts(of: DataFrame) -> DataFrame:
-        return gold_fact_sales(of.withColumn("customer_id", F.col("sls_cust_id")), gold.read("dim_products"),
-                               dim_customers, ("customer_id", "batch"))
-
-    if gold.exists("fact_sales"):
-        fact = gold.spark.read.schema(facts(lines).schema).parquet(gold.path("fact_sales"))
-        lines = lines.join(_batches_to_write(lines, fact, dim_customers.select("customer_id"), batch), "batch", "left_semi")
-    return gold.replace_batches("fact_sales", facts(lines)).select(*FACT_COLUMNS)
+        return gold_fact_sales(of, gold.read("dim_products"), dim_customers,
+                               ("sls_cust_id", "batch")).withColumnRenamed("sls_cust_id", "customer_id")
+
+    if not gold.exists("fact_sales"):
+        return gold.replace_batches("fact_sales", facts(lines)).select(*FACT_COLUMNS)
+    fact = gold.spark.read.schema(facts(lines).schema).parquet(gold.path("fact_sales"))
+    batches = _batches_to_write(lines, fact, dim_customers.select("customer_id"), batch)
+    written = facts(lines.join(batches.filter("from_lines"), "batch", "left_semi"))
+    # Batches are swapped in when all of them are written, so stored facts can be read for their own new version.
+    earlier = _with_known_customers(fact.join(batches.filter("NOT from_lines"), "batch", "left_semi"), dim_customers)
+    return gold.replace_batches("fact_sales", written.unionByName(earlier)).select(*FACT_COLUMNS)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from stratum.plans import events, events_sql, retail, sites, sites_sql, table_changes, warehouse_sql
+from stratum.plans import events, events_sql, retail, sites, sites_sql, table_changes, warehouse_batches, warehouse_sql
 from stratum.plans.quality import reconcile_customer_sources
 from stratum.plans.warehouse import Warehouse
 from stratum.plans.warehouse_batches import load_batch, store_reference_tables
@@ -46,6 +46,20 @@ def test_a_batch_loaded_again_or_after_a_stop_changes_nothing(spark, sf_dir, tmp
     assert sorted_rows(load_batch(silver, stopped, people.filter(recent), sales.filter(second), "new")) == once
 
 
+def test_customers_who_come_later_do_not_join_known_lines_again(spark, sf_dir, tmp_path, monkeypatch):
+    silver, gold = TableStore(spark, f"{tmp_path}/silver"), TableStore(spark, f"{tmp_path}/gold")
+    store_reference_tables(Warehouse(spark, sf_dir), silver, gold)
+    people, sales = (read_table(spark, sf_dir, t) for t in ("crm_cust_info", "crm_sales_details"))
+    recent = F.coalesce(F.col("cust_id") % 3 == 0, F.lit(False))
+    before = load_batch(silver, gold, people.filter(~recent), sales, "base").filter("customer_key IS NULL").count()
+    joined = []
+    join_lines = warehouse_batches.gold_fact_sales
+    monkeypatch.setattr(warehouse_batches, "gold_fact_sales", lambda lines, *rest: joined.append(lines) or join_lines(lines, *rest))
+    after = load_batch(silver, gold, people.filter(recent), sales.limit(0), "customers only")
+    assert after.count() == sales.count() and after.filter("customer_key IS NULL").count() < before
+    assert joined[-1].isEmpty()
+
+
 def test_events_after_a_purchase(spark, tmp_path):
     start = dt.datetime(2024, 2, 29, 23, 0)
     made_up = [(i, start + dt.timedelta(hours=h), u, "purchase" if i % 2 == 0 else "view")
