@@ -42,6 +42,7 @@ SOURCE_SCHEMAS = {
     "erp_loc_a101": "cid string, cntry string",
     "erp_px_cat_g1v2": "id string, cat string, subcat string, maintenance string",
 }
+TASK_LINES = 500_000  # sales lines whose distinct orders or customers one task collects in memory
 
 
 def in_parallel(tasks: Mapping[str, Callable[[], DataFrame]], workers: int = 6) -> dict[str, DataFrame]:
@@ -127,18 +128,32 @@ def build_warehouse(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
     return union_all(counts).withColumnRenamed("_n", "row_count")
 
 
-def publish_sales_mart(gold: TableStore) -> DataFrame:
-    """Monthly sales by product category and customer country, from the stored gold tables alone.
+def monthly_sales(gold: TableStore) -> DataFrame:
+    """Stored sales lines by month, product category and customer country, with distinct orders and customers.
 
-    A missing order date, category or country is a group of its own.
+    A missing order date, category or country is a group of its own.  Lines are dealt to tasks by what is counted
+    before they are grouped, so that no task holds the orders or customers of more than about ``TASK_LINES`` lines.
     """
-    lines = (gold.read("fact_sales")
+    groups = ["order_month", "category", "country"]
+    lines = (gold.read("fact_sales").withColumn("order_month", F.trunc("order_date", "month"))
              .join(gold.read("dim_products").select("product_key", "category"), "product_key", "left")
              .join(gold.read("dim_customers").select("customer_key", "country"), "customer_key", "left"))
-    return gold.replace("sales_mart", lines.groupBy(
-        F.trunc("order_date", "month").alias("order_month"), "category", "country").agg(
-        F.count_distinct("order_number").alias("orders"), F.count_distinct("customer_key").alias("customers"),
-        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("sales_amount").alias("sales")))
+    tasks = gold.read("fact_sales").count() // TASK_LINES + 1
+
+    def dealt_by(key: str, *values: str) -> DataFrame:
+        return lines.select(*groups, key, *values).repartition(tasks, *groups, key).groupBy(*groups, key)
+
+    orders = dealt_by("order_number", "quantity", "sales_amount").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("sales_amount").alias("sales"))
+    customers = dealt_by("customer_key").agg(F.lit(None).cast("long").alias("lines"))
+    return orders.unionByName(customers, allowMissingColumns=True).groupBy(*groups).agg(
+        F.count("order_number").alias("orders"), F.count("customer_key").alias("customers"),
+        *(F.sum(name).alias(name) for name in ("lines", "units", "sales")))
+
+
+def publish_sales_mart(gold: TableStore) -> DataFrame:
+    """Store the monthly sales by product category and customer country, from the stored gold tables alone."""
+    return gold.replace("sales_mart", monthly_sales(gold))
 
 
 def gold_sales_mart(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,10 @@
 """Stored warehouse layers: counts against DuckDB SQL, reruns and merges."""
 
+import datetime as dt
+
 from stratum.plans import warehouse_build as wb
 from stratum.plans import warehouse_sql as sql
+from stratum.sources.store import TableStore
 from stratum.sources.tables import Tables
 from tests.conftest import assert_same_rows, duck_rows
 
@@ -31,3 +34,18 @@ def test_upsert_equals_full_silver_and_is_idempotent(spark, sf_dir, tmp_path):
     assert_same_rows(merged, sql.SILVER_CUSTOMERS_UPSERT_SQL, sf_dir)
     cols, expected = duck_rows(sql.SILVER_CUSTOMERS_UPSERT_SQL, sf_dir)
     assert merged.count() == len(expected)
+
+
+def test_monthly_sales_deal_lines_to_tasks_before_counting(spark, tmp_path):
+    gold, day = TableStore(spark, f"{tmp_path}/gold"), dt.date(2024, 2, 3)
+    gold.replace("dim_products", spark.createDataFrame([(1, "Bikes"), (2, None)], "product_key long, category string"))
+    gold.replace("dim_customers", spark.createDataFrame([(1, "Germany"), (2, "Germany"), (3, None)], "customer_key long, country string"))
+    gold.replace("fact_sales", spark.createDataFrame(
+        [("A", 1, 1, day, 5, 1), ("A", 1, 1, day, 5, 1), ("A", 1, 2, day, None, 2), (None, 1, 2, day, 1, None),
+         ("B", 2, 3, None, None, None), ("C", None, None, None, None, None)],
+        "order_number string, product_key long, customer_key long, order_date date, sales_amount int, quantity int"))
+    found = wb.monthly_sales(gold)
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        (None, None, None, 2, 1, 2, None, None), (dt.date(2024, 2, 1), "Bikes", "Germany", 1, 2, 4, 4, 11)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and plan.count("REPARTITION_BY_NUM") >= 2
