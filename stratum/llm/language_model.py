@@ -32,7 +32,7 @@ from stratum.llm.words import mix, split_words
 
 # Reserved word ids: before a text, after it, and entries that carry counts of counts of pairs and of triples.
 START, END, PAIR_COUNTS, TRIPLE_COUNTS = 0, 1, 2, 3
-BUCKET_BYTES = 12_000_000  # of training text; about two million triples
+BUCKET_BYTES = 6_000_000  # of training text; about a million triples, which one task sums in memory
 TASK_WORDS = 1_000_000  # words counted at once before they are sent
 DIRECTORY_BITS = 14
 SAMPLE_BYTES = 20_000_000  # of text, to learn which words deserve short codes; results do not depend on it

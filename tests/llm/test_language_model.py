@@ -1,8 +1,10 @@
 """The language model against a plain one that counts in dictionaries."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -89,3 +91,17 @@ def test_word_codes_return_the_ids(frequent):
     codes = language_model.WordCodes(np.array(frequent, np.uint64))
     for ids in ([], [1], [7, 7, 2**47, 2**48 - 1, 5, 0, 9, 1]):
         assert codes.unpack(codes.pack(np.array(ids, np.uint64))).tolist() == ids
+
+
+def test_a_full_bucket_is_summed_in_little_memory(tmp_path):
+    numbers = np.random.default_rng(1).integers(0, 100_000, language_model.BUCKET_BYTES // 6)
+    texts = [" ".join(map(str, part)) for part in np.array_split(numbers, 1000)]
+    codes = language_model.WordCodes(np.array([], np.uint64))
+    batches = iter([pa.record_batch([pa.array(texts)], names=["text"])])
+    group = pd.concat([b.to_pandas() for b in language_model._count_triples(batches, codes, 1)])
+    tracemalloc.start()
+    try:
+        language_model._sum_triples(group, codes, str(tmp_path), 1)
+        assert tracemalloc.get_traced_memory()[1] < 300_000_000
+    finally:
+        tracemalloc.stop()
